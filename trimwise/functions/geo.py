@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from trimwise.functions.shipping import ship_with_tasks
+
 # WGS-84 ellipsoid: semi-major axis (m) and flattening.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
@@ -50,3 +54,6 @@ def vincenty_km_np(lat1, lon1, lat2, lon2, iterations: int = 200) -> np.ndarray:
 def ellipsoid_km(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
     """Geodesic distance in km on WGS-84 (Arrow-batched)."""
     return pd.Series(vincenty_km_np(lat1.to_numpy(), lon1.to_numpy(), lat2.to_numpy(), lon2.to_numpy()))
+
+
+ship_with_tasks(sys.modules[__name__])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trimwise.functions.geo import MIN_KM_PER_DEGREE_LAT, WGS84_B, ellipsoid_km
 from trimwise.functions.keys import substation_key, substation_of
 from trimwise.functions.numeric import exact_sum
+from trimwise.session import cut_lineage
 
 # Raw measure column -> cleaned name; precipitation is cleaned separately.
 MEASURE_NAMES = {
@@ -109,20 +110,20 @@ def nearest_station(substations: DataFrame, stations: DataFrame, weather: DataFr
             (F.floor((F.col("lat") + 90) / c) + F.col("di")).alias("ci"),
             F.pmod(F.floor((F.col("lon") + 180) / c) + F.col("dj"), F.lit(nlon)).alias("cj"),
         ).dropDuplicates(["raw", "ci", "cj"])
-        pairs = q.join(st, ["ci", "cj"]).select(
+        pairs = q.join(st, ["ci", "cj"], "left").select(
             "raw", "substation", "lat", "lon", "station",
-            ellipsoid_km(F.col("lat"), F.col("lon"), F.col("slat"), F.col("slon")).alias("d"),
+            F.when(F.col("station").isNotNull(),
+                   ellipsoid_km(F.col("lat"), F.col("lon"), F.col("slat"), F.col("slon"))).alias("d"),
         )
         best = pairs.groupBy("raw", "substation", "lat", "lon").agg(
-            F.min(F.struct("d", "station")).alias("b")
+            F.min(F.when(F.col("station").isNotNull(), F.struct("d", "station"))).alias("b")
         )
         last = level == len(CELL_SIZES) - 1
-        bound = _cell_bound_km(F.col("lat"), F.col("lon"), c, nlon)
-        done = best if last else best.filter(F.col("b.d") < bound)
-        done = done.select("raw", "substation", F.col("b.station").alias("station"), F.col("b.d").alias("distance_km"))
-        settled.append(done)
-        if not last:
-            remaining = remaining.join(done.select("raw"), "raw", "left_anti")
+        ok = F.col("b").isNotNull() & (F.lit(last) | (F.col("b.d") < _cell_bound_km(F.col("lat"), F.col("lon"), c, nlon)))
+        best = cut_lineage(best.withColumn("settled", ok))
+        settled.append(best.filter("settled").select(
+            "substation", F.col("b.station").alias("station"), F.col("b.d").alias("distance_km")))
+        remaining = best.filter(~F.col("settled")).select("raw", "substation", "lat", "lon")
     allset = settled[0]
     for s in settled[1:]:
         allset = allset.unionByName(s)

@@ -48,3 +48,9 @@ def work_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
+
+
+def cut_lineage(df):
+    """Reliable checkpoint into the shared work folder; survives the loss of any executor."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
