@@ -133,6 +133,15 @@ class Pipeline:
     def extended_outages(self) -> DataFrame:
         return outages.extended_outages(self.raw.outages)
 
+    @cached_property
+    def attribute_outages(self) -> DataFrame:
+        return outages.attribute_outages(self.extended_outages, self.trim_calendar)
+
+    @cached_property
+    def cumulative_outage_curves(self) -> DataFrame:
+        return outages.cumulative_outage_curves(self.attribute_outages, self.trim_calendar, self.cycle_length,
+                                                self.settings.first_outage_year, self.settings.as_of_year)
+
     @cached_property
     def outage_features(self) -> DataFrame:
         return outages.outage_features(self.cycle_history, self.backcast_schedule, self.outages_by_year,
@@ -183,3 +192,11 @@ class Pipeline:
     @cached_property
     def latest_cycle(self) -> DataFrame:
         return master.latest_cycle(self.master, self.settings.as_of_year)
+
+    @cached_property
+    def split_train_test(self) -> DataFrame:
+        return master.split_train_test(self.master, self.settings.seed, self.settings.test_fraction)
+
+    @cached_property
+    def split_by_year(self) -> DataFrame:
+        return master.split_by_year(self.master, self.settings.holdout_year)
