@@ -59,6 +59,8 @@ def weather_ingest(obs: DataFrame) -> DataFrame:
     )
 
 
+# Station lists up to this many rows are broadcast whole; larger ones are searched by grid cells.
+BROADCAST_STATIONS = 20000
 # Grid cell sizes (degrees) tried in turn; each divides 360, the last covers the globe in 3x3 cells.
 CELL_SIZES = [0.5, 2.0, 10.0, 30.0, 180.0]
 
@@ -95,6 +97,13 @@ def nearest_station(substations: DataFrame, stations: DataFrame, weather: DataFr
         F.col("substation").alias("raw"), substation_key(F.col("substation")).alias("substation"),
         F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
     )
+    n_cand = cand.count()
+    if n_cand <= BROADCAST_STATIONS:
+        # A station list of proven small size is broadcast and every substation scans it.
+        pairs = subs.join(F.broadcast(cand), how="inner").select(
+            "substation", "station", ellipsoid_km(F.col("lat"), F.col("lon"), F.col("slat"), F.col("slon")).alias("d"))
+        return pairs.groupBy("substation").agg(F.min(F.struct("d", "station")).alias("b")).select(
+            "substation", F.col("b.station").alias("station"), F.col("b.d").alias("distance_km"))
     remaining = subs
     settled = []
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])

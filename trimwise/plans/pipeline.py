@@ -12,14 +12,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trimwise.operators import assets, crews, cycles, master, outages, schedule, timesheets, weather
+from trimwise.operators import assets, crews, cycles, master, outages, schedule, scoring, similarity, timesheets, weather
 from trimwise.settings import DEFAULT, Settings
 from trimwise.session import work_dir
 from trimwise.sources.tables import RawTables
 
 
 class Pipeline:
-    def __init__(self, spark: SparkSession, base: str | RawTables, settings: Settings = DEFAULT, materialize: bool = False):
+    def __init__(self, spark: SparkSession, base: str | RawTables, settings: Settings = DEFAULT, materialize: bool = True):
         self.spark = spark
         self.raw = base if isinstance(base, RawTables) else RawTables(spark, base)
         self.settings = settings
@@ -39,7 +39,7 @@ class Pipeline:
 
     @cached_property
     def history_rows(self) -> DataFrame:
-        return timesheets.history_rows(self.timesheet_rollup)
+        return self.materialize(timesheets.history_rows(self.timesheet_rollup))
 
     @cached_property
     def carryover(self) -> DataFrame:
@@ -150,11 +150,11 @@ class Pipeline:
     # weather
     @cached_property
     def weather(self) -> DataFrame:
-        return weather.weather_ingest(self.raw.weather_obs)
+        return self.materialize(weather.weather_ingest(self.raw.weather_obs))
 
     @cached_property
     def nearest_station(self) -> DataFrame:
-        return weather.nearest_station(self.raw.substations, self.raw.weather_stations, self.weather)
+        return self.materialize(weather.nearest_station(self.raw.substations, self.raw.weather_stations, self.weather))
 
     @cached_property
     def weather_intervals(self) -> DataFrame:
@@ -189,9 +189,27 @@ class Pipeline:
                                 self.crews_per_week)
         return self.materialize(m)
 
+    @cached_property
+    def master_rows(self) -> DataFrame:
+        """Master rows numbered by copy (``dup``), cached for the jobs that rank them."""
+        return self.materialize(similarity.number_copies(self.master))
+
     @cached_property
     def latest_cycle(self) -> DataFrame:
-        return master.latest_cycle(self.master, self.settings.as_of_year)
+        """Each circuit's latest master row before the as-of year (``circuit``, ``year``, ``dup``)."""
+        return master.latest_cycle(self.master_rows, self.settings.as_of_year).select(*similarity.ROW_KEY)
+
+    @cached_property
+    def similar_cycles(self) -> DataFrame:
+        return similarity.similar_cycles(self.master, k=self.settings.similar_k)
+
+    @cached_property
+    def similar_cycles_by_centre(self) -> DataFrame:
+        return similarity.similar_cycles_by_centre(self.master, k=self.settings.similar_k)
+
+    @cached_property
+    def comparable_circuits(self) -> DataFrame:
+        return similarity.comparable_circuits(self.master, self.latest_cycle, self.settings.comparables_k)
 
     @cached_property
     def split_train_test(self) -> DataFrame:
@@ -200,3 +218,36 @@ class Pipeline:
     @cached_property
     def split_by_year(self) -> DataFrame:
         return master.split_by_year(self.master, self.settings.holdout_year)
+
+    # crew scoring
+    @cached_property
+    def scoring_lines(self) -> DataFrame:
+        """Timesheet lines for crew scoring; ``labour_year`` is kept beside the credited year."""
+        return self.materialize(timesheets.scoring_lines(self.raw.timesheets, self.carryover))
+
+    @cached_property
+    def crew_type_totals(self) -> DataFrame:
+        return scoring.crew_type_totals(self.scoring_lines)
+
+    @cached_property
+    def scored_cycles(self) -> DataFrame:
+        return scoring.scored_cycles(self.cycle_history, self.master_rows, self.settings.as_of_year)
+
+    @cached_property
+    def peer_pool(self) -> DataFrame:
+        s = self.settings
+        return self.materialize(scoring.peer_pool(self.master_rows, self.scored_cycles, self.crew_type_totals,
+                                                  s.pool_min_rows, s.pool_first_size, s.pool_step))
+
+    @cached_property
+    def standard_rates(self) -> DataFrame:
+        return self.materialize(scoring.standard_rates(self.peer_pool, self.crew_type_totals))
+
+    @cached_property
+    def peer_efficiency(self) -> DataFrame:
+        return scoring.peer_efficiency(self.peer_pool, self.standard_rates, self.scoring_lines)
+
+    @cached_property
+    def crew_productivity_scoring(self) -> DataFrame:
+        return scoring.crew_productivity(self.scoring_lines, self.standard_rates, self.peer_efficiency,
+                                         self.nearest_station, self.inclement_days, self.settings.as_of_year)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trimwise.operators import crews, keys_report, weather
+from trimwise.operators import crews, keys_report, scoring, weather
 from trimwise.plans.pipeline import Pipeline
 
 
@@ -173,9 +173,47 @@ def latest_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return _p(spark, folder).latest_cycle.select("circuit", "year")
 
 
+# similarity
+def similar_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).similar_cycles
+
+
+def similar_cycles_by_centre(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).similar_cycles_by_centre
+
+
+def comparable_circuits(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).comparable_circuits
+
+
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
     return _p(spark, folder).split_train_test
 
 
 def split_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return _p(spark, folder).split_by_year
+
+
+# crew scoring
+def scoring_timesheets(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).scoring_lines.select(*scoring.SCORING_COLUMNS)
+
+
+def crew_type_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).crew_type_totals
+
+
+def peer_pool(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).peer_pool
+
+
+def standard_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).standard_rates
+
+
+def peer_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).peer_efficiency
+
+
+def crew_productivity_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).crew_productivity_scoring
