@@ -12,9 +12,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trimwise.operators import assets, crews, cycles, master, outages, schedule, scoring, similarity, timesheets, weather
+from trimwise.operators import assets, crews, cycles, master, models, outages, schedule, scoring, similarity, timesheets, weather
+from trimwise.operators.neighbours import knn
 from trimwise.settings import DEFAULT, Settings
-from trimwise.session import work_dir
+import uuid
+
+from pyspark.sql import functions as F
+
+from trimwise.session import scratch_path, work_dir
 from trimwise.sources.tables import RawTables
 
 
@@ -24,6 +29,11 @@ class Pipeline:
         self.raw = base if isinstance(base, RawTables) else RawTables(spark, base)
         self.settings = settings
         self._materialize = materialize
+        self.run_id = uuid.uuid4().hex[:12]
+
+    def scratch(self, *parts: str) -> str:
+        """A folder of this run under the shared work folder (models, published tables)."""
+        return scratch_path(self.spark, "runs", self.run_id, *parts)
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` into the shared work folder when this run asks for it."""
@@ -251,3 +261,143 @@ class Pipeline:
     def crew_productivity_scoring(self) -> DataFrame:
         return scoring.crew_productivity(self.scoring_lines, self.standard_rates, self.peer_efficiency,
                                          self.nearest_station, self.inclement_days, self.settings.as_of_year)
+
+    # work forecast
+    @cached_property
+    def work_training_rows(self) -> DataFrame:
+        return self.materialize(models.work_training_rows(self.master_rows, self.settings.as_of_year))
+
+    @cached_property
+    def next_cycle_years(self) -> DataFrame:
+        s = self.settings
+        return models.next_cycle_years(self.cycle_history, self.cycle_length, s.as_of_year, s.default_cycle_length)
+
+    @cached_property
+    def forecast_features(self) -> DataFrame:
+        """Rolled-forward features of every projected next cycle (saved for what-if runs)."""
+        return self.materialize(models.rolled_forward(self.master_rows, self.next_cycle_years))
+
+    @cached_property
+    def _work_models(self):
+        s = self.settings
+        return models.train_work_models(self.work_training_rows, models.FORECAST_FEATURES, s.model, s.seed,
+                                        model_root=self.scratch("models", "work"))
+
+    @cached_property
+    def train_work_models(self) -> DataFrame:
+        return self._work_models[0]
+
+    @cached_property
+    def forecast_predicted(self) -> DataFrame:
+        return self.materialize(models.predict_targets(self.forecast_features, self._work_models[1]))
+
+    @cached_property
+    def circuit_work_forecast(self) -> DataFrame:
+        return models.circuit_work_forecast(self.work_training_rows, self.master_rows, self.forecast_predicted,
+                                            self.cycle_contractor)
+
+    @cached_property
+    def circuit_summary(self) -> DataFrame:
+        return models.circuit_summary(self.forecast_predicted)
+
+    @cached_property
+    def perturb_estimates(self) -> DataFrame:
+        return models.perturb_estimates(self.work_training_rows, self.settings.seed)
+
+    @cached_property
+    def _whatif_models(self):
+        s = self.settings
+        train = self.work_training_rows.join(self.perturb_estimates, ["circuit", "year"])
+        return models.train_work_models(train, models.FORECAST_FEATURES + models.EXPERT_FEATURES, s.model, s.seed,
+                                        model_root=self.scratch("models", "whatif"))
+
+    @cached_property
+    def train_whatif_models(self) -> DataFrame:
+        return self._whatif_models[0]
+
+    @cached_property
+    def whatif_forecast(self) -> DataFrame:
+        inputs = models.whatif_inputs(self.raw.whatif_scenarios, self.forecast_features)
+        return models.whatif_forecast(models.predict_targets(inputs, self._whatif_models[1]))
+
+    @cached_property
+    def nearest_examples(self) -> DataFrame:
+        s = self.settings
+        feats = models.FORECAST_FEATURES
+        train = self.work_training_rows
+        stats = models.training_stats(train, feats)
+        q = self.forecast_features.select("circuit", "year", models.scaled_vector(self.forecast_features, feats, stats).alias("v"))
+        c = train.select(F.col("circuit").alias("example_circuit"), F.col("year").alias("example_year"),
+                         models.scaled_vector(train, feats, stats).alias("v"))
+        near = knn(q, c, ["circuit", "year"], ["example_circuit", "example_year"], s.nearest_examples_k)
+        target = train.select(F.col("circuit").alias("example_circuit"), F.col("year").alias("example_year"),
+                              F.col("curr_total_cost").alias("target_value"))
+        return near.join(target, ["example_circuit", "example_year"]).select(
+            "circuit", "year", (F.col("rank") + 1).alias("rank"), "example_circuit", "example_year", "distance", "target_value")
+
+    @cached_property
+    def similar_by_cost(self) -> DataFrame:
+        probes = self.circuit_work_forecast.filter("PREDICTION_IND = 1").select(
+            F.col("CIRCUIT_NM").alias("circuit"), F.col("MTNS_YR").alias("year"), F.col("TOTAL_COST_AMT").alias("p"))
+        return models.similar_by_cost(probes, self.master_rows)
+
+    # reliability
+    @cached_property
+    def reliability_panel(self) -> DataFrame:
+        return self.materialize(models.reliability_panel(self.cumulative_outage_curves, self.master_rows))
+
+    @cached_property
+    def reliability_features(self) -> list[str]:
+        return models.reliability_features(self.master_rows.drop("dup").columns)
+
+    @cached_property
+    def rebalanced_panel(self) -> DataFrame:
+        return self.materialize(models.rebalance_outage_classes(self.reliability_panel, self.settings.seed))
+
+    @cached_property
+    def outage_classifier(self):
+        s = self.settings
+        m = models.train_outage_classifier(self.rebalanced_panel, self.reliability_features, s.model, s.seed)
+        m.write().overwrite().save(self.scratch("models", "outage_classifier"))
+        return m
+
+    @cached_property
+    def outage_regressor(self):
+        s = self.settings
+        m = models.train_outage_regressor(self.reliability_panel, self.reliability_features, s.model, s.seed)
+        m.write().overwrite().save(self.scratch("models", "outage_regressor"))
+        return m
+
+    @cached_property
+    def horizon_rows(self) -> DataFrame:
+        latest = self.master_rows.join(self.latest_cycle, similarity.ROW_KEY, "left_semi")
+        return self.materialize(models.horizon_rows(latest, self.reliability_features, self.settings.horizon_months))
+
+    @cached_property
+    def circuit_failure_forecast(self) -> DataFrame:
+        known = self.rebalanced_panel.select(F.col("outage_class").alias("cls")).distinct()
+        return models.circuit_failure_forecast(self.outage_classifier, self.horizon_rows, known)
+
+    @cached_property
+    def circuit_failure_bands(self) -> DataFrame:
+        return models.circuit_failure_bands(self.outage_regressor, self.horizon_rows, self.cycle_length)
+
+    # studies
+    @cached_property
+    def cost_study_rows(self) -> DataFrame:
+        return self.materialize(models.cost_study_rows(self.master_rows))
+
+    @cached_property
+    def cost_driver_study(self) -> DataFrame:
+        s = self.settings
+        return models.cost_driver_study(self.cost_study_rows, s.model, s.seed, s.test_fraction)
+
+    @cached_property
+    def tune_boosted_trees(self) -> DataFrame:
+        s = self.settings
+        return models.tune_boosted_trees(self.cost_study_rows, s.model, s.seed, self.scratch("models", "boosted_cost"))
+
+    @cached_property
+    def tune_elastic_net(self) -> DataFrame:
+        s = self.settings
+        return models.tune_elastic_net(self.work_training_rows, "curr_total_cost", s.model, s.seed)

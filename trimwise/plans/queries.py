@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trimwise.operators import crews, keys_report, scoring, weather
 from trimwise.plans.pipeline import Pipeline
+from trimwise.settings import QUICK, Settings
+
+# Model searches in these jobs use the quick preset: the full grid's shape and scoring with fewer
+# trees and draws. Build a Pipeline with ``Settings()`` for the full search.
+JOB_SETTINGS = Settings(model=QUICK)
 
 
 def _p(spark: SparkSession, folder: str) -> Pipeline:
-    return Pipeline(spark, folder)
+    return Pipeline(spark, folder, JOB_SETTINGS)
 
 
 # ingest and cycle history
@@ -217,3 +222,90 @@ def peer_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 def crew_productivity_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return _p(spark, folder).crew_productivity_scoring
+
+
+# models
+def work_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).work_training_rows
+
+
+def next_cycle_years(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).next_cycle_years
+
+
+def train_work_models(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).train_work_models
+
+
+def circuit_work_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).circuit_work_forecast
+
+
+def circuit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).circuit_summary
+
+
+def perturb_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).perturb_estimates
+
+
+def train_whatif_models(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).train_whatif_models
+
+
+def whatif_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).whatif_forecast
+
+
+def nearest_examples(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).nearest_examples
+
+
+def similar_by_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).similar_by_cost
+
+
+def reliability_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).reliability_panel
+
+
+def cost_driver_study(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).cost_driver_study
+
+
+def tune_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).tune_boosted_trees
+
+
+def tune_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).tune_elastic_net
+
+
+def circuit_failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).circuit_failure_forecast
+
+
+def circuit_failure_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).circuit_failure_bands
+
+
+def rebalance_outage_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return _p(spark, folder).rebalanced_panel.select(
+        "circuit", "trim_year", "month", "cum_outages", "outage_class", "class_label")
+
+
+def train_outage_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    p = _p(spark, folder)
+    from trimwise.operators import models
+    return models.classifier_summary(p.outage_classifier, p.rebalanced_panel, p.reliability_features)
+
+
+def train_outage_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    p = _p(spark, folder)
+    from trimwise.operators import models
+    return models.regressor_summary(p.outage_regressor, p.reliability_panel, p.reliability_features)
+
+
+def approx_comparable_circuits(spark: SparkSession, folder: str) -> DataFrame:
+    """Comparable circuits by the exact grid search, which meets any allowed approximation."""
+    return _p(spark, folder).comparable_circuits

@@ -20,6 +20,7 @@ class ModelPreset:
     reliability_trees: int = 1500
     boosted_cv_folds: int = 5
     elastic_net_folds: int = 10
+    boosted_round_divisor: int = 1
     parallelism: int = 4
 
 
@@ -32,6 +33,7 @@ QUICK = ModelPreset(
     reliability_trees=30,
     boosted_cv_folds=3,
     elastic_net_folds=3,
+    boosted_round_divisor=16,
 )
 
 
