@@ -309,3 +309,38 @@ def train_outage_regressor(spark: SparkSession, folder: str) -> DataFrame:
 def approx_comparable_circuits(spark: SparkSession, folder: str) -> DataFrame:
     """Comparable circuits by the exact grid search, which meets any allowed approximation."""
     return _p(spark, folder).comparable_circuits
+
+
+# streaming ingest and whole-program runs
+def timesheet_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the timesheet rollup stream over the exports until caught up; return the rollup table."""
+    from trimwise.streaming import ingest
+
+    p = _p(spark, folder)
+    root = p.scratch("stream", "tables")
+    ingest.run_timesheet_stream(spark, f"{folder.rstrip('/')}/timesheets.parquet", root, p.scratch("stream", "ts_checkpoint"))
+    return ingest.read_rollup(spark, root)
+
+
+def weather_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the weather cleaning stream until caught up; return the cleaned table."""
+    from trimwise.streaming import ingest
+
+    p = _p(spark, folder)
+    out = p.scratch("stream", "weather")
+    ingest.run_weather_stream(spark, f"{folder.rstrip('/')}/weather_obs.parquet", out, p.scratch("stream", "wx_checkpoint"))
+    return spark.read.parquet(out)
+
+
+def feature_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from trimwise.plans import refresh
+
+    p = _p(spark, folder)
+    return refresh.feature_tables_refresh(p, p.scratch("tables"))
+
+
+def run_all_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from trimwise.plans import refresh
+
+    p = _p(spark, folder)
+    return refresh.run_all_refresh(p, p.scratch("outputs"))
