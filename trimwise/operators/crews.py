@@ -38,13 +38,13 @@ def crew_records_clean(crew_lines: DataFrame) -> DataFrame:
         slug(F.col("worktype")).alias("worktype"),
     )
     return out.filter(
-        F.col("unit").isNotNull() & F.col("cost").isNotNull() & F.col("crew_type").isNotNull() & F.col("year").isNotNull()
+        F.col("unit").isNotNull() & F.col("cost").isNotNull() & F.col("crew_type").isNotNull()
     )
 
 
 def crew_carryover_merge(clean: DataFrame, gap_days: int = 14) -> DataFrame:
     """Circuit-years of crew lines credited to a later year, judged on crew lines alone; dates stay."""
-    d = F.try_to_date(F.col("date"), "yyyyMMdd")
+    d = F.when(F.col("date").rlike(r"^[0-9]{8}$"), F.try_to_date(F.col("date"), "yyyyMMdd"))
     bounds = clean.groupBy("circuit", "year").agg(F.min(d).alias("first"), F.max(d).alias("last"))
     return carryover_map(bounds, gap_days, redate=False)
 
