@@ -101,11 +101,13 @@ def crews_per_week(rows: DataFrame) -> DataFrame:
 
 
 def cycle_contractor(rows: DataFrame) -> DataFrame:
-    """Contractor of each crew cycle: on its first line, lines carried in from the year before last."""
+    """Contractor of each crew cycle: on its first line, lines carried in from the year before last.
+
+    Among lines of the first date a named contractor comes before a missing one.
+    """
     carried_in = F.col("date_year") < F.col("year")
-    return rows.groupBy("circuit", "year").agg(
-        F.min_by("contractor", F.struct(carried_in, F.col("date"), F.col("contractor"))).alias("contractor")
-    )
+    order = F.struct(carried_in, F.col("date"), F.col("contractor").isNull(), F.col("contractor"))
+    return rows.groupBy("circuit", "year").agg(F.min_by("contractor", order).alias("contractor"))
 
 
 def crew_type_map(*labels: DataFrame) -> DataFrame:
