@@ -94,11 +94,11 @@ class Pipeline:
 
     @cached_property
     def cycle_length(self) -> DataFrame:
-        return schedule.cycle_length(self.backcast_schedule, self.cycle_history)
+        return self.materialize(schedule.cycle_length(self.backcast_schedule, self.cycle_history))
 
     @cached_property
     def trim_calendar(self) -> DataFrame:
-        return schedule.trim_calendar(self.cycle_history, self.cycle_length)
+        return self.materialize(schedule.trim_calendar(self.cycle_history, self.cycle_length))
 
     # register and canopy
     @cached_property
@@ -145,7 +145,7 @@ class Pipeline:
 
     @cached_property
     def attribute_outages(self) -> DataFrame:
-        return outages.attribute_outages(self.extended_outages, self.trim_calendar)
+        return self.materialize(outages.attribute_outages(self.extended_outages, self.trim_calendar))
 
     @cached_property
     def cumulative_outage_curves(self) -> DataFrame:
