@@ -2,7 +2,7 @@
 
 A table lives in ``{root}/{name}/``. Each write goes to a fresh folder
 ``{root}/{name}/v={version}/a={attempt}/``; Spark writes ``_SUCCESS`` only after every file is in
-place, and readers take the newest version that has a complete attempt. Nothing is overwritten or
+place, and readers take the most recently completed attempt. Nothing is overwritten or
 deleted, so an interrupted write leaves the previous table readable and a rerun of the same
 version can skip what is already complete. Old versions are left for the operator's retention.
 """
@@ -60,13 +60,20 @@ def publish(df: DataFrame, root: str, name: str, version: str, fmt: str = "parqu
 
 
 def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """The most recently completed attempt of any version of ``name``."""
     base = f"{root.rstrip('/')}/{name}"
-    for v in reversed(_list_dirs(spark, base)):
-        if v.startswith("v="):
-            done = complete_attempt(spark, root, name, v[2:])
-            if done:
-                return done
-    return None
+    best, best_time = None, -1
+    for v in _list_dirs(spark, base):
+        if not v.startswith("v="):
+            continue
+        for a in _list_dirs(spark, f"{base}/{v}"):
+            marker = f"{base}/{v}/{a}/_SUCCESS"
+            if _exists(spark, marker):
+                fs, p = _fs(spark, marker)
+                t = fs.getFileStatus(p).getModificationTime()
+                if (t, v) > (best_time, best or ""):
+                    best, best_time = f"{base}/{v}/{a}", t
+    return best
 
 
 def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:

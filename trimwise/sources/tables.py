@@ -7,6 +7,8 @@ cast with ``try_cast`` so a bad cell becomes null instead of failing the job.
 
 from __future__ import annotations
 
+import fnmatch
+import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -89,21 +91,84 @@ def read_csv(spark: SparkSession, path: str, name: str, positional: bool = False
     return conform(df, name)
 
 
+def column_name(header: str) -> str:
+    """Export header to column name: word and case breaks become ``_``, all lower case
+    (``Max Gust SpeedMPH`` -> ``max_gust_speed_mph``, `` Events`` -> ``events``)."""
+    spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", header.strip())
+    return "_".join(w for w in re.split(r"[^A-Za-z0-9]+", spaced) if w).lower()
+
+
+def _list_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, str]]:
+    """(path, first line) of every file under ``folder`` whose name matches ``pattern``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if name.startswith((".", "_")) or not fnmatch.fnmatch(name, pattern):
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(st.getPath()), "UTF-8"))
+        try:
+            first = reader.readLine() or ""
+        finally:
+            reader.close()
+        out.append((st.getPath().toString(), first.lstrip("\ufeff")))
+    return sorted(out)
+
+
+def read_csv_by_layout(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Every headed CSV file under ``folder`` matching ``pattern``, stacked by column name.
+
+    Spark binds the columns of a multi-file CSV read by position, so files are grouped by their
+    header line and each group is read on its own; the groups are then stacked by (normalized)
+    column name, with columns a layout lacks left null. ``_file`` and ``_file_time`` hold each
+    row's file path and modification time. Only the header lines are read on the driver.
+    """
+    groups: dict[str, list[str]] = {}
+    for path, header in _list_files(spark, folder, pattern):
+        groups.setdefault(header, []).append(path)
+    out = None
+    for header, paths in sorted(groups.items()):
+        df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+        df = df.toDF(*[column_name(c) for c in df.columns]).select(
+            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_file_time"))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    if out is None:
+        raise FileNotFoundError(f"no files matching {pattern} under {folder}")
+    return out
+
+
 def read_cost_exports(spark: SparkSession, folder: str, pattern: str = "*COST*") -> DataFrame:
-    """Every CSV cost export in ``folder`` whose file name matches ``pattern``, stacked by column name.
+    """Every CSV cost export under ``folder`` whose name matches ``pattern``.
 
-    Exports are bound by header name, so files whose column order differs still line up; the file
-    name is kept as ``source_file``.
+    Columns are bound by header name, so exports whose column order differs still line up. The
+    file name becomes ``source_file`` and, when the export has no load time, the file's
+    modification time becomes ``loaded_at``.
     """
-    df = (
-        spark.read.option("header", True).option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", True).csv(folder)
-    )
-    df = df.toDF(*[c.strip().lower() for c in df.columns])
-    df = df.withColumn("source_file", F.col("_metadata.file_name"))
+    df = read_csv_by_layout(spark, folder, pattern)
+    df = df.withColumn("source_file", F.element_at(F.split(F.col("_file"), "/"), -1))
+    loaded = F.col("loaded_at").try_cast("timestamp") if "loaded_at" in df.columns else F.lit(None).cast("timestamp")
+    df = df.withColumn("loaded_at", F.coalesce(loaded, F.col("_file_time")))
     return conform(df, "timesheets")
 
 
+def read_weather_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Daily observation files of many stations, whose date headers (CST, CDT, EST, EDT) differ.
+
+    The station is taken from a ``station=XXX`` folder in the path, else from the file name up to
+    its first ``.`` or ``_``.
+    """
+    df = read_csv_by_layout(spark, folder, pattern)
+    from_dir = F.regexp_extract(F.col("_file"), r"station=([^/]+)", 1)
+    from_name = F.regexp_extract(F.col("_file"), r"([^/._]+)[^/]*$", 1)
+    stn = F.when(from_dir != "", from_dir).otherwise(from_name)
+    df = df.withColumn("weather_stn", F.coalesce(F.col("weather_stn"), stn) if "weather_stn" in df.columns else stn)
+    return conform(df, "weather_obs")
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, name: str, **options) -> DataFrame:
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in options.items():
