@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result is fully determined by their inputs.
+"""DuckDB statements of the queries whose result is fully determined by their inputs.
 
 Each ``NAME.sql`` file states query ``NAME`` as one SQL statement over the raw tables (registered
 as views under their names), written for DuckDB. Tests run both engines on the same tables and
