@@ -73,6 +73,22 @@ OUTAGE_FOREST = {"num_trees": 1500, "max_depth": 21, "features_per_split": "4",
 CLASS_KEEP = {1: 0.2, 2: 0.6, 3: 0.6, 4: 0.6}
 
 
+def save_model(model: PipelineModel, root: str, kind: str, target: str) -> str:
+    """Save a model under ``{root}/{kind}/{target}``; the assembler stage keeps its feature list."""
+    path = f"{root.rstrip('/')}/{kind}/{target}"
+    model.write().overwrite().save(path)
+    return path
+
+
+def load_model(root: str, kind: str, target: str) -> PipelineModel:
+    return PipelineModel.load(f"{root.rstrip('/')}/{kind}/{target}")
+
+
+def model_features(model: PipelineModel) -> list[str]:
+    """The feature list a saved model was trained on."""
+    return list(model.stages[0].getInputCols())
+
+
 def add_total_units(df: DataFrame) -> DataFrame:
     return df.withColumn("curr_total_units", F.col("curr_trims_per_mi") + F.col("curr_rem_per_mi") + F.col("curr_brush_per_mi"))
 
@@ -297,8 +313,8 @@ def whatif_inputs(scenarios: DataFrame, forecast_features: DataFrame) -> DataFra
     j = scenarios.join(f, (scenarios.circuit_id == f["__c"]) & (scenarios.year == f["next_year"])).drop("__c")
     factor = F.floor(zero_if_missing(F.col("src_curr_cust_per_mi")))
     return j.select("*", factor.alias("__factor"),
-                    zero_if_missing(F.col("external_trims") / factor).alias("expert_trims_per_mi"),
-                    zero_if_missing(F.col("external_rem") / factor).alias("expert_rem_per_mi"))
+                    zero_if_missing(F.try_divide(F.col("external_trims"), factor.cast("double"))).alias("expert_trims_per_mi"),
+                    zero_if_missing(F.try_divide(F.col("external_rem"), factor.cast("double"))).alias("expert_rem_per_mi"))
 
 
 def whatif_forecast(predicted: DataFrame) -> DataFrame:
@@ -377,7 +393,7 @@ def regressor_summary(model, rows: DataFrame, features: list[str]) -> DataFrame:
                      F.sum((F.col("prediction") - F.col("__label")) ** 2).alias("sse"),
                      F.var_pop("__label").alias("var"))
     return stats.select(F.lit("outage_regressor").alias("model"), "n_rows", F.lit(len(features)).alias("n_features"),
-                        (F.lit(1.0) - F.col("sse") / (F.col("var") * F.col("n_rows"))).alias("train_r2"))
+                        (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("n_rows"))).alias("train_r2"))
 
 
 def horizon_rows(latest_rows: DataFrame, features: list[str], months: int = 72) -> DataFrame:

@@ -68,25 +68,28 @@ def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[s
     tie = list(order or []) + [F.col(c).asc_nulls_first() for c in ckey]
     w_rank = Window.partitionBy(*qkey).orderBy(F.col("distance"), *tie)
 
-    group_sizes = candidates.groupBy(*group).agg(F.count(F.lit(1)).alias("__n")) if group else None
     q = queries.select(*qkey, *group, F.col("v").alias("__qv"))
-    if group_sizes is not None:
+    c = candidates.select(*ckey, *group, F.col("v").alias("__cv"))
+    # One pass over both sides gives the candidate count and the spread of the grid coordinates.
+    both = q.select(F.col("__qv").alias("__x"), F.lit(0).alias("__c")).unionByName(
+        c.select(F.col("__cv").alias("__x"), F.lit(1).alias("__c")))
+    lo_hi = both.agg(F.sum("__c").alias("n"),
+                     *[F.min(F.get(F.col("__x"), i)).alias(f"lo{i}") for i in range(dims)],
+                     *[F.max(F.get(F.col("__x"), i)).alias(f"hi{i}") for i in range(dims)]).first()
+    if group:
+        group_sizes = candidates.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
         q = q.join(group_sizes, group, "left").fillna(0, ["__n"])
+        largest = group_sizes.agg(F.max("__n")).first()[0] or 0
     else:
-        q = q.withColumn("__n", F.lit(candidates.count()))
-    c = candidates.select(*ckey, *group, F.col("v").alias("__cv"))
-
+        largest = lo_hi["n"] or 0
+        q = q.withColumn("__n", F.lit(largest))
     # The last grid's cells are wider than the spread of both sides in every grid coordinate, so a
     # query's block there holds every candidate of its group.
-    both = q.select(F.col("__qv").alias("__x")).unionByName(c.select(F.col("__cv").alias("__x")))
-    lo_hi = both.agg(*[F.min(F.get(F.col("__x"), i)).alias(f"lo{i}") for i in range(dims)],
-                     *[F.max(F.get(F.col("__x"), i)).alias(f"hi{i}") for i in range(dims)]).first()
     span = max([(lo_hi[f"hi{i}"] or 0.0) - (lo_hi[f"lo{i}"] or 0.0) for i in range(dims)] + [0.0])
     widest = span * 1.01 + 1.0
     sizes = [s for s in sizes if s < widest] + [widest]
     # Small groups go straight to the covering grid: each query then meets at most a few times k
     # candidates, no more than the finer grids would keep.
-    largest = q.agg(F.max("__n")).first()[0] or 0
     if largest <= SMALL_GROUP_FACTOR * k:
         sizes = [widest]
 

@@ -45,18 +45,32 @@ def number_copies(master: DataFrame) -> DataFrame:
 
 
 def standardized(master: DataFrame, features: list[str], extra: list[str] | None = None) -> DataFrame:
-    """``ROW_KEY`` + ``extra`` + ``v``: median-imputed, population-z-scored feature vector."""
+    """``ROW_KEY`` + ``extra`` + ``v``: median-imputed, population-z-scored feature vector.
+
+    One aggregate gives each feature's median and the count, mean and population variance of its
+    known values; the mean and variance after imputation follow by combining the known values with
+    a block of median values (the pairwise variance formula, which is exact and stable).
+    """
     clean = master.select(*ROW_KEY, *(extra or []), *[null_if_infinite(F.col(f).cast("double")).alias(f) for f in features])
-    med_row = clean.agg(*[F.median(f).alias(f) for f in features]).first()
-    filled = clean.select(*ROW_KEY, *(extra or []),
-                          *[F.coalesce(F.col(f), F.lit(med_row[f])).alias(f) for f in features])
-    stats = filled.agg(*[F.avg(f).alias("m_" + f) for f in features],
-                       *[F.stddev_pop(f).alias("s_" + f) for f in features]).first()
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for f in features:
+        aggs += [F.median(f).alias("md_" + f), F.count(f).alias("k_" + f), F.avg(f).alias("m_" + f),
+                 F.var_pop(f).alias("v_" + f)]
+    row = clean.agg(*aggs).first()
+    n = row["__n"]
     comps = []
     for f in features:
-        m, s = stats["m_" + f], stats["s_" + f]
-        comps.append(F.lit(0.0) if not s or m is None else (F.col(f) - F.lit(m)) / F.lit(s))
-    return filled.select(*ROW_KEY, *(extra or []), F.array(*comps).alias("v"))
+        med, k, mk, vk = row["md_" + f], row["k_" + f], row["m_" + f], row["v_" + f]
+        if not n or med is None:
+            comps.append(F.lit(0.0))
+            continue
+        filled = n - k
+        mean = (k * mk + filled * med) / n
+        m2 = k * vk + k * filled / n * (mk - med) ** 2
+        sd = (m2 / n) ** 0.5
+        x = F.coalesce(F.col(f), F.lit(med))
+        comps.append(F.lit(0.0) if sd == 0 else (x - F.lit(mean)) / F.lit(sd))
+    return clean.select(*ROW_KEY, *(extra or []), F.array(*comps).alias("v"))
 
 
 def _sides(vec: DataFrame, extra: list[str]):

@@ -96,6 +96,11 @@ def write_jdbc(df: DataFrame, url: str, table: str, **options) -> None:
     w.save()
 
 
+def write_catalog_table(df: DataFrame, table: str) -> None:
+    """Replace a catalog table with ``df``."""
+    df.write.mode("overwrite").saveAsTable(table)
+
+
 def version_tag(parts: dict) -> str:
     """Deterministic version name for a run from its parameters and input fingerprints."""
     import hashlib

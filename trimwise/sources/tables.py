@@ -176,6 +176,12 @@ def read_jdbc(spark: SparkSession, url: str, table: str, name: str, **options) -
     return conform(reader.load().toDF(*[c.lower() for c in reader.load().columns]), name)
 
 
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """A raw input kept as a catalog table, conformed to the declared columns of ``name``."""
+    df = spark.read.table(table)
+    return conform(df.toDF(*[c.lower() for c in df.columns]), name)
+
+
 @dataclass
 class RawTables:
     """The raw inputs of one run, read lazily from ``{base}/{name}.parquet``.
