@@ -8,9 +8,9 @@ number at least 200. Standard hours per unit over the pool give every pool row a
 efficiency among the pool's.
 
 The pool size is not known in advance, so ranking runs with a limit that grows fourfold for only
-the pools still short of 200 rows; no pool is ever cut short. Percentiles are counted with two
-as-of lookups over each pool's sorted distinct efficiencies, so scored rows and pool rows are never
-paired one by one.
+the pools still short of 200 rows; no pool is ever cut short. Percentiles are counted with one
+range-partitioned running count over each pool's efficiencies and the scored values, so scored
+rows and pool rows are never paired one by one and a huge pool is not sorted in one task.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trimwise.functions.keys import substation_of
 from trimwise.functions.numeric import EXACT, ratio
-from trimwise.operators.asof import asof_lookup
+from trimwise.operators.ranking import running_total_in_groups
 from trimwise.operators.similarity import ROW_KEY, SCORING_FEATURES, ranked_by_centre, standardized
 from trimwise.session import cut_lineage
 
@@ -118,7 +118,8 @@ def standard_rates(pool: DataFrame, totals: DataFrame) -> DataFrame:
                     per_unit("rem_hr", "removals").alias("hr_per_rem"), per_unit("brush_hr", "brush").alias("hr_per_brush"))
 
 
-def efficiency(rates_prefix: str = "") -> F.Column:
+def efficiency() -> F.Column:
+    """Standard hours earned over productive hours, with the division rule of :func:`ratio`."""
     earned = (F.col("nooftrims") * F.col("hr_per_trim") + F.col("noofremovals") * F.col("hr_per_rem")
               + F.col("brush") * F.col("hr_per_brush"))
     return ratio(earned, F.col("totalhours"))
@@ -135,15 +136,24 @@ def peer_efficiency(pool: DataFrame, rates: DataFrame, scoring: DataFrame) -> Da
 
 def percentile_scores(scored: DataFrame, peers: DataFrame) -> DataFrame:
     """``scored`` with ``pool_n``, ``below`` and ``at_or_below``: counts of the pool's efficiencies
-    under and at or under each row's ``efficiency``."""
-    distinct_vals = peers.groupBy(*POOL_KEY, "efficiency").agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*POOL_KEY).orderBy("efficiency").rowsBetween(Window.unboundedPreceding, 0)
-    cum = distinct_vals.select(*POOL_KEY, "efficiency", F.sum("__c").over(w).alias("cum"))
+    under and at or under each row's ``efficiency``.
+
+    Pool values and the distinct scored values of each key are sorted together, pool values first
+    among equals, and a running count of pool values gives each scored value its count at or
+    below; subtracting the pool values equal to it gives the count below. The running count is
+    range-partitioned, so a pool holding most of the rows is still spread over many tasks.
+    """
+    pool = peers.select(*POOL_KEY, F.col("efficiency").alias("__v"), F.lit(1).alias("__w"), F.lit(0).alias("__side"))
+    probes = scored.select(*POOL_KEY, F.col("efficiency").alias("__v")).filter(F.col("__v").isNotNull()).distinct() \
+        .select(*POOL_KEY, "__v", F.lit(0).alias("__w"), F.lit(1).alias("__side"))
+    run = running_total_in_groups(pool.unionByName(probes), POOL_KEY, ["__v", "__side"], "__w")
+    at_or_below = run.filter("__side = 1").select(*POOL_KEY, F.col("__v").alias("efficiency"),
+                                                 F.col("__running").alias("at_or_below"))
+    equal = pool.groupBy(*POOL_KEY, F.col("__v").alias("efficiency")).agg(F.count(F.lit(1)).alias("__eq"))
     sizes = peers.groupBy(*POOL_KEY).agg(F.count(F.lit(1)).alias("pool_n"))
-    probes = scored.select(*POOL_KEY, "efficiency").filter(F.col("efficiency").isNotNull()).distinct()
-    le = asof_lookup(probes, cum, POOL_KEY, "efficiency", "efficiency", ["cum"], strict=False).withColumnRenamed("cum", "at_or_below")
-    lt = asof_lookup(probes, cum, POOL_KEY, "efficiency", "efficiency", ["cum"], strict=True).withColumnRenamed("cum", "below")
-    counts = le.join(lt, POOL_KEY + ["efficiency"]).join(sizes, POOL_KEY)
+    counts = at_or_below.join(equal, POOL_KEY + ["efficiency"], "left").join(sizes, POOL_KEY).select(
+        *POOL_KEY, "efficiency", "pool_n", (F.col("at_or_below") - F.coalesce("__eq", F.lit(0))).alias("below"),
+        "at_or_below")
     return scored.join(counts, POOL_KEY + ["efficiency"], "left")
 
 
