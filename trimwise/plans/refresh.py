@@ -55,6 +55,22 @@ def _store(p: Pipeline, frames: dict[str, DataFrame], root: str, version: str, f
     return out
 
 
+def _side_frames(p: Pipeline) -> dict[str, DataFrame]:
+    """Intermediate tables other jobs and analysts read: the timesheet rollup, the carry-over map,
+    the non-cycle work, the previous-cycle links, the trim-month lookup and the cleaned weather."""
+    return {
+        "timesheet_rollup": p.timesheet_rollup, "carryover_map": p.carryover,
+        "non_cycle_work": p.select_cycles.filter("NOT is_cycle"),
+        "previous_cycle_links": p.cycle_history.select("circuit", "year", "prev_trim_yr"),
+        "trim_month_lookup": p.trim_start_month, "weather_clean": p.weather,
+    }
+
+
+def store_side_tables(p: Pipeline, root: str, replace: bool = False) -> DataFrame:
+    rows = _store(p, _side_frames(p), root, run_version(p, replace))
+    return p.spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
 def feature_tables_refresh(p: Pipeline, root: str, replace: bool = False) -> DataFrame:
     """Store the cycle history, feature tables and master table; one row per table with its rows."""
     rows = _store(p, _feature_frames(p), root, run_version(p, replace))
@@ -65,6 +81,7 @@ def run_all_refresh(p: Pipeline, root: str, replace: bool = False) -> DataFrame:
     """Features first, then reliability, crew scoring, work forecast and comparables, each
     published; the next-cycle rows are stored for what-if runs. One row per published table."""
     version = run_version(p, replace)
+    _store(p, _side_frames(p), f"{root.rstrip('/')}/side", version)
     _store(p, _feature_frames(p), f"{root.rstrip('/')}/features", version)
     published = {
         "circuit_failure_forecast": p.circuit_failure_forecast, "circuit_failure_bands": p.circuit_failure_bands,
