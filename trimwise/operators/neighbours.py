@@ -1,11 +1,13 @@
 """Exact k-nearest neighbours by Euclidean distance, without pairing every query with every candidate.
 
-Queries and candidates carry a feature vector ``v`` (array of doubles). Both are placed in grid
-cells over the first ``grid_dims`` coordinates. Each query is equi-joined to the candidates of its
-3^d block of neighbouring cells and keeps its best ``k``. Any candidate outside the block differs
-from the query by at least the distance to the block's edge in one grid coordinate, so that edge
-distance is a lower bound on the full distance: a query whose k-th distance is below it is settled
-exactly. Unsettled queries move to a coarser grid; the last grid's cells are wider than the data,
+Queries and candidates carry a feature vector ``v`` (array of doubles). Both are projected on the
+``grid_dims`` leading principal directions of the candidates (orthonormal, from one small
+covariance aggregate) and placed in grid cells over those coordinates, which spreads the points far
+better than raw features do. Each query is equi-joined to the candidates of its 3^d block of
+neighbouring cells and keeps its best ``k``. For an orthonormal direction the projected difference
+never exceeds the full distance, so the distance from the query to the edge of its block is a lower
+bound on the distance to any candidate outside it: a query whose k-th distance is below it is
+settled exactly. Unsettled queries move to a coarser grid; the last grid's cells are wider than the data,
 so every query is answered exactly and only the hard ones ever meet all candidates of their group.
 
 ``group`` columns restrict candidates to the query's group (an equi-key such as operating centre).
@@ -18,6 +20,8 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +40,34 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
 
 
+def principal_directions(vectors: DataFrame, col: str, dims: int) -> list[list[float]]:
+    """The ``dims`` leading eigenvectors of the covariance of the array column ``col``."""
+    width = vectors.select(F.size(col).alias("n")).agg(F.max("n")).first()[0] or 0
+    if width == 0:
+        return []
+    x = [F.get(F.col(col), i) for i in range(width)]
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x[i]).alias(f"s{i}") for i in range(width)]
+    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(width) for j in range(i, width)]
+    row = vectors.agg(*aggs).first()
+    n = row["n"] or 1
+    mean = np.array([(row[f"s{i}"] or 0.0) / n for i in range(width)])
+    cov = np.zeros((width, width))
+    for i in range(width):
+        for j in range(i, width):
+            cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1][: min(dims, width)]
+    return [vecs[:, k].tolist() for k in order]
+
+
+def _project(v: Column, directions: list[list[float]]) -> Column:
+    """Coordinates of ``v`` along each direction, as an array."""
+    return F.array(*[
+        F.aggregate(F.zip_with(v, F.array(*[F.lit(float(c)) for c in d]), lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
+        for d in directions
+    ])
+
+
 def _cells(v: Column, dims: int, size: float) -> list[Column]:
     return [F.floor(F.get(v, i) / size) for i in range(dims)]
 
@@ -68,11 +100,16 @@ def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[s
     tie = list(order or []) + [F.col(c).asc_nulls_first() for c in ckey]
     w_rank = Window.partitionBy(*qkey).orderBy(F.col("distance"), *tie)
 
-    q = queries.select(*qkey, *group, F.col("v").alias("__qv"))
-    c = candidates.select(*ckey, *group, F.col("v").alias("__cv"))
+    directions = principal_directions(candidates, "v", grid_dims)
+    dims = len(directions)
+    if dims == 0:
+        return queries.limit(0).select(*qkey, *[F.lit(None).alias(x) for x in ckey], F.lit(None).cast("double").alias("distance"),
+                                      F.lit(None).cast("int").alias("rank"))
+    q = queries.select(*qkey, *group, F.col("v").alias("__qv"), _project(F.col("v"), directions).alias("__qg"))
+    c = candidates.select(*ckey, *group, F.col("v").alias("__cv"), _project(F.col("v"), directions).alias("__cg"))
     # One pass over both sides gives the candidate count and the spread of the grid coordinates.
-    both = q.select(F.col("__qv").alias("__x"), F.lit(0).alias("__c")).unionByName(
-        c.select(F.col("__cv").alias("__x"), F.lit(1).alias("__c")))
+    both = q.select(F.col("__qg").alias("__x"), F.lit(0).alias("__c")).unionByName(
+        c.select(F.col("__cg").alias("__x"), F.lit(1).alias("__c")))
     lo_hi = both.agg(F.sum("__c").alias("n"),
                      *[F.min(F.get(F.col("__x"), i)).alias(f"lo{i}") for i in range(dims)],
                      *[F.max(F.get(F.col("__x"), i)).alias(f"hi{i}") for i in range(dims)]).first()
@@ -100,15 +137,15 @@ def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[s
     off = F.array(*[F.array(*[F.lit(o) for o in t]) for t in offsets])
     for level, size in enumerate(sizes):
         last = level == len(sizes) - 1
-        cc = c.select("*", *[x.alias(n) for x, n in zip(_cells(F.col("__cv"), dims, size), cell_names)])
+        cc = c.select("*", *[x.alias(n) for x, n in zip(_cells(F.col("__cg"), dims, size), cell_names)])
         qq = remaining.select("*", F.explode(off).alias("__off")).select(
             *remaining.columns,
             *[(x + F.get(F.col("__off"), i)).alias(n)
-              for i, (x, n) in enumerate(zip(_cells(F.col("__qv"), dims, size), cell_names))],
+              for i, (x, n) in enumerate(zip(_cells(F.col("__qg"), dims, size), cell_names))],
         )
         pairs = qq.join(cc, group + cell_names, "inner")
         scored = pairs.select(
-            *qkey, *ckey, "__n", "__qv",
+            *qkey, *ckey, "__n", "__qg",
             F.round(euclidean(F.col("__qv"), F.col("__cv")), ROUND).alias("distance"),
         )
         top = scored.withColumn("__rn", F.row_number().over(w_rank)).filter(F.col("__rn") <= k) \
@@ -117,7 +154,7 @@ def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[s
             answers.append(top.select(*qkey, *ckey, "distance", "rank"))
             break
         per_query = Window.partitionBy(*qkey)
-        bound = _edge_bound(F.col("__qv"), dims, size)
+        bound = _edge_bound(F.col("__qg"), dims, size)
         found, kth = F.count(F.lit(1)).over(per_query), F.max("distance").over(per_query)
         settled = (found >= F.least(F.lit(k), F.col("__n"))) & ((found >= F.col("__n")) | (kth < bound))
         top = top.select(*qkey, *ckey, "distance", "rank", settled.alias("__settled"))
