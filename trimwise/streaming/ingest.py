@@ -3,11 +3,12 @@
 Timesheets: a streaming aggregation keeps the rollup of every (line name, work order, labour date)
 in Spark's checkpointed state store, with no watermark, so a row exported months after the work
 still adds to its group. Each micro-batch emits only the groups it changed (update mode) and
-upserts them into the rollup table. The table is versioned by batch id: a batch writes a new
-complete version (the previous version minus the changed keys, plus the changed rows) and readers
-take the newest complete version, so a reader never sees a partial write. After a stop, Spark
-replays an unfinished batch from the checkpoint with the same state, producing the same version;
-a version already written completely is not written again, so nothing is lost or counted twice.
+upserts them into the rollup table. The table is split by labour year, and only the years a batch
+touches are rewritten: each touched year gets a new complete version (its previous version minus
+the changed keys, plus the changed rows), named by batch id, and readers take each year's newest
+complete version, so a reader never sees a partial write. After a stop, Spark replays an
+unfinished batch from the checkpoint with the same state and the same output; years already
+written completely for that batch are skipped, so nothing is lost or counted twice.
 
 Weather: cleaning is row by row, so the stream appends cleaned rows to a Parquet folder through
 the file sink, whose commit log makes each batch's files visible exactly once.
@@ -16,6 +17,7 @@ the file sink, whose commit log makes each batch's files visible exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trimwise.operators.timesheets import KEY_TEXT, timesheet_rollup
 from trimwise.operators.weather import weather_ingest
@@ -37,22 +39,32 @@ def _source(spark: SparkSession, path: str, name: str, files_per_batch: int | No
     return conform(reader.parquet(path), name)
 
 
+def _year_of(labdate):
+    return F.substring(labdate, 1, 4)
+
+
 def upsert_rollup(table_root: str):
-    """foreachBatch function that upserts a batch of changed groups into the versioned rollup."""
+    """foreachBatch function that upserts a batch of changed groups into the rollup, rewriting
+    only the labour years the batch touches."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = f"{batch_id:012d}"
-        if sinks.complete_attempt(spark, table_root, ROLLUP_TABLE, version):
-            return
-        changed = batch.cache()
-        current = sinks.latest_path(spark, table_root, ROLLUP_TABLE)
-        if current is None:
-            new = changed
-        else:
-            old = spark.read.parquet(current)
-            new = old.join(changed.select(*KEY_TEXT), KEY_TEXT, "left_anti").unionByName(changed)
-        sinks.publish(new, table_root, ROLLUP_TABLE, version)
+        changed = batch.withColumn("__part", _year_of(F.col("labdate"))).cache()
+        # the touched years: at most one per calendar year in the data
+        parts = sorted(r[0] for r in changed.select("__part").distinct().collect())
+        for part in parts:
+            name = f"{ROLLUP_TABLE}/part={part}"
+            if sinks.complete_attempt(spark, table_root, name, version):
+                continue
+            rows = changed.filter(F.col("__part") == part).drop("__part")
+            current = sinks.latest_path(spark, table_root, name)
+            if current is None:
+                new = rows
+            else:
+                old = spark.read.parquet(current)
+                new = old.join(rows.select(*KEY_TEXT), KEY_TEXT, "left_anti").unionByName(rows)
+            sinks.publish(new, table_root, name, version)
         changed.unpersist()
 
     return upsert
@@ -73,7 +85,17 @@ def run_timesheet_stream(spark: SparkSession, source: str, table_root: str, chec
 
 
 def read_rollup(spark: SparkSession, table_root: str) -> DataFrame:
-    return sinks.read_latest(spark, table_root, ROLLUP_TABLE)
+    """The current rollup: each labour year's newest complete version."""
+    base = f"{table_root.rstrip('/')}/{ROLLUP_TABLE}"
+    paths = []
+    for d in sinks._list_dirs(spark, base):
+        if d.startswith("part="):
+            p = sinks.latest_path(spark, base, d)
+            if p:
+                paths.append(p)
+    if not paths:
+        raise FileNotFoundError(f"no rollup under {table_root}")
+    return spark.read.parquet(*paths)
 
 
 def run_weather_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
