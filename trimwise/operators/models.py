@@ -21,11 +21,11 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trimwise.functions.crews import CREW_CLASSES
-from trimwise.functions.numeric import EXACT, OUTAGE_CLASS_LABELS, outage_class, outage_class_label, seeded_uniform, zero_if_missing
+from trimwise.functions.numeric import outage_class, outage_class_label, seeded_uniform, zero_if_missing
 from trimwise.operators.master import RATIOS
 from trimwise.operators.timesheets import CYCLE_MEASURES
 from trimwise.settings import ModelPreset

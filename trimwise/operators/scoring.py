@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trimwise.functions.keys import substation_of
 from trimwise.functions.numeric import EXACT, ratio
 from trimwise.operators.ranking import running_total_in_groups
-from trimwise.operators.similarity import ROW_KEY, SCORING_FEATURES, ranked_by_centre, standardized
+from trimwise.operators.similarity import SCORING_FEATURES, ranked_by_centre, standardized
 from trimwise.session import cut_lineage
 
 SCORED_CLASSES = ["bucket", "climbing"]

@@ -10,7 +10,6 @@ of every table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trimwise.plans.pipeline import Pipeline
 from trimwise.sources import sinks
@@ -98,4 +97,4 @@ def publish_whatif(p: Pipeline, root: str) -> str:
     return sinks.write_json_lines(p.whatif_forecast, root, "whatif_forecast", run_version(p, replace=True))
 
 
-__all__ = ["feature_tables_refresh", "run_all_refresh", "publish_whatif", "F"]
+__all__ = ["feature_tables_refresh", "run_all_refresh", "store_side_tables", "publish_whatif"]
