@@ -14,40 +14,40 @@ from trimwise.streaming import ingest
 
 
 def _split_exports(spark, folder, out, name, key):
-    """Write the table as one Parquet file per export file name, like monthly exports landing."""
+    """Write the table as one Parquet folder per export file name, like monthly exports landing."""
     df = read_parquet(spark, f"{folder}/{name}.parquet", name)
-    keys = sorted(r[0] for r in df.select(key).distinct().collect())
-    for i, k in enumerate(keys):
-        df.filter(F.col(key) == k).coalesce(1).write.parquet(f"{out}/part{i:04d}")
-    return df, len(keys)
+    df.withColumn("__export", F.col(key)).repartition("__export").write.partitionBy("__export").parquet(out)
+    return df
 
 
 def test_timesheet_stream_resumes_and_equals_batch_rollup(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     work = tempfile.mkdtemp(prefix="ts-stream-")
     landing, root, ckpt = f"{work}/landing", f"{work}/tables", f"{work}/ckpt"
-    df, n = _split_exports(spark, folder, f"{work}/staged", "timesheets", "source_file")
+    df = _split_exports(spark, folder, f"{work}/staged", "timesheets", "source_file")
     # first run sees only the first half of the exports, then stops
     fs = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     local = fs.Path(work).getFileSystem(conf)
     local.mkdirs(fs.Path(landing))
-    parts = [f"part{i:04d}" for i in range(n)]
+    parts = sorted(st.getPath().getName() for st in local.listStatus(fs.Path(f"{work}/staged")) if st.isDirectory())
+    n = len(parts)
     half = max(1, n // 2)
 
     def land(names):
         for p in names:
-            src = fs.Path(f"{work}/staged/{p}")
-            for st in local.listStatus(src):
+            for st in local.listStatus(fs.Path(f"{work}/staged/{p}")):
                 if st.getPath().getName().endswith(".parquet"):
-                    local.rename(st.getPath(), fs.Path(f"{landing}/{p}.parquet"))
+                    local.rename(st.getPath(), fs.Path(f"{landing}/{parts.index(p):05d}_{st.getPath().getName()}"))
 
     land(parts[:half])
-    ingest.run_timesheet_stream(spark, landing, root, ckpt, files_per_batch=1)
+    # several micro-batches in the first run, fewer in the second
+    per_batch = max(1, half // 4)
+    ingest.run_timesheet_stream(spark, landing, root, ckpt, files_per_batch=per_batch)
     first = ingest.read_rollup(spark, root).count()
     land(parts[half:])
     # rerun with the same checkpoint: only the new exports are read
-    ingest.run_timesheet_stream(spark, landing, root, ckpt, files_per_batch=2)
+    ingest.run_timesheet_stream(spark, landing, root, ckpt, files_per_batch=2 * per_batch)
     # and once more with nothing new: nothing changes
     ingest.run_timesheet_stream(spark, landing, root, ckpt)
     got = ingest.read_rollup(spark, root)
