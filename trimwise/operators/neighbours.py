@@ -30,7 +30,8 @@ from trimwise.session import cut_lineage
 ROUND = 9
 # Cell edge lengths in feature units, finest first; a feature vector is usually standardized.
 CELL_SIZES = [0.5, 2.0, 8.0]
-# Groups of at most this many times k candidates are compared in full.
+# Groups of at most this many times k candidates are compared in full (without any group, the
+# candidate side is then small enough to broadcast).
 SMALL_GROUP_FACTOR = 4
 
 
@@ -96,39 +97,42 @@ def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[s
     """
     group = group or []
     sizes = list(cell_sizes or CELL_SIZES)
-    dims = grid_dims
     tie = list(order or []) + [F.col(c).asc_nulls_first() for c in ckey]
     w_rank = Window.partitionBy(*qkey).orderBy(F.col("distance"), *tie)
 
-    directions = principal_directions(candidates, "v", grid_dims)
-    dims = len(directions)
-    if dims == 0:
-        return queries.limit(0).select(*qkey, *[F.lit(None).alias(x) for x in ckey], F.lit(None).cast("double").alias("distance"),
-                                      F.lit(None).cast("int").alias("rank"))
-    q = queries.select(*qkey, *group, F.col("v").alias("__qv"), _project(F.col("v"), directions).alias("__qg"))
-    c = candidates.select(*ckey, *group, F.col("v").alias("__cv"), _project(F.col("v"), directions).alias("__cg"))
-    # One pass over both sides gives the candidate count and the spread of the grid coordinates.
-    both = q.select(F.col("__qg").alias("__x"), F.lit(0).alias("__c")).unionByName(
-        c.select(F.col("__cg").alias("__x"), F.lit(1).alias("__c")))
-    lo_hi = both.agg(F.sum("__c").alias("n"),
-                     *[F.min(F.get(F.col("__x"), i)).alias(f"lo{i}") for i in range(dims)],
-                     *[F.max(F.get(F.col("__x"), i)).alias(f"hi{i}") for i in range(dims)]).first()
     if group:
         group_sizes = candidates.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-        q = q.join(group_sizes, group, "left").fillna(0, ["__n"])
         largest = group_sizes.agg(F.max("__n")).first()[0] or 0
     else:
-        largest = lo_hi["n"] or 0
-        q = q.withColumn("__n", F.lit(largest))
+        group_sizes = None
+        largest = candidates.count()
+    q = queries.select(*qkey, *group, F.col("v").alias("__qv"))
+    c = candidates.select(*ckey, *group, F.col("v").alias("__cv"))
+    q = q.join(group_sizes, group, "left").fillna(0, ["__n"]) if group else q.withColumn("__n", F.lit(largest))
+    if largest <= SMALL_GROUP_FACTOR * k:
+        # Small groups are compared in full: each query meets at most a few times k candidates,
+        # no more than the grids would keep.
+        if group:
+            pairs = q.join(c, group, "inner")
+        else:
+            # the whole candidate side is proven small here, so it is broadcast to every task
+            pairs = q.withColumn("__all", F.lit(0)).join(F.broadcast(c.withColumn("__all", F.lit(0))), "__all")
+        scored = pairs.select(*qkey, *ckey, F.round(euclidean(F.col("__qv"), F.col("__cv")), ROUND).alias("distance"))
+        return scored.withColumn("__rn", F.row_number().over(w_rank)).filter(F.col("__rn") <= k) \
+            .select(*qkey, *ckey, "distance", (F.col("__rn") - 1).alias("rank"))
+
+    directions = principal_directions(candidates, "v", grid_dims)
+    dims = len(directions)
+    q = q.withColumn("__qg", _project(F.col("__qv"), directions))
+    c = c.withColumn("__cg", _project(F.col("__cv"), directions))
+    both = q.select(F.col("__qg").alias("__x")).unionByName(c.select(F.col("__cg").alias("__x")))
+    lo_hi = both.agg(*[F.min(F.get(F.col("__x"), i)).alias(f"lo{i}") for i in range(dims)],
+                     *[F.max(F.get(F.col("__x"), i)).alias(f"hi{i}") for i in range(dims)]).first()
     # The last grid's cells are wider than the spread of both sides in every grid coordinate, so a
     # query's block there holds every candidate of its group.
     span = max([(lo_hi[f"hi{i}"] or 0.0) - (lo_hi[f"lo{i}"] or 0.0) for i in range(dims)] + [0.0])
     widest = span * 1.01 + 1.0
     sizes = [s for s in sizes if s < widest] + [widest]
-    # Small groups go straight to the covering grid: each query then meets at most a few times k
-    # candidates, no more than the finer grids would keep.
-    if largest <= SMALL_GROUP_FACTOR * k:
-        sizes = [widest]
 
     answers = []
     remaining = q
