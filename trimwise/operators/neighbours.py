@@ -41,9 +41,11 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
 
 
-def principal_directions(vectors: DataFrame, col: str, dims: int) -> list[list[float]]:
-    """The ``dims`` leading eigenvectors of the covariance of the array column ``col``."""
-    width = vectors.select(F.size(col).alias("n")).agg(F.max("n")).first()[0] or 0
+def principal_directions(vectors: DataFrame, col: str, dims: int, width: int | None = None) -> list[list[float]]:
+    """The ``dims`` leading eigenvectors of the covariance of the array column ``col`` (of length
+    ``width``, found from the data when not given)."""
+    if width is None:
+        width = vectors.select(F.size(col).alias("n")).agg(F.max("n")).first()[0] or 0
     if width == 0:
         return []
     x = [F.get(F.col(col), i) for i in range(width)]
@@ -86,11 +88,11 @@ def _edge_bound(v: Column, dims: int, size: float) -> Column:
 
 def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[str], k: int,
         group: list[str] | None = None, order: list[Column] | None = None, grid_dims: int = 2,
-        cell_sizes: list[float] | None = None, checkpoint: bool = True) -> DataFrame:
+        cell_sizes: list[float] | None = None, checkpoint: bool = True, width: int | None = None) -> DataFrame:
     """The ``k`` nearest candidates of every query.
 
     ``queries`` has columns ``qkey`` + ``group`` + ``v``; ``candidates`` has ``ckey`` + ``group`` +
-    ``v`` (key names must differ between the sides). ``order`` adds tie-breakers after the rounded
+    ``v`` (key names must differ between the sides); ``width`` is the length of ``v`` if known. ``order`` adds tie-breakers after the rounded
     distance (expressions over both sides' keys); the candidate key breaks any remaining tie.
     Returns ``qkey`` + ``ckey`` + ``distance`` + ``rank`` (0-based) for the best ``k`` of each query
     (fewer when its group holds fewer candidates).
@@ -121,7 +123,7 @@ def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[s
         return scored.withColumn("__rn", F.row_number().over(w_rank)).filter(F.col("__rn") <= k) \
             .select(*qkey, *ckey, "distance", (F.col("__rn") - 1).alias("rank"))
 
-    directions = principal_directions(candidates, "v", grid_dims)
+    directions = principal_directions(candidates, "v", grid_dims, width)
     dims = len(directions)
     q = q.withColumn("__qg", _project(F.col("__qv"), directions))
     c = c.withColumn("__cg", _project(F.col("__cv"), directions))

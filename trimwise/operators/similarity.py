@@ -70,7 +70,7 @@ def standardized(master: DataFrame, features: list[str], extra: list[str] | None
         sd = (m2 / n) ** 0.5
         x = F.coalesce(F.col(f), F.lit(med))
         comps.append(F.lit(0.0) if sd == 0 else (x - F.lit(mean)) / F.lit(sd))
-    return clean.select(*ROW_KEY, *(extra or []), F.array(*comps).alias("v"))
+    return clean.select(*ROW_KEY, *(extra or []), F.array(*comps).alias("v", metadata={"width": len(features)}))
 
 
 def _sides(vec: DataFrame, extra: list[str]):
@@ -79,6 +79,11 @@ def _sides(vec: DataFrame, extra: list[str]):
     return q, c
 
 
+def _width(vec: DataFrame) -> int | None:
+    """Length of the feature vectors of :func:`standardized` (one entry per feature)."""
+    return vec.schema["v"].metadata.get("width")
+
+
 def _is_self() -> Column:
     return (F.col("c_circuit") == F.col("q_circuit")) & (F.col("c_year") == F.col("q_year")) & (F.col("c_dup") == F.col("q_dup"))
 
@@ -95,7 +100,7 @@ def ranked_similar(vec: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     q, c = _sides(vec, [])
     q = q.join(queries.select(*[F.col(x).alias("q_" + x) for x in ROW_KEY]), QKEY, "left_semi")
-    return knn(q, c, QKEY, CKEY, k, order=[_is_self().desc()])
+    return knn(q, c, QKEY, CKEY, k, order=[_is_self().desc()], width=_width(vec))
 
 
 def ranked_by_centre(vec: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -109,7 +114,7 @@ def ranked_by_centre(vec: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     order = [_is_self().desc()]
     with_centre_q = q.filter(F.col("op_center").isNotNull())
     with_centre_c = c.filter(F.col("op_center").isNotNull())
-    same = knn(with_centre_q, with_centre_c, QKEY, CKEY, k, group=["op_center"], order=order)
+    same = knn(with_centre_q, with_centre_c, QKEY, CKEY, k, group=["op_center"], order=order, width=_width(vec))
     same = same.withColumn("same_centre", F.lit(True))
     # how many same-centre rows each query has (at most k were kept)
     sizes = with_centre_c.groupBy("op_center").agg(F.count(F.lit(1)).alias("m"))
@@ -119,7 +124,8 @@ def ranked_by_centre(vec: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     widest = short.agg(F.max("m")).first()[0]
     if widest is None:
         return same
-    near_all = knn(short.select(*QKEY, "v"), c.select(*CKEY, "v"), QKEY, CKEY, k + int(widest), order=order)
+    near_all = knn(short.select(*QKEY, "v"), c.select(*CKEY, "v"), QKEY, CKEY, k + int(widest), order=order,
+                   width=_width(vec))
     centre_of = c.select(*CKEY, F.col("op_center").alias("c_centre"))
     others = near_all.join(centre_of, CKEY, "left").join(short.select(*QKEY, "op_center", "m"), QKEY) \
         .filter(~F.coalesce(F.col("c_centre") == F.col("op_center"), F.lit(False)))
