@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,37 +23,56 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from trimwise.llm.graph import stored
 
-KNOWN_WORDS = 500_000
+class WordEncoder:
+    """Token ids of words, 32 bits each, little-endian, for vocabularies whose tokens never span white space.
+
+    Each word is encoded once and remembered, until ``limit`` words are known and it starts afresh.
+    """
+
+    def __init__(self, vocabulary: str, limit: int = 800_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.limit = Tokenizer.from_str(vocabulary), limit
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > self.limit:
+            self.known = {}
+        new = list(set().union(*split).difference(self.known))
+        codes = [c.ids for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        flat, at = np.fromiter(chain.from_iterable(codes), "<u4").tobytes(), 0
+        for word, code in zip(new, codes):
+            self.known[word] = flat[at: at + 4 * len(code)]
+            at += 4 * len(code)
+        return [b"".join(map(self.known.__getitem__, t)) for t in split]
+
+
+@lru_cache(1)
+def _encoder(vocabulary: str) -> WordEncoder:
+    """One encoder per worker process, kept from task to task."""
+    return WordEncoder(vocabulary)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per piece of a document: ``id_col``, ``piece``, ``start``, ``length`` and ``ids`` (32-bit little-endian).
 
-    A document is its token ids by the vocabulary file ``tokenizer`` and then ``end_id``; a null text counts as
-    empty. Only documents of over ``capacity`` tokens are cut. Tokens of this kind of vocabulary never
-    span white space, so each distinct word is encoded once and remembered, up to ``KNOWN_WORDS`` at a time.
+    A document is its token ids by the vocabulary file ``tokenizer`` (see :class:`WordEncoder`) and then
+    ``end_id``; a null text counts as empty. Only documents of over ``capacity`` tokens are cut.
     """
     with open(tokenizer, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder, known, end = Tokenizer.from_str(vocabulary.value), {}, np.uint32(end_id).tobytes()
+        encoder, end = _encoder(vocabulary.value), np.uint32(end_id).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                texts = [(t or "").replace("\n", " ").split(" ") for t in rows.column("text").to_pylist()]
-                if len(known) > KNOWN_WORDS:
-                    known = {}
-                new = list(set().union(*texts).difference(known))
-                for word, code in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(code.ids, "<u4").tobytes()
-                out = []
-                for key, words in zip(rows.column("id").to_pylist(), texts):
-                    ids = b"".join(map(known.__getitem__, words)) + end
+                rows, out = batch.slice(at, 500), []
+                texts = encoder.encode([t or "" for t in rows.column("text").to_pylist()])
+                for key, ids in zip(rows.column("id").to_pylist(), texts):
+                    ids += end
                     for piece, begin in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[begin: begin + 4 * capacity]
                         out.append((key, piece, begin // 4, len(part) // 4, part))
