@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trimwise.llm import domain_scores, language, secret_scan
+from trimwise.llm.contamination import benchmark_matches
+from trimwise.llm.licenses import find_licenses
 from trimwise.llm.near_duplicates import near_duplicates
 from trimwise.llm.packing import pack, tokenized_pieces
 from trimwise.llm.repeated_passages import remove_repeated_passages
+from trimwise.llm.vector_duplicates import link_similar_vectors
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -36,3 +40,39 @@ def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
 
 def training_sequences(spark: SparkSession, base: str) -> DataFrame:
     return packed_documents(_table(spark, base, "documents"))
+
+
+def leaked_questions(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark questions found in documents, as they are or with other values."""
+    return benchmark_matches(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.9 or more."""
+    return link_similar_vectors(_table(spark, base, "embeddings"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside the held-out third."""
+    docs = _table(spark, base, "documents")
+    models = language.train(docs.filter(~language.held_out(F.col("doc_id"))))
+    found = language.identify(docs, models)
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "nats", "rejected")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How much each document resembles those labelled as good, compared with all documents."""
+    docs = _table(spark, base, "documents")
+    good = _table(spark, base, "labels").filter("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good"))
+    return domain_scores.score(docs, domain_scores.train(docs.select("doc_id", "text").join(good, "doc_id", "left"), "good"))
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Licences named in each document."""
+    return find_licenses(_table(spark, base, "documents"))
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Candidates for secrets in each document, each with its probability; values appear as digests only."""
+    found = secret_scan.find_secrets(_table(spark, base, "documents"), secret_scan.train(secret_scan.example_findings(spark)))
+    return found.withColumn("value", F.sha2("value", 256)).withColumnRenamed("value", "value_sha256")
