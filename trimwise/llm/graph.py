@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,23 @@ def paired_blocks(rows: DataFrame, keys: list[str], member: str, limit: int) ->
             .drop("size", "blocks", "other"))
 
 
+def compare_groups(rows: DataFrame, keys: list[str], compare: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]], schema: str, lots: int) -> DataFrame:
+    """``compare`` applied to each group of :func:`paired_blocks`, given its columns as arrays.
+
+    Most groups have few rows, so groups travel in ``lots`` lots by hash, and each lot is one call to Python.
+    """
+    rows = rows.withColumn("group", F.xxhash64(*keys, "low", "high"))
+
+    def lot(_, table: pd.DataFrame) -> pd.DataFrame:
+        table = table.iloc[np.argsort(table["group"].to_numpy(), kind="stable")]
+        columns = {c: table[c].to_numpy() for c in table.columns}
+        starts = np.flatnonzero(np.diff(columns["group"], prepend=columns["group"][0] - 1))
+        out = [compare({c: v[a:b] for c, v in columns.items()}) for a, b in zip(starts, [*starts[1:], len(table)])]
+        return pd.DataFrame({c: np.concatenate([x[c] for x in out]) for c in out[0]})
+
+    return rows.groupBy(F.pmod("group", F.lit(lots)).alias("lot")).applyInPandas(lot, schema)
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``n`` nodes, the smallest node that the links ``a``-``b`` reach."""
     root = np.arange(n)
@@ -52,6 +71,15 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def smallest_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``ids``, the smallest id that the links between positions ``a`` and ``b`` reach."""
+    if not len(a):
+        return ids
+    order = np.argsort(ids)
+    place = np.argsort(order)
+    return ids[order][local_roots(len(ids), place[a], place[b])][place]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in ``edges`` (a, b); the component is its smallest node.
 

@@ -11,15 +11,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trimwise.llm.graph import components, local_roots, paired_blocks, stored
+from trimwise.llm.graph import compare_groups, components, paired_blocks, smallest_linked, stored
 from trimwise.llm.words import Words, mix, slices
 
 TREES, DEPTH = 16, 8
+LOT = 2000
 _random = np.random.default_rng(20)
 _XOR = _random.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
 _ODD = _random.integers(0, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -79,63 +79,53 @@ def _alike(sketch: np.ndarray, own: np.ndarray, within: bool, least: int) -> tup
 
 
 def _candidates(depth: int, threshold: float):
-    def compare(key, rows: pd.DataFrame) -> pd.DataFrame:
-        tree, low, high = key[0], key[2], key[3]
-        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-        a, b, same = _alike(sketch, (rows["block"] == low).to_numpy(), low == high, int((threshold - 0.15) * sketch.shape[1]))
+    def compare(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        tree, within, ids = rows["tree"][0], rows["low"][0] == rows["high"][0], rows["rep"]
+        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(ids), -1)
+        a, b, same = _alike(sketch, rows["block"] == rows["low"], within, int((threshold - 0.15) * sketch.shape[1]))
         new = np.ones(len(a), bool)
         for t in range(tree):  # a pair counts in the first tree where it meets
             new &= (sketch[a, t * DEPTH: t * DEPTH + depth] != sketch[b, t * DEPTH: t * DEPTH + depth]).any(axis=1)
         similarity = same[new] / sketch.shape[1]
         close = similarity[similarity >= threshold]
-        ids = rows["rep"].to_numpy()
-        order = np.argsort(ids)
-        place = np.argsort(order)
-        root = ids[order][local_roots(len(ids), place[a], place[b])][place]
-        out = pd.DataFrame({"a": ids, "b": root, "found": 0.0, "expected": 0.0})
-        out.loc[0, "found"], out.loc[0, "expected"] = len(close), (1 / (1 - (1 - close ** depth) ** TREES)).sum()
-        return out[(out["a"] != out["b"]) | (out["found"] > 0)]
+        found, expected = np.zeros(len(ids)), np.zeros(len(ids))
+        found[0], expected[0] = len(close), (1 / (1 - (1 - close ** depth) ** TREES)).sum()
+        root = smallest_linked(ids, a, b)
+        keep = (root != ids) | (found > 0)
+        return {"a": ids[keep], "b": root[keep], "found": found[keep], "expected": expected[keep]}
 
     return compare
 
 
 def _verify(n: int, threshold: float):
-    def compare(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("rep", ignore_index=True)
+    def compare(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        ids, copies, own, within = rows["rep"], rows["copies"], rows["block"] == rows["low"], rows["low"][0] == rows["high"][0]
         grams, first = ngrams(Words(pa.array(rows["text"], pa.large_string())), n)
-        doc = np.repeat(np.arange(len(rows)), np.diff(first))
+        doc = np.repeat(np.arange(len(ids)), np.diff(first))
         order = np.lexsort((doc, grams))
         grams, doc = grams[order], doc[order]
         new = np.ones(len(grams), bool)
         new[1:] = (grams[1:] != grams[:-1]) | (doc[1:] != doc[:-1])
         grams, doc = grams[new], doc[new]
-        size = np.bincount(doc, minlength=len(rows))
+        size = np.bincount(doc, minlength=len(ids))
+        # for each distinct n-gram, the documents that hold it stand together from ``begin`` on
         _, begin, count = np.unique(grams, return_index=True, return_counts=True)
-        mine = np.argsort(doc, kind="stable")
-        starts = np.concatenate([[0], np.cumsum(size)])
         group = np.repeat(np.arange(len(begin)), count)
-        own, copies = (rows["block"] == key[1]).to_numpy(), rows["copies"].to_numpy()
-        links, a, b = np.zeros(len(rows), np.int64), [], []
-        for i in range(len(rows)):
-            if key[1] != key[2] and not own[i]:
-                continue
+        mine, starts = np.argsort(doc, kind="stable"), np.concatenate([[0], np.cumsum(size)])
+        links, a, b = np.zeros(len(ids), np.int64), [np.zeros(0, int)], [np.zeros(0, int)]
+        for i in range(len(ids)) if within else np.flatnonzero(own):
             g = group[mine[starts[i]: starts[i + 1]]]
-            g = g[count[g] > 1]
-            if not len(g):
-                continue
             width = count[g]
-            at = np.repeat(begin[g] - np.concatenate([[0], np.cumsum(width)[:-1]]), width) + np.arange(width.sum())
-            both = np.bincount(doc[at], minlength=len(rows))
+            at = np.repeat(begin[g] - np.cumsum(width) + width, width) + np.arange(width.sum())
+            both = np.bincount(doc[at], minlength=len(ids))
             linked = both >= threshold * (size[i] + size - both) - 1e-9
-            linked &= np.arange(len(rows)) > i if key[1] == key[2] else ~own
+            linked &= np.arange(len(ids)) > i if within else ~own
             j = np.flatnonzero(linked)
             links[i] += copies[j].sum()
             links[j] += copies[i]
             a.append(np.full(len(j), i))
             b.append(j)
-        ids = rows["rep"].to_numpy()
-        root = local_roots(len(ids), np.concatenate(a), np.concatenate(b)) if a else np.arange(len(ids))
-        return pd.DataFrame({"a": ids, "b": ids[root], "links": links})
+        return {"a": ids, "b": smallest_linked(ids, np.concatenate(a), np.concatenate(b)), "links": links}
 
     return compare
 
@@ -157,18 +147,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(docs.mapInArrow(_signatures(n), "id long, content long, sketch binary"))
     texts = stored(signed.groupBy("content").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")))
+    lots = 1 + texts.count() // LOT
 
     for depth in (8, 6):
         labels = texts.select("rep", F.posexplode(F.array(*[F.substring("sketch", t * DEPTH + 1, depth) for t in range(TREES)])).alias("tree", "prefix"))
         met = paired_blocks(labels, ["tree", "prefix"], "rep", 4 * block).join(texts.select("rep", "sketch"), "rep")
-        edges = stored(met.groupBy("tree", "prefix", "low", "high").applyInPandas(_candidates(depth, threshold), "a long, b long, found double, expected double"))
+        edges = stored(compare_groups(met, ["tree", "prefix"], _candidates(depth, threshold), "a long, b long, found double, expected double", lots))
         found = edges.agg(F.sum("found"), F.sum("expected")).first()
         if (found[0] or 0) >= recall * (found[1] or 0):
             break
 
     near = components(edges).withColumnRenamed("node", "rep").join(texts.select("rep", "copies"), "rep")
     near = paired_blocks(near, ["component"], "rep", block).join(docs.withColumnRenamed("id", "rep"), "rep")
-    links = stored(near.groupBy("component", "low", "high").applyInPandas(_verify(n, threshold), "a long, b long, links long"))
+    links = stored(compare_groups(near, ["component"], _verify(n, threshold), "a long, b long, links long", lots))
     classes = components(links).withColumnRenamed("node", "rep")
     counts = links.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     texts = texts.select("content", "rep", "copies").join(classes, "rep", "left").join(counts, "rep", "left")

@@ -13,12 +13,11 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trimwise.llm.graph import components, local_roots, paired_blocks, stored
+from trimwise.llm.graph import compare_groups, components, paired_blocks, smallest_linked, stored
 
 PROJECTIONS, CELL_ROWS = 32, 64
 
@@ -55,7 +54,7 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     usable = F.coalesce(usable, F.lit(False))
     distinct = rows.filter(usable).groupBy("vector").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"))
     distinct = stored(distinct)
-    bits, tables, width, least = search_settings(distinct.count(), threshold, recall)
+    bits, tables, width, least = search_settings(count := distinct.count(), threshold, recall)
 
     def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,15 +71,14 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
                     rows.column("rep"), rows.column("copies"), pa.array([x.tobytes() for x in v], pa.binary()),
                     pa.array(list(cells), pa.list_(pa.int64()))], ["rep", "copies", "unit", "cells"])
 
-    def compare(key, rows: pd.DataFrame) -> pd.DataFrame:
-        table, low, high = key[0], key[2], key[3]
-        rows = rows.sort_values("rep", ignore_index=True)
-        v = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), -1)
-        cells, copies, own = np.stack(rows["cells"]), rows["copies"].to_numpy(), (rows["block"] == low).to_numpy()
+    def compare(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        ids, copies, table, within = rows["rep"], rows["copies"], rows["table"][0], rows["low"][0] == rows["high"][0]
+        v = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(ids), -1)
+        cells, own = np.stack(rows["cells"]), rows["block"] == rows["low"]
         places = (v @ _directions(v.shape[1], PROJECTIONS, 2)).astype(np.float32)
-        left = np.arange(len(v)) if low == high else np.flatnonzero(own)
-        right = left if low == high else np.flatnonzero(~own)
-        links, a, b = np.zeros(len(v), np.int64), [], []
+        left = np.arange(len(v)) if within else np.flatnonzero(own)
+        right = left if within else np.flatnonzero(~own)
+        links, a, b = np.zeros(len(v), np.int64), [np.zeros(0, int)], [np.zeros(0, int)]
         for at in range(0, len(left), 256):
             queries = left[at: at + 256]
             collisions = np.zeros((len(queries), len(right)), np.uint8)
@@ -88,7 +86,7 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
                 collisions += np.abs(places[queries, p, None] - places[None, right, p]) <= width
             i, j = np.nonzero(collisions >= least)
             i, j = queries[i], right[j]
-            if low == high:
+            if within:
                 i, j = i[i < j], j[i < j]
             for part in range(0, len(i), 100_000):
                 x, y = i[part: part + 100_000], j[part: part + 100_000]
@@ -97,18 +95,16 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
                 new = ~(cells[x, :table] == cells[y, :table]).any(axis=1)  # a pair counts in its first group
                 a.append(x[new])
                 b.append(y[new])
-        if a:
-            a, b = np.concatenate(a), np.concatenate(b)
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-        ids = rows["rep"].to_numpy()
-        root = local_roots(len(v), a, b) if len(a) else np.arange(len(v))
-        out = pd.DataFrame({"a": ids, "b": ids[root], "links": links})
-        return out[(out["links"] > 0) | (out["a"] != out["b"])]
+        a, b = np.concatenate(a), np.concatenate(b)
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        root = smallest_linked(ids, a, b)
+        keep = (links > 0) | (root != ids)
+        return {"a": ids[keep], "b": root[keep], "links": links[keep]}
 
     units = stored(distinct.mapInArrow(projected, "rep long, copies long, unit binary, cells array<long>"))
     met = paired_blocks(units.select("rep", F.posexplode("cells").alias("table", "cell")), ["table", "cell"], "rep", block)
-    links = stored(met.join(units, "rep").groupBy("table", "cell", "low", "high").applyInPandas(compare, "a long, b long, links long"))
+    links = stored(compare_groups(met.join(units, "rep"), ["table", "cell"], compare, "a long, b long, links long", 1 + count * tables // 20_000))
     counts = links.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     groups = distinct.join(components(links).withColumnRenamed("node", "rep"), "rep", "left").join(counts, "rep", "left")
     out = rows.withColumn("key", F.when(usable, F.col("vector"))).join(groups.withColumnRenamed("vector", "key"), "key", "left")
