@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -81,11 +82,25 @@ def test_nearest_examples(pipe):
 
 def test_similar_by_cost(pipe):
     probes = pipe.circuit_work_forecast.filter("PREDICTION_IND = 1").select("CIRCUIT_NM", "MTNS_YR", "TOTAL_COST_AMT").toPandas()
-    cands = pipe.master_rows.filter("dup = 1").select("circuit", "year", "curr_total_cost").toPandas()
-    expected = set()
+    cands = pipe.master.select("circuit", "year", "curr_total_cost").toPandas()
+    expected = Counter()
     for p in probes.itertuples():
         for c in cands.itertuples():
             if 0.98 * p.TOTAL_COST_AMT < c.curr_total_cost < 1.02 * p.TOTAL_COST_AMT:
-                expected.add((p.CIRCUIT_NM, p.MTNS_YR, c.circuit, c.year))
-    got = {(r.circuit, r.year, r.match_circuit, r.match_year) for r in pipe.similar_by_cost.collect()}
+                expected[(p.CIRCUIT_NM, p.MTNS_YR, c.circuit, c.year)] += 1
+    got = Counter((r.circuit, r.year, r.match_circuit, r.match_year) for r in pipe.similar_by_cost.collect())
     assert got == expected
+
+
+def test_every_projected_cycle_gets_a_forecast(pipe):
+    wanted = Counter((r.circuit, r.next_year) for r in pipe.next_cycle_years.collect())
+    rows = pipe.circuit_work_forecast.select("CIRCUIT_NM", "MTNS_YR", "PREDICTION_IND").collect()
+    assert Counter((r.CIRCUIT_NM, r.MTNS_YR) for r in rows if r.PREDICTION_IND == 1) == wanted
+
+
+def test_training_keeps_repeated_master_rows(pipe):
+    complete = pipe.master.toPandas().dropna()
+    complete = complete[complete.year < 2017]
+    got = Counter((r.circuit, r.year) for r in pipe.work_training_rows.select("circuit", "year").collect())
+    assert got == Counter(zip(complete.circuit, complete.year))
+    assert pipe.circuit_work_forecast.filter("PREDICTION_IND = 0").count() == len(complete)

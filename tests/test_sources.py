@@ -54,6 +54,10 @@ def test_publish_is_versioned_and_skips_complete_versions(spark):
     assert sinks.read_latest(spark, root, "t").count() == 2
     sinks.publish(df.limit(1), root, "t", "v2")
     assert sinks.read_latest(spark, root, "t").count() == 1
+    assert sinks.publish(df, root, "t", "v1") == p1  # an earlier version becomes current again
+    assert sinks.read_latest(spark, root, "t").count() == 2
+    sinks.publish(df.limit(1), root, "t", "v2")
+    assert sinks.read_latest(spark, root, "t").count() == 1
     j = sinks.write_json_lines(df, root, "j", "v1")
     assert sorted(r.k for r in spark.read.json(j).collect()) == [1, 2]
     c = sinks.publish(df, root, "c", "v1", fmt="csv")

@@ -65,3 +65,14 @@ def test_weather_stream_equals_batch_cleaning(spark, data_dir):
     got = spark.read.parquet(out)
     expected = weather_ingest(read_parquet(spark, f"{folder}/weather_obs.parquet", "weather_obs"))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.select(*got.columns).collect()])
+
+
+def test_timesheet_stream_keeps_rows_with_odd_dates(spark):
+    """Texts made up for the test: slashes, blanks and free text where a date belongs."""
+    work = tempfile.mkdtemp(prefix="odd-dates-")
+    dates = ["20160105", "1/5/2016", "", None, "no date", "2016/01/05", "a=b", "20160105"]
+    rows = spark.createDataFrame([("sott", "001-001", "w", d, 1.5) for d in dates], "activity string, linename string, tto string, labdate string, trimhours double")
+    rows.coalesce(1).write.parquet(f"{work}/landing")
+    ingest.run_timesheet_stream(spark, f"{work}/landing", f"{work}/tables", f"{work}/state")
+    got = ingest.read_rollup(spark, f"{work}/tables")
+    assert {(r.labdate, r.trimhours) for r in got.collect()} == {(d or ("0" if d is None else ""), 1.5 * dates.count(d)) for d in dates}

@@ -65,6 +65,9 @@ def outage_class_label(cls: Column) -> Column:
 
 
 def seeded_uniform(seed: int, *keys: Column) -> Column:
-    """A number in [0, 1) that depends only on the seed and the key columns (any engine, any layout)."""
-    h = F.xxhash64(F.lit(seed), *keys)
-    return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
+    """A number in [0, 1) that depends only on the seed and the key columns (any engine, any layout).
+
+    It is the first eight hexadecimal digits of the MD5 of ``seed|key|...``, over 2 ** 32.
+    """
+    text = F.concat_ws("|", F.lit(str(seed)), *[F.coalesce(k.cast("string"), F.lit("")) for k in keys])
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / float(1 << 32)

@@ -55,15 +55,16 @@ def derived_ratios(history: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def master_table(history: DataFrame, register: DataFrame, gis: DataFrame, weather: DataFrame,
-                 outages: DataFrame, cost_mix: DataFrame, crews_week: DataFrame) -> DataFrame:
+                 outages: DataFrame, cost_mix: DataFrame, crews_week: DataFrame, weather_join: str = "inner") -> DataFrame:
     """Cycle history with register, canopy, weather (inner), outage and crew features and ratios.
+    With ``weather_join="left"``, cycles without a weather station stay.
 
     Dimension tables are one row per circuit (register may repeat a circuit, which repeats the
     cycle); the per-cycle tables join on (circuit, year). All joins are equi-joins on the cycle key,
     which Spark plans as broadcast or shuffle joins by measured size.
     """
     m = history.join(register, "circuit", "left").join(gis, "circuit", "left")
-    m = m.join(weather, ["circuit", "year"], "inner")
+    m = m.join(weather, ["circuit", "year"], weather_join)
     m = m.join(outages.select("circuit", "year", "last_sched", "otgs_snce_lst_trim", "cmi_snce_lst_trim"), ["circuit", "year"], "left")
     m = m.join(cost_mix, ["circuit", "year"], "left").join(crews_week, ["circuit", "year"], "left")
     return with_ratios(m)
@@ -86,7 +87,7 @@ def latest_cycle(master: DataFrame, as_of_year: int = 2017) -> DataFrame:
 def split_train_test(master: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
     """Repeatable random split decided by the seed and (circuit, year) alone.
 
-    The draw is ``xxhash64(seed, circuit, year)`` mapped to [0, 1), which any engine can repeat and
+    The draw is the MD5 of ``seed|circuit|year`` mapped to [0, 1), which any engine can repeat and
     which does not depend on partitioning, unlike ``randomSplit``.
     """
     from trimwise.functions.numeric import seeded_uniform

@@ -100,18 +100,18 @@ def zeroed(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def work_training_rows(master_rows: DataFrame, as_of_year: int) -> DataFrame:
-    """Master rows with no null in any column and a year before ``as_of_year``: key, features
+    """Master rows with no null in any column and a year before ``as_of_year``: key, copy number, features
     (null and infinity as 0) and the fifteen targets as they are."""
-    m = master_rows.filter("dup = 1").drop("dup")
-    complete = m.dropna().filter(F.col("year") < as_of_year)
+    complete = master_rows.dropna().filter(F.col("year") < as_of_year)
     with_units = add_total_units(complete)
-    return zeroed(with_units.select("circuit", "year", *FORECAST_FEATURES, *TARGETS), FORECAST_FEATURES)
+    return zeroed(with_units.select("circuit", "year", "dup", *FORECAST_FEATURES, *TARGETS), FORECAST_FEATURES)
 
 
-def rolled_forward(master_rows: DataFrame, next_years: DataFrame) -> DataFrame:
+def rolled_forward(cycle_rows: DataFrame, next_years: DataFrame) -> DataFrame:
     """Features of each projected next cycle: the source cycle's ``curr_*`` values become the
-    ``prev_*`` features and the circuit's other features pass through."""
-    m = master_rows.filter("dup = 1")
+    ``prev_*`` features and the circuit's other features pass through. ``cycle_rows`` holds every cycle, with or
+    without weather, which the forecast does not use; of repeated cycles it takes the first copy."""
+    m = cycle_rows.filter("dup = 1")
     src = next_years.join(m, ["circuit", "year"])
     feats = []
     for f in FORECAST_FEATURES:
@@ -243,8 +243,8 @@ def circuit_work_forecast(train: DataFrame, master_rows: DataFrame, forecast_row
 
     ``forecast_rows`` is :func:`rolled_forward` with the fifteen targets predicted.
     """
-    scale_src = master_rows.filter("dup = 1").select("circuit", "year", F.col("curr_cust_per_mi").alias("__cpm"))
-    actual = train.join(scale_src, ["circuit", "year"], "left").select(
+    scale_src = master_rows.select("circuit", "year", "dup", F.col("curr_cust_per_mi").alias("__cpm"))
+    actual = train.join(scale_src, ["circuit", "year", "dup"], "left").select(
         "circuit", "year", F.col("year").alias("MTNS_YR"), F.lit(0).alias("PREDICTION_IND"),
         zero_if_missing(F.col("__cpm")).alias("__scale"), *TARGETS)
     fc = forecast_rows.select(
@@ -299,11 +299,12 @@ def noisy_estimate(v: F.Column, seed: int, keys: list, salt: str) -> F.Column:
     return F.coalesce(F.get(outside, 0), edge)
 
 
-def perturb_estimates(train: DataFrame, seed: int) -> DataFrame:
+def with_expert_estimates(train: DataFrame, seed: int) -> DataFrame:
+    """``train`` with the two made estimates; they depend on the seed, the circuit and the year alone."""
     keys = [F.col("circuit"), F.col("year")]
     vt = F.abs(zero_if_missing(F.col("curr_trims_per_mi")))
     vr = F.abs(zero_if_missing(F.col("curr_rem_per_mi")))
-    return train.select("circuit", "year", noisy_estimate(vt, seed, keys, "trims").alias("expert_trims_per_mi"),
+    return train.select("*", noisy_estimate(vt, seed, keys, "trims").alias("expert_trims_per_mi"),
                         noisy_estimate(vr, seed, keys, "rem").alias("expert_rem_per_mi"))
 
 
@@ -431,7 +432,7 @@ def circuit_failure_bands(model, horizon: DataFrame, lengths: DataFrame) -> Data
 # --- studies -------------------------------------------------------------------------------------
 
 def cost_study_rows(master_rows: DataFrame) -> DataFrame:
-    m = master_rows.filter("dup = 1").drop("dup").dropna()
+    m = master_rows.drop("dup").dropna()
     m = m.filter((F.col("yrs_since_trim") > 2) & (F.col("curr_total_cost") > 5000) & (F.col("oh_mile") > 1))
     return zeroed(m.select("circuit", "year", *FORECAST_FEATURES, "curr_total_cost"), FORECAST_FEATURES)
 
@@ -501,11 +502,11 @@ def similar_by_cost(probes: DataFrame, master_rows: DataFrame, band: float = 0.0
     p = probes.filter(F.col("p") > 0).select(
         "circuit", "year", "p", F.explode(F.sequence(
             F.floor(F.log(F.col("p") * (1 - band)) / width) - 1, F.floor(F.log(F.col("p") * (1 + band)) / width) + 1)).alias("__b"))
-    c = master_rows.filter("dup = 1").filter(F.col("curr_total_cost") > 0).select(
+    c = master_rows.filter(F.col("curr_total_cost") > 0).select(
         F.col("circuit").alias("match_circuit"), F.col("year").alias("match_year"),
         F.col("curr_total_cost").alias("match_cost"), F.floor(F.log(F.col("curr_total_cost")) / width).alias("__b"))
     j = p.join(c, "__b").filter((F.col("match_cost") > F.col("p") * (1 - band)) & (F.col("match_cost") < F.col("p") * (1 + band)))
-    return j.select("circuit", "year", "match_circuit", "match_year", "match_cost").distinct()
+    return j.select("circuit", "year", "match_circuit", "match_year", "match_cost")
 
 
 def training_stats(train: DataFrame, features: list[str]):

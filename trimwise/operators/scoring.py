@@ -112,7 +112,7 @@ def standard_rates(pool: DataFrame, totals: DataFrame) -> DataFrame:
 
     def per_unit(hours, units):
         return F.when(F.coalesce(F.col(units), F.lit(0)) == 0, F.lit(0.0)).otherwise(
-            (F.coalesce(F.col(hours), F.lit(0)) / F.col(units)).cast("double"))
+            F.coalesce(F.col(hours), F.lit(0)).cast("double") / F.col(units).cast("double"))
 
     return g.select(*POOL_KEY, per_unit("trim_hr", "trims").alias("hr_per_trim"),
                     per_unit("rem_hr", "removals").alias("hr_per_rem"), per_unit("brush_hr", "brush").alias("hr_per_brush"))

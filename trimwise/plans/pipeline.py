@@ -204,6 +204,13 @@ class Pipeline:
         """Master rows numbered by copy (``dup``), cached for the jobs that rank them."""
         return self.materialize(similarity.number_copies(self.master))
 
+    @cached_property
+    def all_cycle_rows(self) -> DataFrame:
+        """The master table's columns for every cycle, also those without a weather station."""
+        m = master.master_table(self.cycle_history, self.circuit_register, self.gis_features, self.cycle_weather_features,
+                                self.outage_features, self.crew_cost_mix, self.crews_per_week, weather_join="left")
+        return similarity.number_copies(m)
+
     @cached_property
     def latest_cycle(self) -> DataFrame:
         """Each circuit's latest master row before the as-of year (``circuit``, ``year``, ``dup``)."""
@@ -264,9 +271,14 @@ class Pipeline:
 
     # work forecast
     @cached_property
-    def work_training_rows(self) -> DataFrame:
+    def training_copies(self) -> DataFrame:
+        """Training rows with their copy number (``dup``): a circuit registered twice repeats its cycles."""
         return self.materialize(models.work_training_rows(self.master_rows, self.settings.as_of_year))
 
+    @cached_property
+    def work_training_rows(self) -> DataFrame:
+        return self.training_copies.drop("dup")
+
     @cached_property
     def next_cycle_years(self) -> DataFrame:
         s = self.settings
@@ -275,7 +287,7 @@ class Pipeline:
     @cached_property
     def forecast_features(self) -> DataFrame:
         """Rolled-forward features of every projected next cycle (saved for what-if runs)."""
-        return self.materialize(models.rolled_forward(self.master_rows, self.next_cycle_years))
+        return self.materialize(models.rolled_forward(self.all_cycle_rows, self.next_cycle_years))
 
     @cached_property
     def _work_models(self):
@@ -293,7 +305,7 @@ class Pipeline:
 
     @cached_property
     def circuit_work_forecast(self) -> DataFrame:
-        return models.circuit_work_forecast(self.work_training_rows, self.master_rows, self.forecast_predicted,
+        return models.circuit_work_forecast(self.training_copies, self.master_rows, self.forecast_predicted,
                                             self.cycle_contractor)
 
     @cached_property
@@ -302,12 +314,12 @@ class Pipeline:
 
     @cached_property
     def perturb_estimates(self) -> DataFrame:
-        return models.perturb_estimates(self.work_training_rows, self.settings.seed)
+        return models.with_expert_estimates(self.work_training_rows, self.settings.seed).select("circuit", "year", *models.EXPERT_FEATURES)
 
     @cached_property
     def _whatif_models(self):
         s = self.settings
-        train = self.work_training_rows.join(self.perturb_estimates, ["circuit", "year"])
+        train = self.materialize(models.with_expert_estimates(self.work_training_rows, s.seed))
         return models.train_work_models(train, models.FORECAST_FEATURES + models.EXPERT_FEATURES, s.model, s.seed,
                                         model_root=self.scratch("models", "whatif"))
 
@@ -324,15 +336,15 @@ class Pipeline:
     def nearest_examples(self) -> DataFrame:
         s = self.settings
         feats = models.FORECAST_FEATURES
-        train = self.work_training_rows
+        train = self.training_copies
         stats = models.training_stats(train, feats)
         q = self.forecast_features.select("circuit", "year", models.scaled_vector(self.forecast_features, feats, stats).alias("v"))
-        c = train.select(F.col("circuit").alias("example_circuit"), F.col("year").alias("example_year"),
+        c = train.select(F.col("circuit").alias("example_circuit"), F.col("year").alias("example_year"), "dup",
                          models.scaled_vector(train, feats, stats).alias("v"))
-        near = knn(q, c, ["circuit", "year"], ["example_circuit", "example_year"], s.nearest_examples_k)
-        target = train.select(F.col("circuit").alias("example_circuit"), F.col("year").alias("example_year"),
+        near = knn(q, c, ["circuit", "year"], ["example_circuit", "example_year", "dup"], s.nearest_examples_k)
+        target = train.select(F.col("circuit").alias("example_circuit"), F.col("year").alias("example_year"), "dup",
                               F.col("curr_total_cost").alias("target_value"))
-        return near.join(target, ["example_circuit", "example_year"]).select(
+        return near.join(target, ["example_circuit", "example_year", "dup"]).select(
             "circuit", "year", (F.col("rank") + 1).alias("rank"), "example_circuit", "example_year", "distance", "target_value")
 
     @cached_property

@@ -29,10 +29,12 @@ RAW_TABLES = [
 
 
 def run_version(p: Pipeline, replace: bool = False) -> str:
-    """Version name from the raw inputs' file metadata and the run settings."""
+    """Version name from the raw inputs' file metadata and the run settings.
+
+    Tables given in place of files have no such metadata, so each run over them is a version of its own."""
     paths = [f"{p.raw.base.rstrip('/')}/{t}.parquet" for t in RAW_TABLES]
     parts = {"inputs": sinks.input_fingerprint(p.spark, paths), "settings": repr(p.settings)}
-    if replace:
+    if replace or p.raw.overrides:
         parts["run"] = p.run_id
     return sinks.version_tag(parts)
 

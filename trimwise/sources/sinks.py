@@ -2,9 +2,9 @@
 
 A table lives in ``{root}/{name}/``. Each write goes to a fresh folder
 ``{root}/{name}/v={version}/a={attempt}/``; Spark writes ``_SUCCESS`` only after every file is in
-place, and readers take the most recently completed attempt. Nothing is overwritten or
-deleted, so an interrupted write leaves the previous table readable and a rerun of the same
-version can skip what is already complete. Old versions are left for the operator's retention.
+place. A small entry under ``{root}/{name}/current/`` then names that folder, and readers follow the
+latest entry. Nothing is overwritten or deleted, so an interrupted write leaves the previous table
+readable, and a rerun of an earlier version makes it current again without writing it anew. Old versions are left for the operator's retention.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ def publish(df: DataFrame, root: str, name: str, version: str, fmt: str = "parqu
     if skip_complete:
         done = complete_attempt(spark, root, name, version)
         if done:
+            _make_current(spark, root, name, done)
             return done
     path = f"{root.rstrip('/')}/{name}/v={version}/a={uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
@@ -56,24 +57,26 @@ def publish(df: DataFrame, root: str, name: str, version: str, fmt: str = "parqu
         writer.option("header", True).csv(path)
     else:
         writer.parquet(path)
+    _make_current(spark, root, name, path)
     return path
 
 
+def _make_current(spark: SparkSession, root: str, name: str, path: str) -> None:
+    """Name ``path`` (a version and attempt of the table) in a new entry after all others."""
+    base = f"{root.rstrip('/')}/{name}"
+    entries = _list_dirs(spark, f"{base}/current")
+    attempt = path.removeprefix(f"{base}/").replace("/", ";")
+    if not entries or entries[-1].partition(";")[2] != attempt:
+        number = int(entries[-1].partition(";")[0]) + 1 if entries else 0
+        fs, p = _fs(spark, f"{base}/current/{number:012d};{attempt}")
+        fs.mkdirs(p)
+
+
 def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """The most recently completed attempt of any version of ``name``."""
+    """The attempt that ``name`` stands for at present."""
     base = f"{root.rstrip('/')}/{name}"
-    best, best_time = None, -1
-    for v in _list_dirs(spark, base):
-        if not v.startswith("v="):
-            continue
-        for a in _list_dirs(spark, f"{base}/{v}"):
-            marker = f"{base}/{v}/{a}/_SUCCESS"
-            if _exists(spark, marker):
-                fs, p = _fs(spark, marker)
-                t = fs.getFileStatus(p).getModificationTime()
-                if (t, v) > (best_time, best or ""):
-                    best, best_time = f"{base}/{v}/{a}", t
-    return best
+    entries = _list_dirs(spark, f"{base}/current")
+    return f"{base}/{entries[-1].partition(';')[2].replace(';', '/')}" if entries else None
 
 
 def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -40,7 +40,9 @@ def _source(spark: SparkSession, path: str, name: str, files_per_batch: int | No
 
 
 def _year_of(labdate):
-    return F.substring(labdate, 1, 4)
+    """The year that leads a date text; all other texts share one part, whatever characters they hold."""
+    year = F.regexp_extract(labdate, r"^[0-9]{4}", 0)
+    return F.when(year != "", year).otherwise("other")
 
 
 def upsert_rollup(table_root: str):
@@ -55,8 +57,6 @@ def upsert_rollup(table_root: str):
         parts = sorted(r[0] for r in changed.select("__part").distinct().collect())
         for part in parts:
             name = f"{ROLLUP_TABLE}/part={part}"
-            if sinks.complete_attempt(spark, table_root, name, version):
-                continue
             rows = changed.filter(F.col("__part") == part).drop("__part")
             current = sinks.latest_path(spark, table_root, name)
             if current is None:
