@@ -47,7 +47,7 @@ def _half(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(2)).cast("int")
 
 
-def train(docs: DataFrame, target_col: str, id_col: str = "doc_id", text_col: str = "text") -> list[tuple[BigramModel, BigramModel]]:
+def train(docs: DataFrame, target_col: str | Column, id_col: str = "doc_id", text_col: str = "text") -> list[tuple[BigramModel, BigramModel]]:
     """For each half of ``docs``, the target model (rows where ``target_col`` is true) and the background model (all rows)."""
     size = (2 << WORD_BITS) + (1 << PAIR_BITS)
     length = 4 * size // PARTS

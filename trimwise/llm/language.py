@@ -63,6 +63,8 @@ class CharacterModels:
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
         """``counts``: per language, distinct n-grams of length ORDER (one row each) and how often each occurs."""
         self.languages = sorted(counts)
+        if not counts:
+            return
         self.size = len(np.unique(np.concatenate([g.ravel() for g, _ in counts.values()]))) + 1
         shape = len(self.languages)
         raw = []
@@ -128,11 +130,13 @@ class CharacterModels:
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id",
           documents: int = FIT_DOCUMENTS) -> CharacterModels:
-    """Models from about ``documents`` whole texts per language, chosen by the hash of ``key_col``."""
+    """Models from about ``documents`` whole texts per language, chosen by the hash of ``key_col``.
+
+    Rows with a null text or language teach nothing; without any labelled text there are no languages, and all texts are ``und``."""
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(key_col), F.lit(1 << 20)).alias("draw"))
     sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return CharacterModels({})
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, documents / n)])
     rows = rows.filter(F.col("draw") < share[F.col("lang")] * (1 << 20)) if max(sizes.values()) > documents else rows
 
@@ -170,6 +174,11 @@ def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", t
         limit = np.array([limits.get(x, np.inf) for x in models.languages])
         for batch in batches:
             for rows in slices(batch, "text"):
+                if not models.languages:
+                    nothing = np.zeros(rows.num_rows)
+                    yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([UNKNOWN] * rows.num_rows), pa.array(nothing), pa.array(nothing), pa.array(nothing.astype(int)), pa.array(nothing == 0)],
+                                                     [id_col, "lang_pred", "score", "nats", "letters", "rejected"])
+                    continue
                 nats, letters = models.cross_entropy(rows.column("text"))
                 best = nats.argmin(axis=1)
                 least = nats[np.arange(len(best)), best]

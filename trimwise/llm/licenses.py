@@ -60,7 +60,7 @@ def _needed(notice: str, containment: float) -> tuple[int, set[str]]:
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text",
                   containment: float = 0.8) -> DataFrame:
-    """One row per document and licence: ids, ``word`` (where the best match begins) and ``containment``.
+    """One row per document and licence: ids, ``word`` (where the best match begins, in the shortest window) and ``containment``.
 
     A notice of two or more words matches where a window of its length holds at least ``containment`` of its word pairs, in
     any case and punctuation. Documents without any of the word pairs that each match must have are not searched further. Null and
@@ -83,9 +83,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col
     starts = F.flatten(F.transform(at, lambda i: F.flatten(F.array(*[_starts(i, n) for n in lengths]))))
     windows = rows.select("id", "words", F.explode(F.array_distinct(starts)).alias("window"))
     windows = windows.select("id", (F.col("window.word") - 1).alias("word"), F.slice("words", F.col("window.word"), F.col("window.length")).alias("words")).filter(F.size("words") > 1)
-    windows = windows.select("id", "word", _pairs(F.col("words")).alias("pairs"))
-    met = windows.select("id", "word", "pairs", F.explode(_bands(F.col("pairs"))).alias("band")).join(F.broadcast(known), "band")
+    windows = windows.select("id", "word", F.size("words").alias("length"), _pairs(F.col("words")).alias("pairs"))
+    met = windows.select("id", "word", "length", "pairs", F.explode(_bands(F.col("pairs"))).alias("band")).join(F.broadcast(known), "band")
     share = F.size(F.array_intersect("pairs", "notice")) / F.size("notice")
     found = met.withColumn("share", share).filter(F.col("share") >= containment)
-    best = found.groupBy("id", "license").agg(F.max(F.struct("share", (-F.col("word")).alias("from"))).alias("best"))
+    best = found.groupBy("id", "license").agg(F.max(F.struct("share", -F.col("length"), (-F.col("word")).alias("from"))).alias("best"))
     return best.select(F.col("id").alias(id_col), F.col("license"), (-F.col("best.from")).alias("word"), F.col("best.share").alias("containment"))
