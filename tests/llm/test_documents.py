@@ -61,9 +61,9 @@ def test_benchmark_questions_with_other_values(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     changed = items[0].replace("Anna", "Berta").replace("120 km", "75 miles").replace("at 9", "at 11")
     mixed = items[0].replace("Anna at", "Berta at")  # one name becomes two, so it is another question
-    texts = ["some words before. " + items[0] + " and after", "filler words " * 9 + changed, mixed, None, "", items[3].upper(), "nothing of the kind here " * 5000]
+    texts = ["some words before. " + items[0] + " and after", "filler words " * 9 + changed, mixed, None, "", items[3].upper(), items[0].upper(), "nothing of the kind here " * 5000]
     found = {(r.doc_id, r.item_id, r.changed) for r in benchmark_matches(_docs(spark, texts), benchmark).collect()}
-    assert found == {(0, 0, False), (1, 0, True)}
+    assert found == {(0, 0, False), (1, 0, True), (5, 3, False), (6, 0, False)}
 
 
 def test_licences_in_any_spelling(spark):

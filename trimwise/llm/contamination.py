@@ -26,11 +26,12 @@ def raw_words(text: Column) -> Column:
 
 def template_words(text: Column) -> Column:
     """The words in lower case, with placeholders for words with digits, capitalised words inside a sentence, and
-    units after a number. Each word gives one word, so positions agree with :func:`raw_words`."""
+    units after a number. Words in capitals throughout are no names, as whole passages may be written so. Each word gives
+    one word, so positions agree with :func:`raw_words`."""
     text = F.trim(F.regexp_replace(text, r"\s+", " "))
-    text = F.regexp_replace(text, r"(?<=[^.!?:] )\p{Lu}[^ ]*", NAME)
+    text = F.regexp_replace(text, r"(?<=[^.!?:] )\p{Lu}\p{Ll}[^ ]*", NAME)
     text = F.regexp_replace(text, r"[^ 0-9]*[0-9][^ ]*", NUMBER)
-    text = F.regexp_replace(text, rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![^ .,;!?])[^ ]*", UNIT)
+    text = F.regexp_replace(text, rf"(?<={NUMBER} )(?i:{'|'.join(UNITS)})(?![^ .,;!?])[^ ]*", UNIT)
     return F.split(F.lower(text), " ")
 
 
@@ -44,7 +45,7 @@ def _windows(words: str, stride: int) -> Column:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text: str = "text", coverage: float = 0.8) -> DataFrame:
     """One row per document and question found in it: ids, ``word`` (where the question would start), ``coverage``
-    and ``changed`` (whether values differ from the question's).
+    and ``changed`` (whether values differ from the question's, whatever their case).
 
     A question counts as found if at least ``coverage`` of its windows of 8 template words match along one alignment
     and its values map one to one to the document's. Windows that are mostly placeholders do not count. Null or
@@ -52,18 +53,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     rows of their own. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    items = benchmark.filter(F.col(item_text).isNotNull()).select(F.col(item_col).alias("item"), raw_words(F.col(item_text)).alias("item_raw"), template_words(F.col(item_text)).alias("item_words"))
+    # each question also as it reads in capitals, where its names are plain words
+    items = benchmark.filter(F.col(item_text).isNotNull()).select(F.col(item_col).alias("item"), F.explode(F.array(item_text, F.upper(item_text))).alias("text"))
+    items = items.select("item", raw_words(F.lower("text")).alias("item_raw"), template_words(F.col("text")).alias("item_words"))
     items = items.withColumn("window", F.explode(_windows("item_words", 1)))
     plain = F.filter(F.slice("item_words", F.col("window.at") + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT))
     items = items.filter(F.size(plain) * 2 >= WINDOW).select("item", F.col("window.hash").alias("hash"), F.col("window.at").alias("item_at"), F.slice("item_raw", F.col("window.at") + 1, WINDOW).alias("item_raw"))
-    items = stored(items)
+    items = stored(items.distinct())
     small = items.count() <= BROADCAST_WINDOWS
     keys = items.select("hash", "item").distinct()
 
     looked_up = docs.select("doc", template_words(F.col("text")).alias("words")).select("doc", F.explode(_windows("words", STRIDE)["hash"]).alias("hash"))
     suspects = stored(looked_up.join(F.broadcast(keys) if small else keys, "hash").select("doc", "item").distinct())
 
-    texts = docs.join(suspects.select("doc").distinct(), "doc").select("doc", raw_words(F.col("text")).alias("raw"), template_words(F.col("text")).alias("words"))
+    texts = docs.join(suspects.select("doc").distinct(), "doc").select("doc", raw_words(F.lower("text")).alias("raw"), template_words(F.col("text")).alias("words"))
     texts = texts.select("doc", "raw", "words", F.explode(_windows("words", 1)).alias("window"))
     texts = texts.select("doc", F.col("window.hash").alias("hash"), F.col("window.at").alias("at"), F.slice("words", F.col("window.at") + 1, WINDOW).alias("words"), F.slice("raw", F.col("window.at") + 1, WINDOW).alias("raw"))
     met = texts.join(F.broadcast(items) if small else items, "hash")
