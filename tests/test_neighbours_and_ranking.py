@@ -1,14 +1,17 @@
-"""The grid k-nearest search equals a brute-force search, and group ranks equal row numbers."""
+"""The k-nearest search equals a brute-force search, and group ranks equal row numbers."""
 
 from __future__ import annotations
 
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from trimwise.operators.neighbours import knn
+from trimwise.operators import neighbours
+from trimwise.operators.neighbours import distances, knn, least_distances
 from trimwise.operators.ranking import rank_in_groups
 
 
@@ -31,26 +34,51 @@ def _brute(points, k, grouped):
     return best
 
 
-def _run(spark, points, k, grouped, cell_sizes=None):
+def _run(spark, points, k, grouped, **how):
     df = spark.createDataFrame(points, "id long, g string, v array<double>")
     q = df.select(F.col("id").alias("qid"), "g", "v")
     c = df.select(F.col("id").alias("cid"), "g", "v")
-    out = knn(q, c, ["qid"], ["cid"], k, group=["g"] if grouped else None, cell_sizes=cell_sizes)
+    out = knn(q, c, ["qid"], ["cid"], k, group=["g"] if grouped else None, **how)
     got = {}
     for r in out.orderBy("qid", "rank").collect():
         got.setdefault(r.qid, []).append((r.distance, r.cid))
     return got
 
 
-def test_knn_matches_brute_force_on_fine_grid(spark):
+@pytest.mark.parametrize("part_rows", [20_000, 5])
+def test_knn_matches_brute_force(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(neighbours, "PART_ROWS", part_rows)  # 5 deals most cells into parts
     pts = _points(300, 3, 1)
-    # cells much finer than the spread force several levels and the covering grid
-    assert _run(spark, pts, 4, False, cell_sizes=[0.3, 1.0]) == _brute(pts, 4, False)
+    assert _run(spark, pts, 4, False) == _brute(pts, 4, False)
+
+
+def _correlated(n, seed):
+    """Points with 17 features that follow five underlying factors, as cycle features do."""
+    rng = np.random.default_rng(seed)
+    return rng.standard_normal((n, 5)) @ rng.standard_normal((5, 17)) + 0.1 * rng.standard_normal((n, 17))
+
+
+def test_cells_leave_most_candidates_out():
+    points, k = _correlated(20_000, 4), 101
+    pivots, queries = points[:142], points[-200:]
+    cell = np.concatenate([distances(p, pivots).argmin(axis=1) for p in np.array_split(points, 20)])
+    apart = distances(queries, points)
+    kth = np.sort(apart, axis=1)[:, k - 1]
+    least = least_distances(queries, pivots)
+    assert (least[:, cell] <= apart + 1e-9).all()
+    assert (least <= kth[:, None])[:, cell].mean() < 0.35
+
+
+def test_approximate_search_finds_nine_in_ten(spark):
+    pts = [(i, "g", v) for i, v in enumerate(_correlated(1000, 6).tolist())]
+    got, exact = _run(spark, pts, 10, False, error=0.05), _brute(pts, 10, False)
+    assert all(len(set(got[i]) & set(exact[i])) >= 9 for i in exact)
+    assert all(g[0] <= 1.05 * e[0] + 1e-9 for i in exact for g, e in zip(got[i], exact[i]))
 
 
 def test_knn_within_groups(spark):
     pts = _points(200, 2, 2, groups=3)
-    assert _run(spark, pts, 5, True, cell_sizes=[0.5]) == _brute(pts, 5, True)
+    assert _run(spark, pts, 5, True) == _brute(pts, 5, True)
 
 
 def test_knn_small_groups_compare_in_full(spark):

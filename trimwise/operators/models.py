@@ -13,6 +13,7 @@ import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from trimwise.functions.crews import CREW_CLASSES
 from trimwise.functions.numeric import outage_class, outage_class_label, seeded_uniform, zero_if_missing
 from trimwise.operators.master import RATIOS
+from trimwise.operators.ranking import rank_in_groups
 from trimwise.operators.timesheets import CYCLE_MEASURES
 from trimwise.settings import ModelPreset
 
@@ -61,6 +63,7 @@ FOREST_GRID = {
 }
 # MLlib trees stop at this depth; deeper grid settings are capped to it.
 MAX_TREE_DEPTH = 30
+ROWS_PER_PARTITION = 20_000  # of the tables that trees are grown from
 # Boosted-tree grid: rounds, depth, learning rate, minimum rows per node; 70% of columns per node.
 BOOSTED_GRID = {"rounds": [256, 16], "depth": [1, 2], "learning_rate": [0.04, 0.08], "min_rows": [2, 4]}
 BOOSTED_COLUMN_SHARE = "0.7"
@@ -160,18 +163,35 @@ def _forest_params(rf: RandomForestRegressor, draw: dict, preset: ModelPreset) -
     }
 
 
-def tune_forest(train: DataFrame, features: list[str], target: str, preset: ModelPreset, seed: int):
-    """Random search over the forest grid by k-fold cross-validated R squared; the best setting is
-    refit on all rows. Returns (pipeline model, chosen draw, cv R squared)."""
+def with_folds(rows: DataFrame, folds: int, seed: int) -> tuple[DataFrame, int]:
+    """``rows``, cached, with a ``fold`` from 0, and the number of folds.
+
+    Folds are of equal size and depend on the seed and the keys alone. Each holds two rows or more, so a very small
+    table gets fewer of them. Trees are grown in many short passes, so the rows lie in few partitions.
+    """
+    keyed = rows.withColumns({"__all": F.lit(0), "__u": seeded_uniform(seed, F.col("circuit"), F.col("year"))})
+    ranked = rank_in_groups(keyed, ["__all"], ["__u", "circuit", "year"]).cache()
+    n = ranked.count()
+    folds = max(2, min(folds, n // 2))
+    out = ranked.withColumn("fold", (F.col("__rank") % folds).cast("int")).drop("__all", "__u", "__rank")
+    out = out.coalesce(1 + n // ROWS_PER_PARTITION).cache()
+    out.count()
+    ranked.unpersist()
+    return out, folds
+
+
+def tune_forest(train: DataFrame, folds: int, features: list[str], target: str, preset: ModelPreset, seed: int):
+    """Random search over the forest grid by cross-validated R squared over the folds of :func:`with_folds`; the
+    best setting is refit on all rows. Returns (pipeline model, chosen draw, cv R squared)."""
     rf = RandomForestRegressor(featuresCol="features", labelCol=target, seed=seed)
     draws = forest_draws(preset, seed)
     maps = [_forest_params(rf, d, preset) for d in draws]
     cv = CrossValidator(estimator=rf, estimatorParamMaps=maps,
                         evaluator=RegressionEvaluator(labelCol=target, metricName="r2"),
-                        numFolds=preset.cv_folds, seed=seed, parallelism=preset.parallelism)
+                        numFolds=folds, foldCol="fold", parallelism=preset.parallelism)
     assembled = _assembler(features).transform(train)
     fitted = cv.fit(assembled)
-    best = max(range(len(draws)), key=lambda i: fitted.avgMetrics[i])
+    best = int(np.argmax(fitted.avgMetrics))
     model = PipelineModel(stages=[_assembler(features), fitted.bestModel])
     return model, draws[best], float(fitted.avgMetrics[best])
 
@@ -181,12 +201,12 @@ def train_work_models(train: DataFrame, features: list[str], preset: ModelPreset
     """One tuned forest per target. Returns the summary table and the fitted models by target;
     with ``model_root`` each model is saved under ``{model_root}/{target}``."""
     spark = train.sparkSession
-    train = train.cache()
+    train, folds = with_folds(train, preset.cv_folds, seed)
     n = train.count()
     chosen = list(targets or TARGETS)
 
     def fit(t):
-        return t, tune_forest(train.filter(F.col(t).isNotNull()), features, t, preset, seed)
+        return t, tune_forest(train.filter(F.col(t).isNotNull()), folds, features, t, preset, seed)
 
     # Searches of different targets are independent Spark jobs; run a few at once.
     with ThreadPoolExecutor(max_workers=max(1, preset.parallelism)) as pool:
@@ -349,8 +369,6 @@ def rebalance_outage_classes(panel: DataFrame, seed: int) -> DataFrame:
     row within its class is counted with a range-partitioned sort, so one huge class is spread over
     many tasks (see :func:`trimwise.operators.ranking.rank_in_groups`).
     """
-    from trimwise.operators.ranking import rank_in_groups
-
     cls = panel.withColumn("outage_class", outage_class(F.col("cum_outages")))
     keyed = cls.withColumn("__u", seeded_uniform(seed, F.col("circuit"), F.col("trim_year"), F.col("month")))
     sizes = keyed.groupBy("outage_class").agg(F.count(F.lit(1)).alias("__n"))
@@ -361,6 +379,10 @@ def rebalance_outage_classes(panel: DataFrame, seed: int) -> DataFrame:
     return kept.withColumn("class_label", outage_class_label(F.col("outage_class"))).drop("__u", "__rank", "__n")
 
 
+def _compact(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(1 + rows.count() // ROWS_PER_PARTITION)
+
+
 def train_outage_classifier(rows: DataFrame, features: list[str], preset: ModelPreset, seed: int):
     rf = RandomForestClassifier(featuresCol="features", labelCol="__label", seed=seed,
                                 numTrees=preset.reliability_trees,
@@ -368,7 +390,7 @@ def train_outage_classifier(rows: DataFrame, features: list[str], preset: ModelP
                                 minInstancesPerNode=OUTAGE_FOREST["min_leaf"])
     pipe = MLPipeline(stages=[_assembler(features), rf])
     data = rows.withColumn("__label", F.col("outage_class").cast("double"))
-    return pipe.fit(data)
+    return pipe.fit(_compact(data))
 
 
 def train_outage_regressor(rows: DataFrame, features: list[str], preset: ModelPreset, seed: int):
@@ -377,7 +399,7 @@ def train_outage_regressor(rows: DataFrame, features: list[str], preset: ModelPr
                                featureSubsetStrategy=OUTAGE_FOREST["features_per_split"],
                                minInstancesPerNode=OUTAGE_FOREST["min_leaf"])
     pipe = MLPipeline(stages=[_assembler(features), rf])
-    return pipe.fit(rows.withColumn("__label", F.col("cum_outages").cast("double")))
+    return pipe.fit(_compact(rows.withColumn("__label", F.col("cum_outages").cast("double"))))
 
 
 def classifier_summary(model, rows: DataFrame, features: list[str]) -> DataFrame:
@@ -449,7 +471,8 @@ def cost_driver_study(rows: DataFrame, preset: ModelPreset, seed: int, test_frac
     spark = rows.sparkSession
     u = seeded_uniform(seed, F.col("circuit"), F.col("year"))
     train, test = rows.filter(u >= test_fraction), rows.filter(u < test_fraction)
-    model, draw, cv_r2 = tune_forest(train, FORECAST_FEATURES, "curr_total_cost", preset, seed)
+    train, folds = with_folds(train, preset.cv_folds, seed)
+    model, draw, cv_r2 = tune_forest(train, folds, FORECAST_FEATURES, "curr_total_cost", preset, seed)
     test_r2 = r2(model.transform(test), "curr_total_cost")
     imp = model.stages[-1].featureImportances.toArray().tolist()
     ranked = sorted(zip(FORECAST_FEATURES, imp), key=lambda t: (-t[1], t[0]))
@@ -459,6 +482,7 @@ def cost_driver_study(rows: DataFrame, preset: ModelPreset, seed: int, test_frac
 
 def tune_boosted_trees(rows: DataFrame, preset: ModelPreset, seed: int, model_path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
+    rows, folds = with_folds(rows, preset.boosted_cv_folds, seed)
     gbt = GBTRegressor(featuresCol="features", labelCol="curr_total_cost", seed=seed,
                        featureSubsetStrategy=BOOSTED_COLUMN_SHARE)
     points = list(_product(*BOOSTED_GRID.values()))
@@ -466,9 +490,9 @@ def tune_boosted_trees(rows: DataFrame, preset: ModelPreset, seed: int, model_pa
              gbt.minInstancesPerNode: mr} for r, d, lr, mr in points]
     cv = CrossValidator(estimator=gbt, estimatorParamMaps=maps,
                         evaluator=RegressionEvaluator(labelCol="curr_total_cost", metricName="rmse"),
-                        numFolds=preset.boosted_cv_folds, seed=seed, parallelism=preset.parallelism)
+                        numFolds=folds, foldCol="fold", parallelism=preset.parallelism)
     fitted = cv.fit(_assembler(FORECAST_FEATURES).transform(rows))
-    best = min(range(len(points)), key=lambda i: fitted.avgMetrics[i])
+    best = int(np.argmin(fitted.avgMetrics))
     if model_path:
         PipelineModel(stages=[_assembler(FORECAST_FEATURES), fitted.bestModel]).write().overwrite().save(model_path)
     out = [(max(1, r // preset.boosted_round_divisor), d, lr, mr, float(fitted.avgMetrics[i]), i == best)
@@ -478,16 +502,17 @@ def tune_boosted_trees(rows: DataFrame, preset: ModelPreset, seed: int, model_pa
 
 def tune_elastic_net(rows: DataFrame, target: str, preset: ModelPreset, seed: int) -> DataFrame:
     spark = rows.sparkSession
-    data = _assembler(FORECAST_FEATURES).transform(rows.filter(F.col(target).isNotNull()))
+    rows, folds = with_folds(rows.filter(F.col(target).isNotNull()), preset.elastic_net_folds, seed)
+    data = _assembler(FORECAST_FEATURES).transform(rows)
     data = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(data).transform(data)
     lr = LinearRegression(featuresCol="scaled", labelCol=target, elasticNetParam=ELASTIC_NET_L1_RATIO,
                           standardization=False)
     maps = [{lr.regParam: p} for p in ELASTIC_NET_PENALTIES]
     cv = CrossValidator(estimator=lr, estimatorParamMaps=maps,
                         evaluator=RegressionEvaluator(labelCol=target, metricName="r2"),
-                        numFolds=preset.elastic_net_folds, seed=seed, parallelism=preset.parallelism)
+                        numFolds=folds, foldCol="fold", parallelism=preset.parallelism)
     fitted = cv.fit(data)
-    best = max(range(len(maps)), key=lambda i: fitted.avgMetrics[i])
+    best = int(np.argmax(fitted.avgMetrics))
     out = [(p, float(fitted.avgMetrics[i]), i == best) for i, p in enumerate(ELASTIC_NET_PENALTIES)]
     return spark.createDataFrame(out, "penalty double, cv_r2 double, best boolean")
 

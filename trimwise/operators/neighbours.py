@@ -1,14 +1,10 @@
 """Exact k-nearest neighbours by Euclidean distance, without pairing every query with every candidate.
 
-Queries and candidates carry a feature vector ``v`` (array of doubles). Both are projected on the
-``grid_dims`` leading principal directions of the candidates (orthonormal, from one small
-covariance aggregate) and placed in grid cells over those coordinates, which spreads the points far
-better than raw features do. Each query is equi-joined to the candidates of its 3^d block of
-neighbouring cells and keeps its best ``k``. For an orthonormal direction the projected difference
-never exceeds the full distance, so the distance from the query to the edge of its block is a lower
-bound on the distance to any candidate outside it: a query whose k-th distance is below it is
-settled exactly. Unsettled queries move to a coarser grid; the last grid's cells are wider than the data,
-so every query is answered exactly and only the hard ones ever meet all candidates of their group.
+Queries and candidates carry a feature vector ``v`` (array of doubles). Each candidate belongs to the cell of its
+nearest pivot, a candidate drawn by hash. A query first meets the nearest cells that together hold ``k`` candidates, which
+bounds the distance of its k-th neighbour. It then meets just the cells that can hold anything within that
+distance: a cell lies beyond the half-way plane between its pivot and the query's own, and within its radius. Both bounds use
+all features. Large cells are dealt into parts, so no cell is the work of one task.
 
 ``group`` columns restrict candidates to the query's group (an equi-key such as operating centre).
 Per query the ``k`` best are kept with a window limit that Spark applies before the shuffle, so
@@ -18,18 +14,20 @@ decimals before ranking so that ties do not depend on float summation order.
 
 from __future__ import annotations
 
-import itertools
+import math
 
 import numpy as np
-
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trimwise.session import cut_lineage
 
 ROUND = 9
-# Cell edge lengths in feature units, finest first; a feature vector is usually standardized.
-CELL_SIZES = [0.5, 2.0, 8.0]
+SLACK = 1e-7  # above any rounding error of a bound
+MAX_PIVOTS = 4096
+PART_ROWS = 20_000  # candidates of a cell that one task compares
+BROADCAST_GROUPS = 100
 # Groups of at most this many times k candidates are compared in full (without any group, the
 # candidate side is then small enough to broadcast).
 SMALL_GROUP_FACTOR = 4
@@ -41,135 +39,113 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
 
 
-def principal_directions(vectors: DataFrame, col: str, dims: int, width: int | None = None) -> list[list[float]]:
-    """The ``dims`` leading eigenvectors of the covariance of the array column ``col`` (of length
-    ``width``, found from the data when not given)."""
-    if width is None:
-        width = vectors.select(F.size(col).alias("n")).agg(F.max("n")).first()[0] or 0
-    if width == 0:
-        return []
-    x = [F.get(F.col(col), i) for i in range(width)]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x[i]).alias(f"s{i}") for i in range(width)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(width) for j in range(i, width)]
-    row = vectors.agg(*aggs).first()
-    n = row["n"] or 1
-    mean = np.array([(row[f"s{i}"] or 0.0) / n for i in range(width)])
-    cov = np.zeros((width, width))
-    for i in range(width):
-        for j in range(i, width):
-            cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1][: min(dims, width)]
-    return [vecs[:, k].tolist() for k in order]
-
-
-def _project(v: Column, directions: list[list[float]]) -> Column:
-    """Coordinates of ``v`` along each direction, as an array."""
-    return F.array(*[
-        F.aggregate(F.zip_with(v, F.array(*[F.lit(float(c)) for c in d]), lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
-        for d in directions
-    ])
-
-
-def _cells(v: Column, dims: int, size: float) -> list[Column]:
-    return [F.floor(F.get(v, i) / size) for i in range(dims)]
-
-
-def _edge_bound(v: Column, dims: int, size: float) -> Column:
-    """Smallest distance, in the grid coordinates, from the point to the edge of its 3^d block."""
-    parts = []
-    for i in range(dims):
-        x = F.get(v, i)
-        cell = F.floor(x / size)
-        lo, hi = (cell - 1) * size, (cell + 2) * size
-        parts += [x - lo, hi - x]
-    return F.least(*parts) if len(parts) > 1 else parts[0]
+def distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distance of each row of ``x`` to each pivot."""
+    out = np.zeros((len(x), len(pivots)))
+    for i in range(pivots.shape[1]):
+        out += (x[:, i, None] - pivots[:, i]) ** 2
+    return np.sqrt(out)
+
+
+def least_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Per row of ``x`` and pivot, a lower bound on the distance to any point that is nearest to that pivot."""
+    d = distances(x, pivots)
+    own = d.argmin(axis=1)
+    apart = distances(pivots[own], pivots)
+    ahead = d ** 2 - d[np.arange(len(x)), own, None] ** 2
+    return np.divide(ahead, 2 * apart, out=np.zeros_like(d), where=apart > 0)
+
+
+def _in_slices(size: int, rows: int = 256):
+    return [slice(at, at + rows) for at in range(0, size, rows)]
+
+
+def _cell_functions(pivots: np.ndarray, reach: int):
+    """Column functions: a candidate's cell, a query's first cells, and the others within a distance."""
+
+    @F.pandas_udf("cell int, radius double")
+    def cell_of(v: pd.Series) -> pd.DataFrame:
+        near = [distances(np.stack(v[part]), pivots) for part in _in_slices(len(v))]
+        return pd.DataFrame({"cell": np.concatenate([d.argmin(axis=1) for d in near] or [[]]).astype(np.int32),
+                             "radius": np.concatenate([d.min(axis=1) for d in near] or [[]])})
+
+    @F.pandas_udf("array<int>")
+    def first_cells(v: pd.Series, cells: pd.Series, sizes: pd.Series) -> pd.Series:
+        out = []
+        for part in _in_slices(len(v)):
+            for d, own, n in zip(distances(np.stack(v[part]), pivots), cells[part], sizes[part]):
+                order = np.argsort(d[own], kind="stable")
+                out.append(own[order[: np.searchsorted(np.cumsum(n[order]), reach) + 1]])
+        return pd.Series(out, dtype=object)
+
+    @F.pandas_udf("array<int>")
+    def other_cells(v: pd.Series, cells: pd.Series, radii: pd.Series, first: pd.Series, within: pd.Series) -> pd.Series:
+        out = []
+        for part in _in_slices(len(v)):
+            x = np.stack(v[part])
+            for d, least, own, radius, seen, limit in zip(distances(x, pivots), least_distances(x, pivots), cells[part], radii[part], first[part], within[part]):
+                near = np.maximum(least[own], d[own] - radius) <= limit * (1 + SLACK) + SLACK
+                out.append(np.setdiff1d(own[near], seen))
+        return pd.Series(out, dtype=object)
+
+    return cell_of, first_cells, other_cells
 
 
 def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[str], k: int,
-        group: list[str] | None = None, order: list[Column] | None = None, grid_dims: int = 2,
-        cell_sizes: list[float] | None = None, checkpoint: bool = True, width: int | None = None) -> DataFrame:
+        group: list[str] | None = None, order: list[Column] | None = None, error: float = 0.0) -> DataFrame:
     """The ``k`` nearest candidates of every query.
 
     ``queries`` has columns ``qkey`` + ``group`` + ``v``; ``candidates`` has ``ckey`` + ``group`` +
-    ``v`` (key names must differ between the sides); ``width`` is the length of ``v`` if known. ``order`` adds tie-breakers after the rounded
+    ``v`` (key names must differ between the sides). ``order`` adds tie-breakers after the rounded
     distance (expressions over both sides' keys); the candidate key breaks any remaining tie.
-    Returns ``qkey`` + ``ckey`` + ``distance`` + ``rank`` (0-based) for the best ``k`` of each query
+    With an ``error`` above 0 the search is approximate and meets fewer cells: the distance at each rank is then at most
+    1 + ``error`` times the exact one. Returns ``qkey`` + ``ckey`` + ``distance`` + ``rank`` (0-based) for the best ``k`` of each query
     (fewer when its group holds fewer candidates).
     """
     group = group or []
-    sizes = list(cell_sizes or CELL_SIZES)
     tie = list(order or []) + [F.col(c).asc_nulls_first() for c in ckey]
     w_rank = Window.partitionBy(*qkey).orderBy(F.col("distance"), *tie)
-
-    if group:
-        group_sizes = candidates.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-        largest = group_sizes.agg(F.max("__n")).first()[0] or 0
-    else:
-        group_sizes = None
-        largest = candidates.count()
     q = queries.select(*qkey, *group, F.col("v").alias("__qv"))
     c = candidates.select(*ckey, *group, F.col("v").alias("__cv"))
-    q = q.join(group_sizes, group, "left").fillna(0, ["__n"]) if group else q.withColumn("__n", F.lit(largest))
+
+    def best(scored: DataFrame) -> DataFrame:
+        return scored.withColumn("__rn", F.row_number().over(w_rank)).filter(F.col("__rn") <= k).select(*qkey, *ckey, "distance", (F.col("__rn") - 1).alias("rank"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return best(pairs.select(*qkey, *ckey, F.round(euclidean(F.col("__qv"), F.col("__cv")), ROUND).alias("distance")))
+
+    sizes = c.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n"), F.sum("n"), F.count(F.lit(1))).first()
+    largest, total, groups = (x or 0 for x in sizes)
     if largest <= SMALL_GROUP_FACTOR * k:
-        # Small groups are compared in full: each query meets at most a few times k candidates,
-        # no more than the grids would keep.
+        # Small groups are compared in full: each query meets at most a few times k candidates.
         if group:
-            pairs = q.join(c, group, "inner")
-        else:
-            # the whole candidate side is proven small here, so it is broadcast to every task
-            pairs = q.withColumn("__all", F.lit(0)).join(F.broadcast(c.withColumn("__all", F.lit(0))), "__all")
-        scored = pairs.select(*qkey, *ckey, F.round(euclidean(F.col("__qv"), F.col("__cv")), ROUND).alias("distance"))
-        return scored.withColumn("__rn", F.row_number().over(w_rank)).filter(F.col("__rn") <= k) \
-            .select(*qkey, *ckey, "distance", (F.col("__rn") - 1).alias("rank"))
-
-    directions = principal_directions(candidates, "v", grid_dims, width)
-    dims = len(directions)
-    q = q.withColumn("__qg", _project(F.col("__qv"), directions))
-    c = c.withColumn("__cg", _project(F.col("__cv"), directions))
-    both = q.select(F.col("__qg").alias("__x")).unionByName(c.select(F.col("__cg").alias("__x")))
-    lo_hi = both.agg(*[F.min(F.get(F.col("__x"), i)).alias(f"lo{i}") for i in range(dims)],
-                     *[F.max(F.get(F.col("__x"), i)).alias(f"hi{i}") for i in range(dims)]).first()
-    # The last grid's cells are wider than the spread of both sides in every grid coordinate, so a
-    # query's block there holds every candidate of its group.
-    span = max([(lo_hi[f"hi{i}"] or 0.0) - (lo_hi[f"lo{i}"] or 0.0) for i in range(dims)] + [0.0])
-    widest = span * 1.01 + 1.0
-    sizes = [s for s in sizes if s < widest] + [widest]
-
-    answers = []
-    remaining = q
-    offsets = list(itertools.product((-1, 0, 1), repeat=dims))
-    cell_names = [f"__c{i}" for i in range(dims)]
-    off = F.array(*[F.array(*[F.lit(o) for o in t]) for t in offsets])
-    for level, size in enumerate(sizes):
-        last = level == len(sizes) - 1
-        cc = c.select("*", *[x.alias(n) for x, n in zip(_cells(F.col("__cg"), dims, size), cell_names)])
-        qq = remaining.select("*", F.explode(off).alias("__off")).select(
-            *remaining.columns,
-            *[(x + F.get(F.col("__off"), i)).alias(n)
-              for i, (x, n) in enumerate(zip(_cells(F.col("__qg"), dims, size), cell_names))],
-        )
-        pairs = qq.join(cc, group + cell_names, "inner")
-        scored = pairs.select(
-            *qkey, *ckey, "__n", "__qg",
-            F.round(euclidean(F.col("__qv"), F.col("__cv")), ROUND).alias("distance"),
-        )
-        top = scored.withColumn("__rn", F.row_number().over(w_rank)).filter(F.col("__rn") <= k) \
-            .withColumn("rank", F.col("__rn") - 1)
-        if last:
-            answers.append(top.select(*qkey, *ckey, "distance", "rank"))
-            break
-        per_query = Window.partitionBy(*qkey)
-        bound = _edge_bound(F.col("__qg"), dims, size)
-        found, kth = F.count(F.lit(1)).over(per_query), F.max("distance").over(per_query)
-        settled = (found >= F.least(F.lit(k), F.col("__n"))) & ((found >= F.col("__n")) | (kth < bound))
-        top = top.select(*qkey, *ckey, "distance", "rank", settled.alias("__settled"))
-        if checkpoint:
-            top = cut_lineage(top)
-        answers.append(top.filter("__settled").drop("__settled"))
-        # queries with no candidate in their block have no rows in ``top`` and stay unsettled
-        remaining = remaining.join(top.filter("__settled").select(*qkey).distinct(), qkey, "left_anti")
-    out = answers[0]
-    for a in answers[1:]:
-        out = out.unionByName(a)
-    return out
+            return compared(q.join(c, group))
+        # the whole candidate side is proven small here, so it is broadcast to every task
+        return compared(q.withColumn("__all", F.lit(0)).join(F.broadcast(c.withColumn("__all", F.lit(0))), "__all"))
+
+    drawn = c.select("__cv").orderBy(F.xxhash64("__cv"), "__cv").limit(min(MAX_PIVOTS, math.isqrt(total) + 1)).collect()
+    pivots = np.unique(np.array([r[0] for r in drawn], dtype=float), axis=0)
+    cell_of, first_cells, other_cells = _cell_functions(pivots, k)
+
+    small = (lambda df: F.broadcast(df)) if groups <= BROADCAST_GROUPS else (lambda df: df)
+    group = group + ["__g"]
+    q, c = q.withColumn("__g", F.lit(0)), c.withColumn("__g", F.lit(0)).withColumn("__in", cell_of("__cv"))
+    c = cut_lineage(c.select("*", F.col("__in.cell").alias("__cell"), F.col("__in.radius").alias("__radius")).drop("__in"))
+    # at most one row per group and pivot
+    cells = cut_lineage(c.groupBy(*group, "__cell").agg(F.count(F.lit(1)).alias("__n"), F.max("__radius").alias("__radius")))
+    parts = cells.select(*group, "__cell", F.ceil(F.col("__n") / PART_ROWS).alias("__parts"))
+    c = c.drop("__radius").join(small(parts), [*group, "__cell"]).withColumn("__part", F.pmod(F.xxhash64(*ckey), F.col("__parts"))).drop("__parts")
+    listed = cells.groupBy(*group).agg(F.collect_list(F.struct("__cell", "__n", "__radius")).alias("__cells"))
+    q = q.join(small(listed), group)
+
+    def met(q: DataFrame, visited: Column) -> DataFrame:
+        q = q.select(*qkey, *group, "__qv", F.explode(visited).alias("__cell")).join(small(parts), [*group, "__cell"])
+        q = q.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__parts") - 1))).drop("__parts")
+        return compared(q.join(c, [*group, "__cell", "__part"]))
+
+    q = q.withColumn("__first", first_cells("__qv", "__cells.__cell", "__cells.__n"))
+    near = cut_lineage(met(q, F.col("__first")))
+    # the k-th distance so far; a query with fewer than k rows has met its whole group
+    within = near.groupBy(*qkey).agg((F.max("distance") / (1 + error)).alias("__within"))
+    others = met(q.join(within, qkey), other_cells("__qv", "__cells.__cell", "__cells.__radius", "__first", "__within"))
+    return best(near.drop("rank").unionByName(others.drop("rank")))

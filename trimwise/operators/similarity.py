@@ -70,7 +70,7 @@ def standardized(master: DataFrame, features: list[str], extra: list[str] | None
         sd = (m2 / n) ** 0.5
         x = F.coalesce(F.col(f), F.lit(med))
         comps.append(F.lit(0.0) if sd == 0 else (x - F.lit(mean)) / F.lit(sd))
-    return clean.select(*ROW_KEY, *(extra or []), F.array(*comps).alias("v", metadata={"width": len(features)}))
+    return clean.select(*ROW_KEY, *(extra or []), F.array(*comps).alias("v"))
 
 
 def _sides(vec: DataFrame, extra: list[str]):
@@ -79,11 +79,6 @@ def _sides(vec: DataFrame, extra: list[str]):
     return q, c
 
 
-def _width(vec: DataFrame) -> int | None:
-    """Length of the feature vectors of :func:`standardized` (one entry per feature)."""
-    return vec.schema["v"].metadata.get("width")
-
-
 def _is_self() -> Column:
     return (F.col("c_circuit") == F.col("q_circuit")) & (F.col("c_year") == F.col("q_year")) & (F.col("c_dup") == F.col("q_dup"))
 
@@ -100,21 +95,21 @@ def ranked_similar(vec: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     q, c = _sides(vec, [])
     q = q.join(queries.select(*[F.col(x).alias("q_" + x) for x in ROW_KEY]), QKEY, "left_semi")
-    return knn(q, c, QKEY, CKEY, k, order=[_is_self().desc()], width=_width(vec))
+    return knn(q, c, QKEY, CKEY, k, order=[_is_self().desc()])
 
 
-def ranked_by_centre(vec: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def ranked_by_centre(vec: DataFrame, queries: DataFrame, k: int, error: float = 0.0) -> DataFrame:
     """The first ``k`` master rows of each query in centre order: candidates of the query's own
     operating centre by distance, then all others by distance (a null centre is never the same).
 
-    ``vec`` must carry ``op_center``. Returns ``QKEY`` + ``CKEY`` + distance + same_centre + rank.
+    ``vec`` must carry ``op_center``; with an ``error`` the search is approximate (see :func:`knn`). Returns ``QKEY`` + ``CKEY`` + distance + same_centre + rank.
     """
     q, c = _sides(vec, ["op_center"])
     q = q.join(queries.select(*[F.col(x).alias("q_" + x) for x in ROW_KEY]), QKEY, "left_semi")
     order = [_is_self().desc()]
     with_centre_q = q.filter(F.col("op_center").isNotNull())
     with_centre_c = c.filter(F.col("op_center").isNotNull())
-    same = knn(with_centre_q, with_centre_c, QKEY, CKEY, k, group=["op_center"], order=order, width=_width(vec))
+    same = knn(with_centre_q, with_centre_c, QKEY, CKEY, k, group=["op_center"], order=order, error=error)
     same = same.withColumn("same_centre", F.lit(True))
     # how many same-centre rows each query has (at most k were kept)
     sizes = with_centre_c.groupBy("op_center").agg(F.count(F.lit(1)).alias("m"))
@@ -124,8 +119,7 @@ def ranked_by_centre(vec: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     widest = short.agg(F.max("m")).first()[0]
     if widest is None:
         return same
-    near_all = knn(short.select(*QKEY, "v"), c.select(*CKEY, "v"), QKEY, CKEY, k + int(widest), order=order,
-                   width=_width(vec))
+    near_all = knn(short.select(*QKEY, "v"), c.select(*CKEY, "v"), QKEY, CKEY, k + int(widest), order=order, error=error)
     centre_of = c.select(*CKEY, F.col("op_center").alias("c_centre"))
     others = near_all.join(centre_of, CKEY, "left").join(short.select(*QKEY, "op_center", "m"), QKEY) \
         .filter(~F.coalesce(F.col("c_centre") == F.col("op_center"), F.lit(False)))
@@ -157,18 +151,19 @@ def similar_cycles_by_centre(master: DataFrame, features: list[str] = SCORING_FE
                     "same_centre", "rank")
 
 
-def comparable_circuits(master: DataFrame, latest: DataFrame, k: int = 100) -> DataFrame:
+def comparable_circuits(master: DataFrame, latest: DataFrame, k: int = 100, error: float = 0.0) -> DataFrame:
     """Up to ``k`` comparable past cycles per circuit under the trim, removal and brush lists.
 
     ``latest`` holds the query rows (``ROW_KEY``). Each list ranks master rows in centre order
     with the query row itself left out; the three lists are put side by side by position.
+    With an ``error``, neighbours are found approximately (see :func:`knn`).
     """
     m = number_copies(master)
     lists = {"Trim": TRIM_FEATURES, "Removal": REMOVAL_FEATURES, "Brush": BRUSH_FEATURES}
     out = None
     for name, feats in lists.items():
         vec = standardized(m, feats, ["op_center"])
-        r = ranked_by_centre(vec, latest, k + 1).filter(~_is_self())
+        r = ranked_by_centre(vec, latest, k + 1, error).filter(~_is_self())
         w = Window.partitionBy(*QKEY).orderBy("rank")
         r = r.withColumn("Compare_Order", F.row_number().over(w)).filter(F.col("Compare_Order") <= k).select(
             *QKEY, "Compare_Order", F.col("c_circuit").alias(f"{name}_Circuit_Name"),

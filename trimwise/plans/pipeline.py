@@ -228,6 +228,11 @@ class Pipeline:
     def comparable_circuits(self) -> DataFrame:
         return similarity.comparable_circuits(self.master, self.latest_cycle, self.settings.comparables_k)
 
+    @cached_property
+    def approx_comparable_circuits(self) -> DataFrame:
+        s = self.settings
+        return similarity.comparable_circuits(self.master, self.latest_cycle, s.comparables_k, s.approximate_error)
+
     @cached_property
     def split_train_test(self) -> DataFrame:
         return master.split_train_test(self.master, self.settings.seed, self.settings.test_fraction)

@@ -13,8 +13,8 @@ from trimwise.operators import crews, keys_report, scoring, weather
 from trimwise.plans.pipeline import Pipeline
 from trimwise.settings import QUICK, Settings
 
-# Model searches in these jobs use the quick preset: the full grid's shape and scoring with fewer
-# trees and draws. Build a Pipeline with ``Settings()`` for the full search.
+# The long model searches in these jobs use the quick preset: the full grid's shape and scoring with fewer
+# trees, draws and rounds. Build a Pipeline with ``Settings()`` for the full search.
 JOB_SETTINGS = Settings(model=QUICK)
 
 
@@ -307,8 +307,8 @@ def train_outage_regressor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_comparable_circuits(spark: SparkSession, folder: str) -> DataFrame:
-    """Comparable circuits by the exact grid search, which meets any allowed approximation."""
-    return _p(spark, folder).comparable_circuits
+    """Comparable circuits for very large circuit sets: distances may exceed the exact ones by 5 %."""
+    return _p(spark, folder).approx_comparable_circuits
 
 
 # streaming ingest and whole-program runs

@@ -9,8 +9,8 @@ from dataclasses import dataclass, field, replace
 class ModelPreset:
     """Size of the model searches.
 
-    ``full`` is the search the program was designed with; ``quick`` keeps the same grid shape and
-    scoring but divides tree counts and draws so a whole run fits in minutes on a laptop.
+    ``full`` is the search the program was designed with. ``quick`` keeps the outage forests, the folds and the
+    grids' shape, but divides the tree counts, draws and rounds of the long searches, so a whole run fits in minutes on a laptop.
     """
 
     name: str = "full"
@@ -29,10 +29,6 @@ QUICK = ModelPreset(
     name="quick",
     tree_divisor=50,
     search_draws=2,
-    cv_folds=3,
-    reliability_trees=30,
-    boosted_cv_folds=3,
-    elastic_net_folds=3,
     boosted_round_divisor=16,
 )
 
@@ -57,6 +53,8 @@ class Settings:
     pool_first_size: int = 5
     pool_step: int = 10
     comparables_k: int = 100
+    # how much farther than the exact ones the neighbours of an approximate search may lie
+    approximate_error: float = 0.05
     similar_k: int = 100
     nearest_examples_k: int = 5
     horizon_months: int = 72
