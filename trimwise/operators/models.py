@@ -63,7 +63,7 @@ FOREST_GRID = {
 }
 # MLlib trees stop at this depth; deeper grid settings are capped to it.
 MAX_TREE_DEPTH = 30
-ROWS_PER_PARTITION = 20_000  # of the tables that trees are grown from
+ROWS_PER_PARTITION = 2_000  # of the tables that trees are grown from
 # Boosted-tree grid: rounds, depth, learning rate, minimum rows per node; 70% of columns per node.
 BOOSTED_GRID = {"rounds": [256, 16], "depth": [1, 2], "learning_rate": [0.04, 0.08], "min_rows": [2, 4]}
 BOOSTED_COLUMN_SHARE = "0.7"
