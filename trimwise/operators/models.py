@@ -296,7 +296,7 @@ def circuit_summary(forecast_rows: DataFrame) -> DataFrame:
 
 # --- what-if -------------------------------------------------------------------------------------
 
-NOISE_DRAWS = 256
+NOISE_DRAWS = (256, 16_384)
 NOISE_BAND = 0.2
 
 
@@ -309,14 +309,19 @@ def _normal(seed: int, keys: list, salt: str, i) -> F.Column:
 
 def noisy_estimate(v: F.Column, seed: int, keys: list, salt: str) -> F.Column:
     """``v`` plus normal noise (sd = round-half-even(v/10) + 1, or 2 at v = 0), redrawn until the
-    value falls outside ``v`` +- 20% (+-2 at 0); the band's outer edge if 256 draws all fall inside."""
+    value falls outside ``v`` +- 20% (+-2 at 0).
+
+    A draw falls outside with a probability of 4.5 % or more. Rows whose first 256 all fall inside, about 7 in a million, get
+    16,384 more; that those too fall inside has a probability below 1e-300."""
     sd = F.when(v == 0, F.lit(2.0)).otherwise(F.bround(v / 10, 0) + 1)
     half = F.when(v == 0, F.lit(2.0)).otherwise(v * NOISE_BAND)
-    idx = F.sequence(F.lit(0), F.lit(NOISE_DRAWS - 1))
-    draws = F.transform(idx, lambda i: v + sd * _normal(seed, keys, salt, i))
-    outside = F.filter(draws, lambda x: F.abs(x - v) > half)
-    edge = v + half * F.lit(1.000001) + F.lit(1e-9)
-    return F.coalesce(F.get(outside, 0), edge)
+
+    def first_outside(begin: int, end: int) -> F.Column:
+        draws = F.transform(F.sequence(F.lit(begin), F.lit(end - 1)), lambda i: v + sd * _normal(seed, keys, salt, i))
+        return F.get(F.filter(draws, lambda x: F.abs(x - v) > half), 0)
+
+    few, more = NOISE_DRAWS
+    return F.coalesce(first_outside(0, few), first_outside(few, few + more))
 
 
 def with_expert_estimates(train: DataFrame, seed: int) -> DataFrame:

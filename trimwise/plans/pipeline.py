@@ -8,20 +8,25 @@ checkpointing them into the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trimwise.operators import assets, crews, cycles, master, models, outages, schedule, scoring, similarity, timesheets, weather
 from trimwise.operators.neighbours import knn
-from trimwise.settings import DEFAULT, Settings
-import uuid
-
-from pyspark.sql import functions as F
-
 from trimwise.session import scratch_path, work_dir
+from trimwise.settings import DEFAULT, Settings
+from trimwise.sources import sinks
 from trimwise.sources.tables import RawTables
 
+RAW_TABLES = [
+    "timesheets", "crew_lines", "trim_schedule", "circuit_register", "canopy_samples", "outages", "weather_obs",
+    "weather_stations", "substations",
+]
+
 
 class Pipeline:
     def __init__(self, spark: SparkSession, base: str | RawTables, settings: Settings = DEFAULT, materialize: bool = True):
@@ -32,9 +37,22 @@ class Pipeline:
         self.run_id = uuid.uuid4().hex[:12]
 
     def scratch(self, *parts: str) -> str:
-        """A folder of this run under the shared work folder (models, published tables)."""
+        """A folder of this run under the shared work folder."""
         return scratch_path(self.spark, "runs", self.run_id, *parts)
 
+    def shared(self, *parts: str) -> str:
+        """A folder that all runs over the same raw folder use (published tables, model lists, stream progress)."""
+        return scratch_path(self.spark, "published", sinks.version_tag({"inputs": self.raw.base}), *parts)
+
+    @cached_property
+    def version(self) -> str:
+        """Names what a run computes: the raw files' metadata and the settings.
+
+        Tables given in place of files have no such metadata, so each run over them is a version of its own."""
+        paths = [f"{self.raw.base.rstrip('/')}/{t}.parquet" for t in RAW_TABLES]
+        parts = {"inputs": sinks.input_fingerprint(self.spark, paths), "settings": repr(self.settings)}
+        return sinks.version_tag(parts | ({"run": self.run_id} if self.raw.overrides else {}))
+
     def materialize(self, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` into the shared work folder when this run asks for it."""
         if not self._materialize:
@@ -87,11 +105,19 @@ class Pipeline:
     def select_cycles(self) -> DataFrame:
         return cycles.select_cycles(self.circuit_year_profile, self.anchor_cycles, self.backcast_schedule)
 
+    @cached_property
+    def non_cycle_work(self) -> DataFrame:
+        return self.select_cycles.filter("NOT is_cycle")
+
     @cached_property
     def cycle_history(self) -> DataFrame:
         h = cycles.cycle_history(self.applied_history, self.select_cycles, self.trim_start_month)
         return self.materialize(h)
 
+    @cached_property
+    def previous_cycle_links(self) -> DataFrame:
+        return self.cycle_history.select("circuit", "year", "prev_trim_yr")
+
     @cached_property
     def cycle_length(self) -> DataFrame:
         return self.materialize(schedule.cycle_length(self.backcast_schedule, self.cycle_history))
@@ -294,11 +320,26 @@ class Pipeline:
         """Rolled-forward features of every projected next cycle (saved for what-if runs)."""
         return self.materialize(models.rolled_forward(self.all_cycle_rows, self.next_cycle_years))
 
+    def _trained(self, kind: str, expert: bool) -> tuple[DataFrame, dict]:
+        """Summary and models by target. A run over the same inputs with the same settings loads what an earlier one saved."""
+        root, name, s = self.shared("models"), f"{kind}_models", self.settings
+        saved = sinks.reuse(self.spark, root, name, self.version)
+        if saved:
+            summary = self.spark.read.parquet(saved)
+            folders = {r["target"]: r["folder"] for r in summary.select("target", "folder").collect()}
+            return summary.drop("folder"), {t: PipelineModel.load(f) for t, f in folders.items()}
+        rows, features = self.work_training_rows, models.FORECAST_FEATURES
+        if expert:
+            rows, features = self.materialize(models.with_expert_estimates(rows, s.seed)), features + models.EXPERT_FEATURES
+        folder = self.scratch("models", kind)
+        summary, fitted = models.train_work_models(rows, features, s.model, s.seed, model_root=folder)
+        # the list is written last, so it never names a model that was not saved
+        sinks.publish(summary.withColumn("folder", F.concat(F.lit(f"{folder}/"), "target")), root, name, self.version)
+        return summary, fitted
+
     @cached_property
     def _work_models(self):
-        s = self.settings
-        return models.train_work_models(self.work_training_rows, models.FORECAST_FEATURES, s.model, s.seed,
-                                        model_root=self.scratch("models", "work"))
+        return self._trained("work", expert=False)
 
     @cached_property
     def train_work_models(self) -> DataFrame:
@@ -323,10 +364,7 @@ class Pipeline:
 
     @cached_property
     def _whatif_models(self):
-        s = self.settings
-        train = self.materialize(models.with_expert_estimates(self.work_training_rows, s.seed))
-        return models.train_work_models(train, models.FORECAST_FEATURES + models.EXPERT_FEATURES, s.model, s.seed,
-                                        model_root=self.scratch("models", "whatif"))
+        return self._trained("whatif", expert=True)
 
     @cached_property
     def train_whatif_models(self) -> DataFrame:

@@ -2,7 +2,8 @@
 job's result as a DataFrame.
 
 Every job builds a :class:`~trimwise.plans.pipeline.Pipeline` over the folder with the default
-settings and returns one of its tables; jobs that share intermediates share their plans.
+settings and returns one of its tables; jobs that share intermediates share their plans. Jobs whose
+table others read also publish it under ``spark.checkpoint.dir``, in place of the one before.
 """
 
 from __future__ import annotations
@@ -10,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trimwise.operators import crews, keys_report, scoring, weather
+from trimwise.plans import refresh
 from trimwise.plans.pipeline import Pipeline
 from trimwise.settings import QUICK, Settings
+from trimwise.sources import sinks
+from trimwise.streaming import ingest
 
 # The long model searches in these jobs use the quick preset: the full grid's shape and scoring with fewer
 # trees, draws and rounds. Build a Pipeline with ``Settings()`` for the full search.
@@ -22,9 +26,16 @@ def _p(spark: SparkSession, folder: str) -> Pipeline:
     return Pipeline(spark, folder, JOB_SETTINGS)
 
 
+def _published(p: Pipeline, name: str, table: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Replace the published table ``name`` by ``table`` and return it as stored."""
+    path = sinks.publish(table, p.shared("tables"), name, p.run_id, fmt=fmt)
+    return p.spark.read.schema(table.schema).format(fmt).load(path)
+
+
 # ingest and cycle history
 def timesheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).timesheet_rollup
+    p = _p(spark, folder)
+    return _published(p, "timesheet_rollup", p.timesheet_rollup)
 
 
 def history_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +43,8 @@ def history_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carryover_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).carryover
+    p = _p(spark, folder)
+    return _published(p, "carryover_map", p.carryover)
 
 
 def trim_start_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,11 +64,18 @@ def anchor_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_cycles(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).select_cycles
+    p = _p(spark, folder)
+    p.select_cycles = _published(p, "circuit_year_cycles", p.select_cycles)
+    _published(p, "non_cycle_work", p.non_cycle_work)
+    return p.select_cycles
 
 
 def cycle_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).cycle_history
+    p = _p(spark, folder)
+    p.cycle_history = _published(p, "cycle_history", p.cycle_history)
+    _published(p, "previous_cycle_links", p.previous_cycle_links)
+    _published(p, "trim_month_lookup", p.trim_start_month)
+    return p.cycle_history
 
 
 # schedule
@@ -138,7 +157,8 @@ def cumulative_outage_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 # weather
 def weather_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).weather
+    p = _p(spark, folder)
+    return _published(p, "weather_clean", p.weather)
 
 
 def nearest_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +208,8 @@ def similar_cycles_by_centre(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comparable_circuits(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).comparable_circuits
+    p = _p(spark, folder)
+    return _published(p, "comparable_circuits", p.comparable_circuits)
 
 
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +242,8 @@ def peer_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crew_productivity_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).crew_productivity_scoring
+    p = _p(spark, folder)
+    return _published(p, "crew_productivity_scoring", p.crew_productivity_scoring)
 
 
 # models
@@ -238,11 +260,14 @@ def train_work_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def circuit_work_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).circuit_work_forecast
+    p = _p(spark, folder)
+    p.forecast_features = _published(p, "next_cycle_rows", p.forecast_features)
+    return _published(p, "circuit_work_forecast", p.circuit_work_forecast)
 
 
 def circuit_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).circuit_summary
+    p = _p(spark, folder)
+    return _published(p, "circuit_summary", p.circuit_summary)
 
 
 def perturb_estimates(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +279,9 @@ def train_whatif_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whatif_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).whatif_forecast
+    """The forecast of every scenario, published as one JSON object each."""
+    p = _p(spark, folder)
+    return _published(p, "whatif_forecast", p.whatif_forecast, fmt="json")
 
 
 def nearest_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,11 +309,13 @@ def tune_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def circuit_failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).circuit_failure_forecast
+    p = _p(spark, folder)
+    return _published(p, "circuit_failure_forecast", p.circuit_failure_forecast)
 
 
 def circuit_failure_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).circuit_failure_bands
+    p = _p(spark, folder)
+    return _published(p, "circuit_failure_bands", p.circuit_failure_bands)
 
 
 def rebalance_outage_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,35 +341,36 @@ def approx_comparable_circuits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # streaming ingest and whole-program runs
+def _stream_folder(p: Pipeline, source: str) -> str:
+    """Where the stream over ``source`` keeps its progress and results, so that the next call goes on from there.
+
+    New files in a folder are read as they come; a source that is a single file is read anew once it is replaced."""
+    fs, path = sinks._fs(p.spark, source)
+    file = sinks.input_fingerprint(p.spark, [source]) if fs.getFileStatus(path).isFile() else None
+    return p.shared("streams", sinks.version_tag({"source": source, "file": file}))
+
+
 def timesheet_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the timesheet rollup stream over the exports until caught up; return the rollup table."""
-    from trimwise.streaming import ingest
-
-    p = _p(spark, folder)
-    root = p.scratch("stream", "tables")
-    ingest.run_timesheet_stream(spark, f"{folder.rstrip('/')}/timesheets.parquet", root, p.scratch("stream", "ts_checkpoint"))
-    return ingest.read_rollup(spark, root)
+    source = f"{folder.rstrip('/')}/timesheets.parquet"
+    root = _stream_folder(_p(spark, folder), source)
+    ingest.run_timesheet_stream(spark, source, f"{root}/tables", f"{root}/checkpoint")
+    return ingest.read_rollup(spark, f"{root}/tables")
 
 
 def weather_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the weather cleaning stream until caught up; return the cleaned table."""
-    from trimwise.streaming import ingest
-
-    p = _p(spark, folder)
-    out = p.scratch("stream", "weather")
-    ingest.run_weather_stream(spark, f"{folder.rstrip('/')}/weather_obs.parquet", out, p.scratch("stream", "wx_checkpoint"))
-    return spark.read.parquet(out)
+    source = f"{folder.rstrip('/')}/weather_obs.parquet"
+    root = _stream_folder(_p(spark, folder), source)
+    ingest.run_weather_stream(spark, source, f"{root}/weather", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/weather")
 
 
 def feature_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    from trimwise.plans import refresh
-
     p = _p(spark, folder)
-    return refresh.feature_tables_refresh(p, p.scratch("tables"))
+    return refresh.feature_tables_refresh(p, p.shared("features"))
 
 
 def run_all_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    from trimwise.plans import refresh
-
     p = _p(spark, folder)
-    return refresh.run_all_refresh(p, p.scratch("outputs"))
+    return refresh.run_all_refresh(p, p.shared("outputs"))

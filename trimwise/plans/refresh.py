@@ -4,7 +4,7 @@ Tables are stored through :mod:`trimwise.sources.sinks`: each is written to a fr
 version named after the run's inputs and settings, and becomes visible only once complete. A rerun
 after a stop finds the tables that were stored completely under the same version and skips them,
 so the stored contents end up as after an uninterrupted run; ``replace=True`` writes a new version
-of every table.
+of every table. What comes later in a run reads the stored tables.
 """
 
 from __future__ import annotations
@@ -14,89 +14,52 @@ from pyspark.sql import DataFrame
 from trimwise.plans.pipeline import Pipeline
 from trimwise.sources import sinks
 
-FEATURE_TABLES = [
-    "cycle_history", "circuit_register_clean", "gis_features", "cycle_weather_features", "outage_features",
-    "crew_cost_mix", "crews_per_week", "master_table",
-]
-PUBLISHED = [
+#: Stored name of each table and the pipeline's name for it, in the order of their making.
+FEATURE_TABLES = {
+    "cycle_history": "cycle_history", "circuit_register_clean": "circuit_register", "gis_features": "gis_features",
+    "cycle_weather_features": "cycle_weather_features", "outage_features": "outage_features",
+    "crew_cost_mix": "crew_cost_mix", "crews_per_week": "crews_per_week", "master_table": "master",
+}
+#: Intermediate tables that other jobs and analysts read.
+SIDE_TABLES = {
+    "timesheet_rollup": "timesheet_rollup", "carryover_map": "carryover", "non_cycle_work": "non_cycle_work",
+    "previous_cycle_links": "previous_cycle_links", "trim_month_lookup": "trim_start_month", "weather_clean": "weather",
+}
+PUBLISHED = {name: name for name in (
     "circuit_failure_forecast", "circuit_failure_bands", "crew_productivity_scoring", "circuit_work_forecast",
-    "circuit_summary", "comparable_circuits",
-]
-RAW_TABLES = [
-    "timesheets", "crew_lines", "trim_schedule", "circuit_register", "canopy_samples", "outages", "weather_obs",
-    "weather_stations", "substations",
-]
+    "circuit_summary", "comparable_circuits")}
 
 
 def run_version(p: Pipeline, replace: bool = False) -> str:
-    """Version name from the raw inputs' file metadata and the run settings.
-
-    Tables given in place of files have no such metadata, so each run over them is a version of its own."""
-    paths = [f"{p.raw.base.rstrip('/')}/{t}.parquet" for t in RAW_TABLES]
-    parts = {"inputs": sinks.input_fingerprint(p.spark, paths), "settings": repr(p.settings)}
-    if replace or p.raw.overrides:
-        parts["run"] = p.run_id
-    return sinks.version_tag(parts)
-
-
-def _feature_frames(p: Pipeline) -> dict[str, DataFrame]:
-    return {
-        "cycle_history": p.cycle_history, "circuit_register_clean": p.circuit_register,
-        "gis_features": p.gis_features, "cycle_weather_features": p.cycle_weather_features,
-        "outage_features": p.outage_features, "crew_cost_mix": p.crew_cost_mix,
-        "crews_per_week": p.crews_per_week, "master_table": p.master,
-    }
-
-
-def _store(p: Pipeline, frames: dict[str, DataFrame], root: str, version: str, fmt: str = "parquet") -> list[tuple]:
-    out = []
-    for name, df in frames.items():
-        path = sinks.publish(df, root, name, version, fmt=fmt)
-        out.append((name, p.spark.read.format(fmt).load(path).count()))
-    return out
-
-
-def _side_frames(p: Pipeline) -> dict[str, DataFrame]:
-    """Intermediate tables other jobs and analysts read: the timesheet rollup, the carry-over map,
-    the non-cycle work, the previous-cycle links, the trim-month lookup and the cleaned weather."""
-    return {
-        "timesheet_rollup": p.timesheet_rollup, "carryover_map": p.carryover,
-        "non_cycle_work": p.select_cycles.filter("NOT is_cycle"),
-        "previous_cycle_links": p.cycle_history.select("circuit", "year", "prev_trim_yr"),
-        "trim_month_lookup": p.trim_start_month, "weather_clean": p.weather,
-    }
+    """The version that a run stores its tables under; with ``replace``, one that no earlier run has used."""
+    return sinks.version_tag({"version": p.version, "run": p.run_id}) if replace else p.version
+
+
+def _store(p: Pipeline, tables: dict[str, str], root: str, version: str) -> DataFrame:
+    """Store each table that is not yet complete; one row per table with its rows."""
+    rows = []
+    for name, attribute in tables.items():
+        path = sinks.reuse(p.spark, root, name, version) or sinks.publish(getattr(p, attribute), root, name, version)
+        stored = p.spark.read.parquet(path)
+        setattr(p, attribute, stored)
+        rows.append((name, stored.count()))
+    return p.spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
 def store_side_tables(p: Pipeline, root: str, replace: bool = False) -> DataFrame:
-    rows = _store(p, _side_frames(p), root, run_version(p, replace))
-    return p.spark.createDataFrame(rows, "table_name string, rows bigint")
+    return _store(p, SIDE_TABLES, root, run_version(p, replace))
 
 
 def feature_tables_refresh(p: Pipeline, root: str, replace: bool = False) -> DataFrame:
     """Store the cycle history, feature tables and master table; one row per table with its rows."""
-    rows = _store(p, _feature_frames(p), root, run_version(p, replace))
-    return p.spark.createDataFrame(rows, "table_name string, rows bigint")
+    return _store(p, FEATURE_TABLES, root, run_version(p, replace))
 
 
 def run_all_refresh(p: Pipeline, root: str, replace: bool = False) -> DataFrame:
     """Features first, then reliability, crew scoring, work forecast and comparables, each
     published; the next-cycle rows are stored for what-if runs. One row per published table."""
-    version = run_version(p, replace)
-    _store(p, _side_frames(p), f"{root.rstrip('/')}/side", version)
-    _store(p, _feature_frames(p), f"{root.rstrip('/')}/features", version)
-    published = {
-        "circuit_failure_forecast": p.circuit_failure_forecast, "circuit_failure_bands": p.circuit_failure_bands,
-        "crew_productivity_scoring": p.crew_productivity_scoring, "circuit_work_forecast": p.circuit_work_forecast,
-        "circuit_summary": p.circuit_summary, "comparable_circuits": p.comparable_circuits,
-    }
-    rows = _store(p, published, f"{root.rstrip('/')}/published", version)
-    sinks.publish(p.forecast_features, f"{root.rstrip('/')}/whatif", "next_cycle_rows", version)
-    return p.spark.createDataFrame(rows, "output_name string, rows bigint")
-
-
-def publish_whatif(p: Pipeline, root: str) -> str:
-    """Write one JSON object per what-if scenario result."""
-    return sinks.write_json_lines(p.whatif_forecast, root, "whatif_forecast", run_version(p, replace=True))
-
-
-__all__ = ["feature_tables_refresh", "run_all_refresh", "store_side_tables", "publish_whatif"]
+    version, root = run_version(p, replace), root.rstrip("/")
+    _store(p, SIDE_TABLES, f"{root}/side", version)
+    _store(p, FEATURE_TABLES, f"{root}/features", version)
+    _store(p, {"next_cycle_rows": "forecast_features"}, f"{root}/whatif", version)
+    return _store(p, PUBLISHED, f"{root}/published", version).withColumnRenamed("table_name", "output_name")

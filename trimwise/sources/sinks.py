@@ -41,14 +41,20 @@ def complete_attempt(spark: SparkSession, root: str, name: str, version: str) ->
     return None
 
 
+def reuse(spark: SparkSession, root: str, name: str, version: str) -> str | None:
+    """Make a version that was written completely the current one; None if there is none."""
+    done = complete_attempt(spark, root, name, version)
+    if done:
+        _make_current(spark, root, name, done)
+    return done
+
+
 def publish(df: DataFrame, root: str, name: str, version: str, fmt: str = "parquet", skip_complete: bool = True) -> str:
     """Write ``df`` as version ``version`` of table ``name``; return the folder holding it."""
     spark = df.sparkSession
-    if skip_complete:
-        done = complete_attempt(spark, root, name, version)
-        if done:
-            _make_current(spark, root, name, done)
-            return done
+    done = reuse(spark, root, name, version) if skip_complete else None
+    if done:
+        return done
     path = f"{root.rstrip('/')}/{name}/v={version}/a={uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if fmt == "json":
