@@ -1,8 +1,9 @@
 """Removal of passages that occur more than once in a corpus, word for word.
 
-The search works level by level. Short windows come first: of each full window, only the 9-word part with
-the smallest hash is looked up, and equal windows always choose equal parts. Windows whose part occurs once
-cannot repeat and drop out; the others are extended to the full length and looked up again.
+The search doubles the length from level to level. Of each window of 35 words, the part of half that length with
+the smallest hash is looked up first; equal windows always choose equal parts. Windows whose part occurs once
+cannot repeat and drop out; the others are extended to twice the part's length and looked up again. No level follows,
+as every word of a longer repeat lies in a repeated window of 35 words.
 
 A look-up deals packed hashes by value, after duplicates within a task are gone, so neither a passage found
 in a third of all documents nor a very long document burdens one task.
@@ -102,15 +103,16 @@ def _kept_text(words: Words, kept: np.ndarray) -> pa.Array:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 35, part: int = 9) -> DataFrame:
+                             window: int = 35) -> DataFrame:
     """Per document: ``id_col``, ``n_words``, ``n_removed`` and ``kept_text``.
 
     A word goes if it lies in a run of ``window`` words that also starts anywhere else in ``docs``, the same
-    document included. Windows are judged on the input, so all copies of a passage go. ``kept_text``
+    document included; a repeated row counts as another document. Windows are judged on the input, so all copies of a passage go. ``kept_text``
     joins the other words by one space. Words are runs of anything but ASCII white space and stay unchanged. A
     null or blank text has no words and an empty ``kept_text``; a text shorter than ``window`` stays whole. Other
-    columns are ignored; ids must be unique.
+    columns are ignored.
     """
+    part = (window + 1) // 2
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups, buckets = 1 + size // GROUP_BYTES, 1 + size // (4 * GROUP_BYTES)
