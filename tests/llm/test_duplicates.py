@@ -59,6 +59,13 @@ def test_near_duplicates_match_all_pairs(spark, block):
     assert all(r.kept == (r.class_id == i) for i, r in got.items())
 
 
+def test_near_duplicates_of_repeated_rows(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(4, text), (4, text), (7, text + " more"), (8, None), (8, None), (9, "other words"), (None, text)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([(4, 4, 2, True), (4, 4, 2, True), (7, 4, 2, False), (8, 8, 0, True), (8, 8, 0, True), (9, 9, 0, True), (None, None, 0, True)])
+
+
 def test_repeated_passages_match_all_windows(spark):
     rng = random.Random(3)
     words = [f"v{i}é" for i in range(500)]

@@ -43,8 +43,10 @@ def _signatures(n: int):
             for rows in slices(batch, "text"):
                 words = Words(rows.column("text"))
                 grams, first = ngrams(words, n)
-                full = np.flatnonzero(np.diff(first))
+                blank = np.diff(first) == 0
+                full = np.flatnonzero(~blank)
                 if not len(full):
+                    yield pa.RecordBatch.from_arrays([rows.column("id"), pa.nulls(len(blank), pa.int64()), pa.nulls(len(blank), pa.binary())], ["id", "content", "sketch"])
                     continue
                 begin = first[full]
                 low = (grams >> np.uint64(32)).astype(np.uint32)
@@ -54,9 +56,10 @@ def _signatures(n: int):
                     sketch[:, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(24)
                 order = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], words.counts)
                 placed = np.add.reduceat(mix(words.hashes + order.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)), words.first[full])
+                place = pa.array(np.cumsum(~blank) - 1, mask=blank)
                 yield pa.RecordBatch.from_arrays([
-                    rows.column("id").take(pa.array(full)), pa.array(placed.view(np.int64)),
-                    pa.array([bytes(x) for x in sketch], pa.binary())], ["id", "content", "sketch"])
+                    rows.column("id"), pa.array(placed.view(np.int64)).take(place),
+                    pa.array([bytes(x) for x in sketch], pa.binary()).take(place)], ["id", "content", "sketch"])
 
     return signed
 
@@ -99,6 +102,8 @@ def _candidates(depth: int, threshold: float):
 
 def _verify(n: int, threshold: float):
     def compare(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        once = np.unique(rows["rep"], return_index=True)[1]
+        rows = {c: v[once] for c, v in rows.items()}  # a repeated row brings its text twice
         ids, copies, own, within = rows["rep"], rows["copies"], rows["block"] == rows["low"], rows["low"][0] == rows["high"][0]
         grams, first = ngrams(Words(pa.array(rows["text"], pa.large_string())), n)
         doc = np.repeat(np.arange(len(ids)), np.diff(first))
@@ -138,7 +143,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``threshold``. ``n_links`` counts all other documents linked directly, copies included.
     ``class_id`` is the smallest id that can be reached by links, and ``kept`` marks that document.
     A text of fewer than ``n`` words counts as a single n-gram. A null, empty or blank text links
-    with nothing. Columns other than the two named are ignored; ids must be unique integers.
+    with nothing. A repeated row counts as a copy and gives a row of its own; a row without an id links with nothing. Columns
+    other than the two named are ignored; one id must not stand for different texts.
 
     Prefixes are shortened until the share of similar pairs found, estimated from the similarities
     seen, reaches ``recall``; the shortest prefix used finds 99 % of pairs right at similarity 0.8.
@@ -146,7 +152,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(docs.mapInArrow(_signatures(n), "id long, content long, sketch binary"))
-    texts = stored(signed.groupBy("content").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")))
+    texts = stored(signed.filter("content IS NOT NULL AND id IS NOT NULL").groupBy("content").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")))
     lots = 1 + texts.count() // LOT
 
     for depth in (8, 6):
@@ -163,8 +169,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = components(links).withColumnRenamed("node", "rep")
     counts = links.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     texts = texts.select("content", "rep", "copies").join(classes, "rep", "left").join(counts, "rep", "left")
-    rows = signed.select("id", "content").join(texts, "content")
-    rows = docs.select("id").join(rows, "id", "left")
+    alone = F.col("content").isNull() | F.col("id").isNull()
+    rows = signed.select("id", "content")
+    rows = rows.filter(~alone).join(texts, "content").unionByName(rows.filter(alone), allowMissingColumns=True)
     found = F.coalesce("component", "rep", "id")
     return rows.select(F.col("id").alias(id_col), found.alias("class_id"),
-                       F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"), (found == F.col("id")).alias("kept"))
+                       F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"), found.eqNullSafe(F.col("id")).alias("kept"))
