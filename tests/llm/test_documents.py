@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trimwise.llm import domain_scores, language, secret_scan
 from trimwise.llm.contamination import benchmark_matches
-from trimwise.llm.licenses import GUARANTEE, find_licenses
+from trimwise.llm.licenses import GUARANTEE, find_licenses, known_notices
 from trimwise.llm.packing import pack, packing_plan, tokenized_pieces
 from trimwise.llm.web_archive import derivatives, digest, plain_text, record_bytes
 
@@ -74,6 +74,29 @@ def test_licences_in_any_spelling(spark):
     assert found == {(0, "MIT", 0), (1, "Apache-2.0", 5000), (5, "GPL-3.0", 2), (6, "CC-BY-NC-4.0", 0)}
 
 
+def test_licence_texts_and_file_headers(spark):
+    """Usual wordings, with other names and line marks, as they stand in source files."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
+        copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+        is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be
+        included in all copies or substantial portions of the Software."""
+    gpl = """# This program is free software; you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation; either version 2 of the License, or
+        # (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: * Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer. * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution."""
+    name = " * Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    full = next(x for x in known_notices()["GPL-3.0"] if len(x) > 20_000)
+    texts = ["Licensed under the MIT License", "a b c " + mit, gpl, bsd, bsd + name, isc, "some words " * 50 + full, mit + " between " * 300 + gpl, "the permission of the owner is granted to any person"]
+    found = {(r.doc_id, r.license) for r in find_licenses(_docs(spark, texts)).collect()}
+    assert found == {(0, "MIT"), (1, "MIT"), (2, "GPL-2.0"), (3, "BSD-2-Clause"), (4, "BSD-3-Clause"), (5, "ISC"), (6, "GPL-3.0"), (7, "MIT"), (7, "GPL-2.0")}
+
+
 def test_secrets_and_false_positives(spark):
     """All credentials here are made up for the test."""
     findings = secret_scan.example_findings(spark)
