@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from trimwise.llm.near_duplicates import near_duplicates
+from trimwise.llm.near_duplicates import chance, near_duplicates, prefix_length
 from trimwise.llm.repeated_passages import remove_repeated_passages
 from trimwise.llm.vector_duplicates import link_similar_vectors
 
@@ -59,6 +59,20 @@ def test_near_duplicates_match_all_pairs(spark, block):
     assert all(r.kept == (r.class_id == i) for i, r in got.items())
 
 
+@pytest.mark.parametrize("blocks_of_copies", [0, 1])
+def test_pairs_at_the_threshold_are_found_beside_many_close_copies(spark, blocks_of_copies):
+    """400 separate pairs at a similarity of 0.80 to 0.81, with and without a group of 300 very close copies."""
+    assert all(chance(t, prefix_length(t, 0.99)) >= 0.99 for t in (0.7, 0.8, 0.9))
+    texts = []
+    for p in range(400):
+        base = [f"p{p}w{i}" for i in range(204)]
+        texts += [" ".join(base), " ".join(base[:182] + [f"q{p}w{i}" for i in range(22)])]
+    close = [f"c{i}" for i in range(400)]
+    texts += [" ".join(close[:399] + [f"end{i}"]) for i in range(300 * blocks_of_copies)]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert got.filter("doc_id < 800 and n_links = 1").count() >= 2 * 0.98 * 400
+
+
 def test_near_duplicates_of_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(200))
     rows = [(4, text), (4, text), (7, text + " more"), (8, None), (8, None), (9, "other words"), (None, text)]

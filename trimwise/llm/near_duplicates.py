@@ -1,8 +1,8 @@
 """Near-duplicate documents: pairs whose sets of word n-grams have a high Jaccard similarity.
 
 Candidates come from a MinHash forest. Each document has one short hash label per tree; sorted, the
-labels of a tree form a prefix trie, and documents below one node share a prefix. The search starts
-with long prefixes and shortens them until the expected share of found pairs reaches the target.
+labels of a tree form a prefix trie, and documents below one node share a prefix. Prefixes are as long as
+they can be while a pair just at the threshold is still found with the chance asked for.
 Candidates are then compared on their full n-gram sets.
 """
 
@@ -37,6 +37,16 @@ def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[whole], counts
 
 
+def chance(similarity: float, depth: int) -> float:
+    """Chance that a pair of this similarity shares a prefix of ``depth`` hashes in one tree at least."""
+    return 1 - (1 - similarity ** depth) ** TREES
+
+
+def prefix_length(threshold: float, recall: float) -> int:
+    """The longest prefix that finds a pair right at the threshold with a chance of ``recall``, or else the shortest."""
+    return next((d for d in range(DEPTH, 1, -1) if chance(threshold, d) >= recall), 1)
+
+
 def _signatures(n: int):
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,17 +95,13 @@ def _candidates(depth: int, threshold: float):
     def compare(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         tree, within, ids = rows["tree"][0], rows["low"][0] == rows["high"][0], rows["rep"]
         sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(ids), -1)
-        a, b, same = _alike(sketch, rows["block"] == rows["low"], within, int((threshold - 0.15) * sketch.shape[1]))
+        a, b, _ = _alike(sketch, rows["block"] == rows["low"], within, int((threshold - 0.15) * sketch.shape[1]))
         new = np.ones(len(a), bool)
         for t in range(tree):  # a pair counts in the first tree where it meets
             new &= (sketch[a, t * DEPTH: t * DEPTH + depth] != sketch[b, t * DEPTH: t * DEPTH + depth]).any(axis=1)
-        similarity = same[new] / sketch.shape[1]
-        close = similarity[similarity >= threshold]
-        found, expected = np.zeros(len(ids)), np.zeros(len(ids))
-        found[0], expected[0] = len(close), (1 / (1 - (1 - close ** depth) ** TREES)).sum()
-        root = smallest_linked(ids, a, b)
-        keep = (root != ids) | (found > 0)
-        return {"a": ids[keep], "b": root[keep], "found": found[keep], "expected": expected[keep]}
+        root = smallest_linked(ids, a[new], b[new])
+        keep = root != ids
+        return {"a": ids[keep], "b": root[keep]}
 
     return compare
 
@@ -146,8 +152,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with nothing. A repeated row counts as a copy and gives a row of its own; a row without an id links with nothing. Columns
     other than the two named are ignored; one id must not stand for different texts.
 
-    Prefixes are shortened until the share of similar pairs found, estimated from the similarities
-    seen, reaches ``recall``; the shortest prefix used finds 99 % of pairs right at similarity 0.8.
+    A pair right at ``threshold`` is found with a chance of ``recall`` at least, whatever other pairs there are.
     Equal texts are compared once. Large groups are compared as pairs of blocks of ``block`` texts.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -155,13 +160,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = stored(signed.filter("content IS NOT NULL AND id IS NOT NULL").groupBy("content").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")))
     lots = 1 + texts.count() // LOT
 
-    for depth in (8, 6):
-        labels = texts.select("rep", F.posexplode(F.array(*[F.substring("sketch", t * DEPTH + 1, depth) for t in range(TREES)])).alias("tree", "prefix"))
-        met = paired_blocks(labels, ["tree", "prefix"], "rep", 4 * block).join(texts.select("rep", "sketch"), "rep")
-        edges = stored(compare_groups(met, ["tree", "prefix"], _candidates(depth, threshold), "a long, b long, found double, expected double", lots))
-        found = edges.agg(F.sum("found"), F.sum("expected")).first()
-        if (found[0] or 0) >= recall * (found[1] or 0):
-            break
+    depth = prefix_length(threshold, recall)
+    labels = texts.select("rep", F.posexplode(F.array(*[F.substring("sketch", t * DEPTH + 1, depth) for t in range(TREES)])).alias("tree", "prefix"))
+    met = paired_blocks(labels, ["tree", "prefix"], "rep", 4 * block).join(texts.select("rep", "sketch"), "rep")
+    edges = stored(compare_groups(met, ["tree", "prefix"], _candidates(depth, threshold), "a long, b long", lots))
 
     near = components(edges).withColumnRenamed("node", "rep").join(texts.select("rep", "copies"), "rep")
     near = paired_blocks(near, ["component"], "rep", block).join(docs.withColumnRenamed("id", "rep"), "rep")
