@@ -114,6 +114,17 @@ def test_secrets_and_false_positives(spark):
     assert {r.doc_id: r.text for r in cleaned.collect()} == dict(enumerate(texts)) | {0: 'set token = "<secret>" here and token = "<secret>" there'}
 
 
+def test_every_secret_of_a_run_without_white_space(spark):
+    """All credentials here are made up for the test."""
+    keys = ["9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "60303ae22b998861bce3b28f33eec1be758a213c", "fd61a03af4f77d870fc21e05e7e80678095c92d8"]
+    texts = [f'{{"api_key":"{keys[0]}","user":"x","password":"{keys[1]}"}}', f"https://host1.example.com/v1/items?api_key={keys[2]}", f'secret_token=["{keys[0]}","{keys[1]}","{keys[2]}"]']
+    docs = _docs(spark, texts)
+    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.example_findings(spark))).cache()
+    assert {(r.doc_id, r.value) for r in found.collect()} >= {(0, keys[0]), (0, keys[1]), (1, keys[2]), *((2, k) for k in keys)}
+    cleaned = {r.doc_id: r.text for r in secret_scan.redact(docs, found).collect()}
+    assert not [k for k in keys for t in cleaned.values() if k in t]
+
+
 def test_archive_records_link_to_their_response(spark):
     page = "<html><head><title>A &amp; B</title><style>p{}</style></head><body><p>One  <b>two</b></p><script>x</script><div>3 &lt; 4</div></body></html>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Own: 1\r\n\r\n" + page.encode("latin-1")

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHAPE = r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*[0-9])[A-Za-z0-9_+/=.-]{16,}"
@@ -75,7 +75,7 @@ def train(findings: DataFrame, seed: int = 7) -> PipelineModel:
 def find_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per candidate: ``id_col``, ``word`` (its position), ``value``, ``probability`` and ``is_secret``.
 
-    A candidate is a run of 16 or more letters, digits and ``_+/=.-`` with a digit in it. Repeated values each give a row. Null and
+    A candidate is a run of 16 or more letters, digits and ``_+/=.-`` with a digit in it; text without white space may hold many. Repeated values each give a row. Null and
     empty texts give none. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").rlike(SHAPE))
@@ -84,11 +84,18 @@ def find_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
     found = words.select("id", "words", F.explode(at).alias("word"))
     own = F.element_at("words", F.col("word"))
     left = F.slice("words", F.greatest(F.col("word") - 3, F.lit(1)), F.least(F.col("word") - 1, F.lit(3)))
-    value = F.regexp_extract(own, SHAPE, 0)
-    # a name and its value may be one word, as in password=...
-    name = F.regexp_extract(value, r"^([A-Za-z_.-]+=)[^=]", 1)
-    found = found.select("id", (F.col("word") - 1).alias("word"), F.substring(value, F.length(name) + 1, F.length(value)).alias("value"),
-                         F.concat(F.array_join(left, " "), F.lit(" "), F.regexp_extract(own, rf"^(.*?){SHAPE}", 1), name).alias("before"))
+    # what stands before each candidate of a word, from the last one on
+    between = F.split(own, SHAPE, -1)
+    found = found.withColumn("key", F.monotonically_increasing_id()).withColumn("candidates", F.arrays_zip(F.regexp_extract_all(own, F.lit(SHAPE), F.lit(0)).alias("value"), F.slice(between, 1, F.size(between) - 1).alias("between")))
+    found = found.select("id", "key", "word", F.array_join(left, " ").alias("left"), F.posexplode("candidates").alias("n", "candidate")).select("*", "candidate.*")
+    # a name and its value may be one candidate, as in password=...
+    name = F.regexp_extract("value", r"^([A-Za-z_.-]+=)[^=]", 1)
+    found = found.withColumn("name", name).withColumn("before", F.concat(F.when(F.col("n") == 0, F.concat("left", F.lit(" "))).otherwise(""), "between", "name"))
+    # in a list of values only the first follows the name
+    named = F.last(F.when((F.col("n") == 0) | F.col("before").rlike("[A-Za-z]"), F.col("before")), ignorenulls=True).over(Window.partitionBy("key").orderBy("n"))
+    found = found.withColumn("named", named)
+    found = found.select("id", (F.col("word") - 1).alias("word"), F.substring(F.col("value"), F.length("name") + 1, F.length("value")).alias("value"),
+                         F.when(F.col("named") == F.col("before"), F.col("before")).otherwise(F.concat("named", "before")).alias("before"))
     found = model.transform(with_features(found)).withColumn("probability", vector_to_array("probability")[1])
     return found.select(F.col("id").alias(id_col), "word", "value", "probability", (F.col("probability") > 0.5).alias("is_secret"))
 
