@@ -66,6 +66,17 @@ def test_benchmark_questions_with_other_values(spark):
     assert found == {(0, 0, False), (1, 0, True), (5, 3, False), (6, 0, False)}
 
 
+def test_short_and_edited_benchmark_questions(spark):
+    items = ["how many legs does a common garden spider have", "what colour is the sky", "a baker sells 3 loaves and 5 rolls every morning before the small shop by the river opens its doors",
+             "which of these seven rivers is the longest one that flows north into the cold sea"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    words = items[3].split()
+    edited = [" ".join(words[:8] + ["biggest"] + words[9:]), " ".join(words[:8] + ["very"] + words[8:]), " ".join(words[:8] + words[9:])]
+    texts = ["w " * k + items[0] + " x" for k in range(4)] + ["w " * k + items[1] for k in range(4)] + [items[2].replace("3", "4").replace("5", "4")] + edited + ["what colour is the sea", " ".join(words[:9])]
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(_docs(spark, texts), benchmark).collect()}
+    assert found == {*((k, 0) for k in range(4)), *((k, 1) for k in range(4, 8)), (8, 2), (9, 3), (10, 3), (11, 3)}
+
+
 def test_licences_in_any_spelling(spark):
     assert GUARANTEE > 0.99
     texts = ["RELEASED under the   mit-license", "x " * 5000 + "Licensed under the Apache License, Version 2.0. " + "y " * 50, "a license to print money",

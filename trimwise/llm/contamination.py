@@ -1,9 +1,10 @@
-"""Documents that hold benchmark questions, also with other numbers, names and units filled in.
+"""Documents that hold benchmark questions, also with other numbers, names and units filled in, or lightly edited.
 
 Numbers, names and units become typed placeholders, in questions and documents alike. Windows of the
-resulting templates are joined by hash. Documents are looked up at every fourth word, questions at every word, so a
-copied question always meets itself. For documents found so, all windows along one alignment are
-compared, and each value of the question must stand for one value of the document throughout.
+resulting templates are joined by hash, from every word on, so a copied question always meets itself. Where
+a window matches, the whole question is laid beside the document and compared word by word. Words put in or
+left out shift the rest, so matches at neighbouring positions are added up. Each value of the question must stand for
+one value of the document throughout.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from trimwise.llm.graph import stored
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"  # private characters, so no text holds them
 UNITS = ["mm", "cm", "m", "km", "inches", "feet", "miles", "g", "kg", "pounds", "ml", "l", "litres", "liters", "seconds", "minutes",
          "hours", "days", "weeks", "months", "years", "percent", "%", "dollars", "euros", "degrees"]
-WINDOW, STRIDE = 8, 4
+WINDOW = 8
+RUN = 3  # equal words in a row that count; single ones may be chance
 BROADCAST_WINDOWS = 2_000_000
 
 
@@ -35,11 +37,14 @@ def template_words(text: Column) -> Column:
     return F.split(F.lower(text), " ")
 
 
-def _windows(words: str, stride: int) -> Column:
-    """(at, hash) of the word windows that are at least half plain words."""
-    count = F.floor((F.size(words) - WINDOW) / stride)
-    at = F.when(F.size(words) >= WINDOW, F.transform(F.sequence(F.lit(0).cast("long"), count), lambda i: (i * stride).cast("int")))
-    return F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
+def _windows(words: Column, length: int) -> Column:
+    """(at, hash) of the windows of ``length`` words."""
+    at = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length))
+    return F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, length)).alias("hash")))
+
+
+def _is_value(word: Column) -> Column:
+    return word.isin(NUMBER, NAME, UNIT)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -47,36 +52,45 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """One row per document and question found in it: ids, ``word`` (where the question would start), ``coverage``
     and ``changed`` (whether values differ from the question's, whatever their case).
 
-    A question counts as found if at least ``coverage`` of its windows of 8 template words match along one alignment
-    and its values map one to one to the document's. Windows that are mostly placeholders do not count. Null or
-    empty texts, and questions without a usable window, match nothing. Repeated questions each give
-    rows of their own. Other columns are ignored.
+    A question counts as found if at least ``coverage`` of its template words stand in the document in their order, 8 of them
+    in a row somewhere, and each of its values maps to one value of the document. A question of fewer than 8 words must
+    be there as a whole. Windows that are mostly placeholders find nothing on their own. Null or
+    empty texts match nothing. Repeated questions each give rows of their own. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     # each question also as it reads in capitals, where its names are plain words
-    items = benchmark.filter(F.col(item_text).isNotNull()).select(F.col(item_col).alias("item"), F.explode(F.array(item_text, F.upper(item_text))).alias("text"))
-    items = items.select("item", raw_words(F.lower("text")).alias("item_raw"), template_words(F.col("text")).alias("item_words"))
-    items = items.withColumn("window", F.explode(_windows("item_words", 1)))
-    plain = F.filter(F.slice("item_words", F.col("window.at") + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT))
-    items = items.filter(F.size(plain) * 2 >= WINDOW).select("item", F.col("window.hash").alias("hash"), F.col("window.at").alias("item_at"), F.slice("item_raw", F.col("window.at") + 1, WINDOW).alias("item_raw"))
-    items = stored(items.distinct())
-    small = items.count() <= BROADCAST_WINDOWS
-    keys = items.select("hash", "item").distinct()
-
-    looked_up = docs.select("doc", template_words(F.col("text")).alias("words")).select("doc", F.explode(_windows("words", STRIDE)["hash"]).alias("hash"))
-    suspects = stored(looked_up.join(F.broadcast(keys) if small else keys, "hash").select("doc", "item").distinct())
-
-    texts = docs.join(suspects.select("doc").distinct(), "doc").select("doc", raw_words(F.lower("text")).alias("raw"), template_words(F.col("text")).alias("words"))
-    texts = texts.select("doc", "raw", "words", F.explode(_windows("words", 1)).alias("window"))
-    texts = texts.select("doc", F.col("window.hash").alias("hash"), F.col("window.at").alias("at"), F.slice("words", F.col("window.at") + 1, WINDOW).alias("words"), F.slice("raw", F.col("window.at") + 1, WINDOW).alias("raw"))
-    met = texts.join(F.broadcast(items) if small else items, "hash")
-    slots = F.filter(F.arrays_zip("words", "item_raw", "raw"), lambda s: s["words"].isin(NUMBER, NAME, UNIT))
-    slots = F.transform(slots, lambda s: F.struct(s["item_raw"].alias("asked"), s["raw"].alias("given")))
-    found = met.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("word")).agg(
-        F.countDistinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-    size = items.groupBy("item").agg(F.countDistinct("item_at").alias("windows"))
-    pairs = F.size("slots")
-    one_to_one = (F.size(F.array_distinct("slots.asked")) == pairs) & (F.size(F.array_distinct("slots.given")) == pairs)
-    found = found.join(F.broadcast(size) if small else size, "item").filter((F.col("n") >= coverage * F.col("windows")) & one_to_one)
-    return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "word", (F.col("n") / F.col("windows")).alias("coverage"),
-                        F.exists("slots", lambda s: s["asked"] != s["given"]).alias("changed"))
+    items = benchmark.filter(F.col(item_text).rlike(r"\S")).select(F.col(item_col).alias("item"), F.explode(F.array_distinct(F.array(item_text, F.upper(item_text)))).alias("text"))
+    items = stored(items.select(F.monotonically_increasing_id().alias("question"), "item", raw_words(F.lower("text")).alias("item_raw"), template_words(F.col("text")).alias("item_words")))
+    length = F.least(F.size("item_words"), F.lit(WINDOW))
+    lengths = sorted(r[0] for r in items.select(length).distinct().collect())  # 8 at most
+    window = F.coalesce(*[F.when(length == n, _windows(F.col("item_words"), n)) for n in lengths]) if lengths else F.lit(None).cast("array<struct<at:int,hash:bigint>>")
+    keys = items.select("question", "item_words", length.alias("length"), F.explode(window).alias("window"))
+    plain = F.filter(F.slice("item_words", F.col("window.at") + 1, F.col("length")), lambda w: ~_is_value(w))
+    keys = stored(keys.filter(F.size(plain) * 2 >= F.col("length")).select("question", F.col("window.hash").alias("hash"), F.col("window.at").alias("item_at")))
+    small = keys.count() <= BROADCAST_WINDOWS
+    near = (lambda df: F.broadcast(df)) if small else (lambda df: df)
+
+    looked_up = docs.select("doc", template_words(F.col("text")).alias("words"))
+    looked_up = looked_up.select("doc", F.explode(F.concat(*[F.coalesce(_windows(F.col("words"), n), F.array()) for n in lengths]) if lengths else window).alias("window"))
+    met = looked_up.select("doc", F.col("window.hash").alias("hash"), F.col("window.at").alias("at")).join(near(keys), "hash")
+    met = stored(met.select("doc", "question", (F.col("at") - F.col("item_at")).alias("word")).distinct())
+
+    texts = docs.join(met.select("doc").distinct(), "doc").select("doc", raw_words(F.lower("text")).alias("raw"), template_words(F.col("text")).alias("words"))
+    laid = texts.join(met, "doc").join(near(items), "question")
+    size = F.size("item_words")
+    run = F.least(size, F.lit(RUN))
+    same = lambda s, at: F.when(s + at >= 0, F.slice("item_words", s + 1, run) == F.slice("words", F.greatest(s + at, F.lit(0)) + 1, run)).otherwise(False)
+    in_run = lambda i, at: F.exists(F.sequence(F.greatest(i - run + 1, F.lit(0)), F.least(i, size - run)), lambda s: same(s, at))
+    # words put in or left out shift the rest; a word counts where it is least shifted
+    reach = F.floor((1 - coverage) * size + 1e-9).cast("int")
+    shifts = F.when(reach > 0, F.flatten(F.transform(F.sequence(F.lit(0), reach), lambda d: F.array_distinct(F.array(d, -d))))).otherwise(F.array(F.lit(0)))
+    placed = F.aggregate(shifts, F.array().cast("array<struct<i:int,at:int>>"), lambda done, d: F.concat(done, F.transform(
+        F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~F.array_contains(done["i"], i) & in_run(i, F.col("word") + d)), lambda i: F.struct(i.alias("i"), (F.col("word") + d).alias("at")))))
+    laid = laid.withColumn("placed", placed).filter(F.size("placed") >= coverage * size)
+    slots = F.transform(F.filter("placed", lambda p: _is_value(F.get("item_words", p["i"]))), lambda p: F.struct(F.get("item_raw", p["i"]).alias("asked"), F.get("raw", p["i"] + p["at"]).alias("given")))
+    found = laid.select("doc", "item", "word", size.alias("size"), F.size("placed").alias("n"), F.array_distinct(slots).alias("slots"))
+    one_each = F.size(F.array_distinct("slots.asked")) == F.size("slots")
+    found = found.filter(one_each)
+    changed = F.exists("slots", lambda s: s["asked"] != s["given"])
+    best = found.groupBy("doc", "item").agg(F.max(F.struct((F.col("n") / F.col("size")).alias("coverage"), (~changed).alias("same"), (-F.col("word")).alias("before"))).alias("best"))
+    return best.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), (-F.col("best.before")).alias("word"), "best.coverage", (~F.col("best.same")).alias("changed"))
