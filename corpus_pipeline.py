@@ -14,29 +14,44 @@ from trimwise.llm.near_duplicates import near_duplicates
 from trimwise.llm.queries import packed_documents
 from trimwise.session import scratch_path
 
+ROW = "__row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, as ids may be missing or repeated; stored, so that the numbers stay."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those that fit none of the languages in the corpus."""
     models = language.train(docs.filter(~language.held_out(F.col("doc_id"))))
-    rejected = language.identify(docs, models).filter("rejected").select("doc_id")
-    return docs.join(stored(rejected), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    rejected = language.identify(rows, models, id_col=ROW).filter("rejected").select(ROW)
+    return rows.join(stored(rejected), ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near duplicates."""
-    return docs.join(stored(near_duplicates(docs).filter("not kept").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each class of near duplicates, the one with the smallest id."""
+    rows = keyed(docs)
+    classes = near_duplicates(rows, id_col=ROW).filter("n_links > 0").select(ROW, "class_id").join(rows.select(ROW, "doc_id"), ROW)
+    classes = stored(classes.select("class_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("row")))
+    kept = classes.groupBy("class_id").agg(F.min("row").alias("row")).select(F.col(f"row.{ROW}").alias(ROW))
+    dropped = classes.select(F.col(f"row.{ROW}").alias(ROW)).join(kept, ROW, "left_anti")
+    return rows.join(stored(dropped), ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark question, also with other values."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.join(stored(benchmark_matches(docs, benchmark).select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    return rows.join(stored(benchmark_matches(rows, benchmark, id_col=ROW).select(ROW).distinct()), ROW, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets by a placeholder and keeps every document."""
-    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.example_findings(spark)))
-    cleaned = secret_scan.redact(docs, stored(found.filter("is_secret")))
+    rows = keyed(docs)
+    found = secret_scan.find_secrets(rows, secret_scan.train(secret_scan.example_findings(spark)), id_col=ROW)
+    cleaned = secret_scan.redact(rows, stored(found.filter("is_secret")), id_col=ROW).select(docs.columns)
     return cleaned.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType))
 
 

@@ -208,3 +208,19 @@ def test_pipeline_stages_on_odd_rows(spark, data_dir):
     packed = corpus_pipeline.run(spark, folder)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     assert packed.join(docs, "doc_id", "left_anti").count() == 0
+
+
+def test_stages_act_on_rows_without_id_and_on_repeated_rows(spark, tmp_path):
+    """The credential here is made up for the test."""
+    import corpus_pipeline
+
+    question = "which of these seven rivers is the longest one that flows north into the cold sea"
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(i, t, 1) for i, t in [(3, text), (3, text), (None, text), (None, "so " + question), (None, f'set token = "{key}" here'), (5, "other words")]], "doc_id long, text string, n_chars int")
+    rows = lambda stage: sorted((r.doc_id or 0, r.text) for r in stage(spark, docs, str(tmp_path)).collect())
+    assert [x for x in rows(corpus_pipeline.drop_near_duplicates) if x[1] == text] == [(3, text)]
+    assert len(rows(corpus_pipeline.drop_near_duplicates)) == 4
+    assert len(rows(corpus_pipeline.drop_benchmark_leaks)) == 5
+    assert not [t for _, t in rows(corpus_pipeline.redact_secrets) if key in t]
