@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trimwise.llm import domain_scores, language, secret_scan
+from trimwise.llm import domain_scores, language, mixing, secret_scan, vector_codes
 from trimwise.llm.contamination import benchmark_matches
+from trimwise.llm.graph import stored
 from trimwise.llm.licenses import find_licenses
 from trimwise.llm.near_duplicates import near_duplicates
 from trimwise.llm.packing import pack, tokenized_pieces
+from trimwise.llm.phrases import collocations
 from trimwise.llm.repeated_passages import remove_repeated_passages
 from trimwise.llm.vector_duplicates import link_similar_vectors
 
@@ -76,3 +78,28 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Candidates for secrets in each document, each with its probability; values appear as digests only."""
     found = secret_scan.find_secrets(_table(spark, base, "documents"), secret_scan.train(secret_scan.example_findings(spark)))
     return found.withColumn("value", F.sha2("value", 256)).withColumnRenamed("value", "value_sha256")
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words a weighted mix of all sources takes of each document; half as many again as there are in all."""
+    streams, targets, spans = mixing.mix(_table(spark, base, "documents"), [3.0, 1.0, 2.0])
+    # words of a source have one document each, so a document's place and size name it
+    taken = spans.groupBy("source", "start", "size").agg(F.sum("words").alias("taken"), F.min("shard").alias("first_shard"))
+    rows = streams.join(taken, ["source", "start", "size"], "left").join(targets, "source")
+    return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_shard")
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding as four bytes, with its error, that of its label, and a digest of the codebooks."""
+    vectors = _table(spark, base, "embeddings")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    coded = stored(vector_codes.encode(vectors, codebooks)).withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(16)))
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    labels = labels.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(15))))  # a label may hold most vectors
+    rows = coded.join(labels, F.col("label").eqNullSafe(F.col("of")) & (F.col("salt") == F.col("part")))
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 closest word combinations of each language."""
+    return collocations(_table(spark, base, "documents"))
