@@ -81,7 +81,7 @@ def test_permutation_of_block_numbers(spark):
 
 
 def test_blocks_are_spread_over_shards(spark):
-    targets = spark.createDataFrame([("a", 256 * 6000, 256.0 * 6000), ("b", 256 * 3000, 256.0 * 2000)], "source string, source_size long, target double")
+    targets = spark.createDataFrame([("a", mixing.BLOCK_WORDS * 6000, mixing.BLOCK_WORDS * 6000.0), ("b", mixing.BLOCK_WORDS * 3000, mixing.BLOCK_WORDS * 2000.0)], "source string, source_size long, target double")
     drawn = mixing.drawn_blocks(targets, shard_blocks=1000).groupBy("shard", "source").count().collect()
     assert len(drawn) == 18 and all(abs(r["count"] / (6000 / 9 if r.source == "a" else 2000 / 9) - 1) < 0.3 for r in drawn)
 
@@ -165,12 +165,12 @@ def _collocations(rows, minimum, top, most=3):
     return sorted(out)
 
 
-@pytest.mark.parametrize("minimum, top, lot", [(3, 2000, None), (10, 15, 60)])
+@pytest.mark.parametrize("minimum, top, lot", [(3, 2000, None), (10, 15, 20_000)])
 def test_collocations_equal_direct_counts(spark, monkeypatch, minimum, top, lot):
     if lot:  # many tasks share the suffixes
-        monkeypatch.setattr("trimwise.llm.phrases.TASK_ROWS", lot)
+        monkeypatch.setattr("trimwise.llm.phrases.TASK_BYTES", lot)
     rng = random.Random(minimum)
-    vocabulary = ["The", "the", "of", "é", "É", "x y", "\U0001f600", "￮", "a", "b", "new", "york"]
+    vocabulary = ["The", "the", "of", "é", "É", "x y", "\U0001f600", "￮", "a", "b", "new", "york", "a\x01", "a\x1f"]
     rows = []
     for i in range(150):
         words = [rng.choice(vocabulary[: rng.choice([3, 12])]) + rng.choice(["", "", "", ",", ".", "\n", "\t", "\x0b"]) for _ in range(rng.randint(0, 60))]

@@ -15,8 +15,8 @@ from trimwise.llm.graph import stored
 from trimwise.operators.ranking import rank_in_groups, running_total_in_groups
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS, SHARD_BLOCKS, SWAPS = 256, 4096, 24
-CHUNK = 100_000  # blocks planned by one row before they are spread over tasks
+BLOCK_WORDS, SHARD_BLOCKS, SWAPS = 1024, 1024, 24
+CHUNK = 10_000  # blocks planned by one row before they are spread over tasks
 
 
 def permuted(x: Column, n: Column, key: Column) -> Column:
@@ -45,6 +45,7 @@ def word_streams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     sizes = docs.select(F.col(id_col).alias("id"), source_key(F.col(source_col)).alias("source"),
                         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sizes = stored(sizes)  # so that texts are read once
     placed = running_total_in_groups(sizes.withColumn("draw", F.xxhash64("id")), ["source"], ["draw", "id", "size"], "size")
     return placed.select("id", "source", "size", (F.col("__running") - F.col("size")).alias("start"))
 
@@ -83,9 +84,10 @@ def drawn_blocks(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WOR
         "source", F.round("target").cast("long").alias("wanted"), size.alias("size"), F.ceil(size / block_words).alias("blocks"), F.floor(size / block_words).alias("whole"))
     rest = F.col("wanted") % F.col("size")
     plan = plan.withColumn("taken", F.floor(F.col("wanted") / F.col("size")) * F.col("blocks") + F.ceil(rest / block_words))
-    shards = F.lit(1 + (plan.agg(F.sum("taken")).first()[0] or 0) // shard_blocks)
+    total = plan.agg(F.sum("taken")).first()[0] or 0
+    shards = F.lit(1 + total // shard_blocks)
     last = F.when((F.col("nth") == F.col("taken") - 1) & (rest > 0), rest - (F.ceil(rest / block_words) - 1) * block_words).otherwise(block_words)
-    chunks = plan.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / CHUNK)))).repartition("source", "chunk")
+    chunks = plan.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / CHUNK)))).repartition(1 + total // CHUNK, "source", "chunk")
     begin = F.col("chunk") * CHUNK
     drawn = chunks.withColumn("nth", F.explode(F.sequence(begin, F.least(begin + CHUNK, "taken") - 1)))
     drawn = drawn.withColumn("at", F.col("nth") % F.col("blocks")).withColumn("key", F.xxhash64(F.lit(seed), "source", F.floor(F.col("nth") / F.col("blocks"))))
@@ -100,7 +102,8 @@ def mixed_spans(streams: DataFrame, blocks: DataFrame, block_words: int = BLOCK_
     pieces = streams.filter("size > 0").withColumn("block", F.explode(F.sequence(F.floor(begin / block_words), F.floor((end - 1) / block_words))))
     low = F.col("block") * block_words
     first = F.greatest(begin, low)
-    spans = pieces.join(blocks, ["source", "block"]).withColumn("first", first).withColumn("words", F.least(end, low + F.col("words")) - F.col("first"))
+    spans = pieces.join(blocks.hint("merge"), ["source", "block"])  # too many to broadcast: they grow with the corpus
+    spans = spans.withColumn("first", first).withColumn("words", F.least(end, low + F.col("words")) - F.col("first"))
     return spans.filter("words > 0").select("shard", "place", "id", "source", "size", "start", (F.col("first") - begin).alias("first_word"), "words")
 
 

@@ -25,12 +25,15 @@ _STOP = np.zeros(256, bool)
 _STOP[list(b".,;:!?\n\v\f\r")] = True
 _GAP = _STOP.copy()
 _GAP[list(b" \t")] = True
-HELD_ROWS = 600_000  # distinct suffixes that a task adds up before it hands them on
-TASK_ROWS = 1_000_000  # suffixes sorted by one task
+SLICE_BYTES = 16_000_000  # of text whose suffixes are added up at once
+TASK_BYTES = 8_000_000  # of text whose suffixes one task sorts
 
 
 def suffixes(rows: pa.RecordBatch, depth: int) -> pa.Table:
-    """Distinct suffixes of the ``text`` of all ``rows``: ``lang``, ``w0`` and so on (null past the end of a piece), and how many (``n``)."""
+    """Distinct suffixes of the ``text`` of all ``rows``: ``lang``, ``words`` (a tab after each, none past the end of a piece) and how many (``n``).
+
+    Suffixes with the same leading words follow each other, so that they take little room.
+    """
     texts = pc.fill_null(rows.column("text").cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
@@ -53,23 +56,21 @@ def suffixes(rows: pa.RecordBatch, depth: int) -> pa.Table:
         if k < len(code):
             following[: len(code) - k] = np.where(piece[k:] == piece[: len(code) - k], code[k:], -1)
         columns[f"w{k}"] = pa.array(following)
-    counts = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-    named = {c: words.dictionary.take(pa.array(counts[c].to_numpy(), mask=counts[c].to_numpy() < 0)).cast(pa.string()) for c in columns if c != "lang"}
-    return pa.table({"lang": counts["lang"], **named, "n": counts["count_all"]})
+    counts = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+    code = [counts[c].to_numpy() for c in columns if c != "lang"]
+    order, distinct = np.lexsort(code[::-1]), words.dictionary.cast(pa.string())
+    named = [distinct.take(pa.array(c[order], mask=c[order] < 0)) for c in code]
+    key = pc.binary_join_element_wise(*named, "", "\t", null_handling="replace", null_replacement="")
+    return pa.table({"lang": counts["lang"].take(pa.array(order)), "words": key, "n": counts["count_all"].take(pa.array(order))})
 
 
-def frequent_prefixes(keys: list[np.ndarray], weights: np.ndarray, minimum: int) -> list[tuple[int, int, int]]:
+def frequent_prefixes(keys: list[np.ndarray], weights: np.ndarray, minimum: int, shared: tuple[int, ...] = ()) -> list[tuple[int, int, int]]:
     """Prefixes of the rows of ``keys`` (one array per position, -1 past the end): (length, a row that begins so, total weight).
 
-    Prefixes with a weight under ``minimum`` are left out, but for those that begin the first or the last row in order:
-    they may have more rows in other tasks.
+    Prefixes with a weight under ``minimum`` are left out, but for those of the rows ``shared``, which other tasks may have too.
     """
     alive = weights.copy()
-    for pick in (np.min, np.max):
-        rows = np.arange(len(weights))
-        for k in keys:
-            rows = rows[k[rows] == pick(k[rows])]
-        alive[rows[0]] += minimum
+    alive[list(shared)] += minimum
     found, todo = [], [(np.arange(len(weights)), 0)]
     while todo:
         rows, depth = todo.pop()
@@ -92,49 +93,37 @@ def phrase_counts(docs: DataFrame, most_words: int = 3, minimum: int = 10, text_
     Letters A to Z count as small ones. Phrases don't cross ``. , ; : ! ?`` or line ends; spaces and tabs part words. Overlapping
     occurrences all count. A null language is ``und``, a null text empty. Other columns are ignored.
     """
-    names = ["lang", *(f"w{k}" for k in range(most_words))]
-
-    def added(tables: list[pa.Table]) -> pa.Table:
-        total = pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("n", "sum")])
-        return total.rename_columns([*names, "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
         for batch in batches:
-            for rows in slices(batch, "text"):
-                held.append(suffixes(rows, most_words))
-                if sum(map(len, held)) > HELD_ROWS:
-                    held = [added(held)]
-                    if len(held[0]) > HELD_ROWS // 2:
-                        yield from held.pop().combine_chunks().to_batches(50_000)
-        if held:
-            yield from added(held).combine_chunks().to_batches(50_000)
+            for rows in slices(batch, "text", SLICE_BYTES):
+                yield from suffixes(rows, most_words).combine_chunks().to_batches(50_000)
 
     def sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if not table:
+        batches = list(batches)
+        if not batches:
             return
-        keys = []
-        for c in names:
-            coded = table[c].combine_chunks().dictionary_encode()
-            order = np.empty(len(coded.dictionary) + 1, np.int64)
-            order[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(coded.dictionary))
-            order[-1] = -1
-            keys.append(order[pc.fill_null(coded.indices, len(coded.dictionary)).to_numpy()])
-        found = np.array(frequent_prefixes(keys, table["n"].to_numpy(), minimum), np.int64).reshape(-1, 3)
-        for length in range(2, len(names) + 1):
+        table = pa.Table.from_batches(batches).combine_chunks()
+        sums = table.group_by("lang").aggregate([("n", "sum")])
+        yield from pa.table({"lang": sums["lang"], "phrase": pa.nulls(len(sums), pa.string()), "n": sums["n_sum"]}).to_batches()
+        split = pc.split_pattern(table["words"].combine_chunks(), "\t").flatten()
+        columns = [table["lang"].combine_chunks(), *(split.take(pa.array(np.arange(k, len(split), most_words + 1))) for k in range(most_words))]
+        coded = [c.dictionary_encode() for c in columns]
+        keys = [np.where(pc.equal(c, ""), -1, d.indices) for c, d in zip(columns, coded)]
+        keys[0] = coded[0].indices.to_numpy()  # an empty language is one too
+        # rows come in ranges, so only the phrases of the first and the last one may go on in other tasks
+        ends = [pc.select_k_unstable(table, 1, [("lang", way), ("words", way)])[0].as_py() for way in ("ascending", "descending")]
+        found = np.array(frequent_prefixes(keys, table["n"].to_numpy(), minimum, ends), np.int64).reshape(-1, 3)
+        for length in range(2, most_words + 2):
             _, rows, n = found[found[:, 0] == length].T
-            part = table.take(pa.array(rows))
-            phrase = pc.binary_join_element_wise(*[part[c] for c in names[1:length]], " ").combine_chunks()
-            yield from pa.table({"lang": part["lang"], "phrase": phrase, "n": n}).combine_chunks().to_batches()
+            part = [c.take(pa.array(rows)) for c in columns[:length]]
+            yield from pa.table({"lang": part[0], "phrase": pc.binary_join_element_wise(*part[1:], " "), "n": n}).to_batches()
 
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    schema = ", ".join(f"{c} string" for c in names) + ", n long"
-    local = stored(texts.mapInArrow(counted, schema))
-    tasks = 1 + local.count() // TASK_ROWS
-    found = local.repartitionByRange(tasks, *names).mapInArrow(sorted_out, "lang string, phrase string, n long")
-    whole = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= minimum)
-    return stored(whole), local.groupBy("lang").agg(F.sum("n").alias("n"))
+    tasks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES
+    dealt = texts.mapInArrow(counted, "lang string, words string, n long").repartitionByRange(tasks, "lang", "words")
+    found = stored(dealt.mapInArrow(sorted_out, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("phrase").isNull() | (F.col("n") >= minimum)))
+    return found.filter("phrase is not null"), found.filter("phrase is null").select("lang", "n")
 
 
 def collocations(docs: DataFrame, most_words: int = 3, minimum: int = 10, top: int = 2000, absorbed: float = 0.5,
