@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trimwise.llm import mixing, queries, vector_codes
-from trimwise.llm.phrases import collocations
+from trimwise.llm.phrases import collocations, frequent_prefixes
 
 DOCS = "doc_id long, text string, lang string, source string, n long, size string, start string"
 
@@ -180,6 +180,19 @@ def test_collocations_equal_direct_counts(spark, monkeypatch, minimum, top, lot)
     assert sorted(map(tuple, got)) == _collocations(rows, minimum, top)
 
 
+@pytest.mark.parametrize("small", [0, 5000])
+def test_frequent_prefixes_equal_direct_counts(monkeypatch, small):
+    monkeypatch.setattr("trimwise.llm.phrases.SMALL", small)
+    rng = np.random.default_rng(small)
+    keys, weights = rng.integers(0, 30, (3, 5000)) ** 2 // 30, rng.integers(1, 4, 5000)
+    keys[2][rng.random(5000) < 0.2] = -1
+    counts = Counter()
+    for *row, n in zip(*keys.tolist(), weights.tolist()):
+        counts.update({tuple(row[:k]): n for k in (1, 2, 3) if row[k - 1] >= 0})
+    found = frequent_prefixes(list(keys), weights, 40)
+    assert sorted((tuple(k[row] for k in keys[:length]), n) for length, row, n in found) == sorted((p, n) for p, n in counts.items() if n >= 40)
+
+
 def test_empty_tables(spark, tmp_path):
     docs = _docs(spark, [(1, "a b", "en", "s")]).filter("false")
     docs.write.parquet(f"{tmp_path}/documents.parquet")

@@ -25,8 +25,9 @@ _STOP = np.zeros(256, bool)
 _STOP[list(b".,;:!?\n\v\f\r")] = True
 _GAP = _STOP.copy()
 _GAP[list(b" \t")] = True
-SLICE_BYTES = 16_000_000  # of text whose suffixes are added up at once
+SLICE_BYTES = 8_000_000  # of text whose suffixes are added up at once
 TASK_BYTES = 8_000_000  # of text whose suffixes one task sorts
+SMALL = 20_000  # parts with fewer rows are sorted in one go
 
 
 def suffixes(rows: pa.RecordBatch, depth: int) -> pa.Table:
@@ -64,27 +65,39 @@ def suffixes(rows: pa.RecordBatch, depth: int) -> pa.Table:
     return pa.table({"lang": counts["lang"].take(pa.array(order)), "words": key, "n": counts["count_all"].take(pa.array(order))})
 
 
-def frequent_prefixes(keys: list[np.ndarray], weights: np.ndarray, minimum: int, shared: tuple[int, ...] = ()) -> list[tuple[int, int, int]]:
-    """Prefixes of the rows of ``keys`` (one array per position, -1 past the end): (length, a row that begins so, total weight).
+def frequent_prefixes(keys: list[np.ndarray], weights: np.ndarray, minimum: int, shared: tuple[int, ...] = ()) -> np.ndarray:
+    """Prefixes of the rows of ``keys`` (one array per position, -1 past the end): length, a row that begins so, and total weight.
 
     Prefixes with a weight under ``minimum`` are left out, but for those of the rows ``shared``, which other tasks may have too.
     """
     alive = weights.copy()
     alive[list(shared)] += minimum
-    found, todo = [], [(np.arange(len(weights)), 0)]
+    found, todo = [np.zeros((0, 3), np.int64)], [(np.arange(len(weights)), 0)]
     while todo:
         rows, depth = todo.pop()
-        if alive[rows].sum() < minimum:
+        if len(rows) > SMALL:
+            key = keys[depth][rows]
+            pivot = key[len(key) // 2]
+            todo += [(side, depth) for side in (rows[key < pivot], rows[key > pivot]) if len(side)]
+            rows = rows[key == pivot]
+            if pivot >= 0 and alive[rows].sum() >= minimum:
+                found.append(np.array([[depth + 1, rows[0], weights[rows].sum()]]))
+                if depth + 1 < len(keys):
+                    todo.append((rows, depth + 1))
             continue
-        key = keys[depth][rows]
-        pivot = key[len(key) // 2]
-        todo += [(side, depth) for side in (rows[key < pivot], rows[key > pivot]) if len(side)]
-        equal = rows[key == pivot]
-        if pivot >= 0 and alive[equal].sum() >= minimum:
-            found.append((depth + 1, equal[0], weights[equal].sum()))
-            if depth + 1 < len(keys):
-                todo.append((equal, depth + 1))
-    return found
+        part = np.zeros(len(rows), np.int64)
+        for length, column in enumerate(keys[depth:], depth + 1):
+            order = np.lexsort((column[rows], part))
+            rows, part = rows[order], part[order]
+            key = column[rows]
+            begin = np.flatnonzero((np.diff(key, prepend=-2) != 0) | (np.diff(part, prepend=-1) != 0))
+            kept = (key[begin] >= 0) & (np.add.reduceat(alive[rows], begin) >= minimum)
+            if not kept.any():
+                break
+            found.append(np.stack([np.full(kept.sum(), length), rows[begin[kept]], np.add.reduceat(weights[rows], begin)[kept]], axis=1))
+            size = np.diff(begin, append=len(rows))
+            rows, part = rows[np.repeat(kept, size)], np.repeat(np.arange(kept.sum()), size[kept])
+    return np.concatenate(found)
 
 
 def phrase_counts(docs: DataFrame, most_words: int = 3, minimum: int = 10, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -113,7 +126,7 @@ def phrase_counts(docs: DataFrame, most_words: int = 3, minimum: int = 10, text_
         keys[0] = coded[0].indices.to_numpy()  # an empty language is one too
         # rows come in ranges, so only the phrases of the first and the last one may go on in other tasks
         ends = [pc.select_k_unstable(table, 1, [("lang", way), ("words", way)])[0].as_py() for way in ("ascending", "descending")]
-        found = np.array(frequent_prefixes(keys, table["n"].to_numpy(), minimum, ends), np.int64).reshape(-1, 3)
+        found = frequent_prefixes(keys, table["n"].to_numpy(), minimum, ends)
         for length in range(2, most_words + 2):
             _, rows, n = found[found[:, 0] == length].T
             part = [c.take(pa.array(rows)) for c in columns[:length]]
@@ -157,7 +170,7 @@ def collocations(docs: DataFrame, most_words: int = 3, minimum: int = 10, top: i
     kept = scored.join(longer, ["lang", "phrase"], "left").filter(F.coalesce(F.col("longer") * 100 < F.col("a") * round(absorbed * 100), F.lit(True)))
 
     best = [F.col("cut.score").desc(), F.col("a").desc(), "phrase"]
-    kept = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64)))  # a language is first ranked in parts
+    kept = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(16)))  # a language is first ranked in parts
     for group in (["lang", "part"], ["lang"]):
         kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*best))).filter(F.col("rank") <= top)
     return kept.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
