@@ -1,106 +1,200 @@
 """Scores of how much a document resembles a target collection rather than the corpus as a whole.
 
-Two bigram models, one of the target texts and one of all texts, share one vocabulary. A document's score is the
-mean difference of their losses per token (cross-entropy difference); the lower, the closer to the target.
-Words are numbered by hash, so both models have a fixed size whatever the corpus, and every word of every
-document counts. Documents are dealt into two halves by id, and each half is scored by the models of the other,
-so a document never helps to predict itself.
+Two bigram models, one of the target texts and one of all texts, share one vocabulary: the most frequent words, and
+one word for all others. A document's score is the mean difference of their losses per token (cross-entropy
+difference); the lower, the closer to the target. Documents are dealt into two halves by id, and each half is scored
+by counts of the other, so a document never helps to predict itself.
+
+Bigrams are counted exactly, in tables that grow with the corpus. Those of two very common words are few and go to every task.
+All others travel to the task that counts them, which returns each document's share of the losses; as one of their two
+words is not very common, none of them can fill a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trimwise.llm.graph import stored
 from trimwise.llm.words import Words, mix, slices
 
-WORD_BITS, PAIR_BITS, PRIOR = 18, 20, 50.0
-PARTS = 64
+VOCABULARY, COMMON, PRIOR = 1 << 17, 1024, 50.0
+EDGE, OTHER = 0, 1  # numbers of the border of a document and of words outside the vocabulary
+TASK_BIGRAMS = 3_000_000
+KINDS = 4  # counts of the target and of all texts in the first half, then those in the second
+COUNTS = ", ".join(f"n{k} long" for k in range(KINDS))
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's number, that of the word before it (0 at the start), and the number of the pair."""
-    word = (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    before = np.zeros_like(word)
-    before[1:] = word[:-1]
-    before[words.first[:-1][words.counts > 0]] = 0
-    pair = mix((before << 32 | word).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)
-    return word, before, pair.astype(np.int64)
+@dataclass
+class Model:
+    """``hashes`` of the vocabulary in order and their word numbers; counts of words, and of bigrams of common words, by kind."""
 
+    hashes: np.ndarray
+    numbers: np.ndarray
+    words: np.ndarray
+    common: np.ndarray
+    side: int  # words with smaller numbers are common ones
 
-class BigramModel:
-    def __init__(self, counts: np.ndarray):
-        """``counts``: of words, of words as the first of a pair, and of pairs, one after the other."""
-        words, firsts, pairs = np.split(counts.astype(np.float64), [1 << WORD_BITS, 2 << WORD_BITS])
-        self.word = ((words + 1) / (words.sum() + len(words))).astype(np.float32)
-        self.first, self.pair = firsts.astype(np.float32), pairs.astype(np.float32)
+    def near(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (first < self.side) & (second < self.side)
 
-    def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        return -np.log((self.pair[pair] + PRIOR * self.word[word]) / (self.first[before] + PRIOR))
+    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of the first and second word of each bigram, and its document. A document begins and ends with EDGE."""
+        at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
+        number = np.where(self.hashes[at] == words.hashes, self.numbers[at], OTHER) if len(self.hashes) else np.full(len(words.hashes), OTHER)
+        used = words.counts > 0
+        second = np.insert(number, words.first[1:][used], EDGE)
+        return np.roll(second, 1), second, np.repeat(np.arange(len(used)), np.where(used, words.counts + 1, 0))
 
+    def losses(self, first: np.ndarray, second: np.ndarray, half: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Losses in nats by the target and by the background model; ``pairs`` counts each bigram by kind."""
+        out, size = [], self.words.shape[1]
+        total = self.words.sum(axis=1)
+        for kind in (0, 1):
+            row = 2 * (1 - half) + kind
+            single = (self.words[row, second] + 1) / (total[row] + size)
+            out.append(-np.log((pairs[row, np.arange(len(row))] + PRIOR * single) / (self.words[row, first] + PRIOR)))
+        return np.array(out)
 
-def _half(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(2)).cast("int")
 
+def _sums() -> list[Column]:
+    return [F.sum(f"n{k}").alias(f"n{k}") for k in range(KINDS)]
 
-def train(docs: DataFrame, target_col: str | Column, id_col: str = "doc_id", text_col: str = "text") -> list[tuple[BigramModel, BigramModel]]:
-    """For each half of ``docs``, the target model (rows where ``target_col`` is true) and the background model (all rows)."""
-    size = (2 << WORD_BITS) + (1 << PAIR_BITS)
-    length = 4 * size // PARTS
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2, size), np.int32)
+def _counted(keys: np.ndarray, half: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the place of each key among them, and how often each occurs by kind."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    kinds = [np.bincount(at, (half == h) & (target | whole), len(distinct)) for h in (0, 1) for whole in (False, True)]
+    return distinct, at, np.array(kinds).astype(np.int64)
+
+
+def _batch(key: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(key), *map(pa.array, counts)], ["key", *(f"n{k}" for k in range(KINDS))])
+
+
+def _flags(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows.column("half").to_numpy(), rows.column("target").to_numpy(zero_copy_only=False)
+
+
+def train(rows: DataFrame, vocabulary: int, side: int) -> tuple[Model, int]:
+    """Word counts and counts of common bigrams of ``rows`` (``text``, ``half``, ``target``), and the number of words."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = Words(part.column("text"))
+                distinct, _, counts = _counted(found.hashes.view(np.int64), *(np.repeat(x, found.counts) for x in _flags(part)))
+                yield _batch(distinct, counts)
+                half, target = (x[found.counts > 0] for x in _flags(part))
+                if len(half):
+                    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), *(pa.array([int(c)]) for c in _counted(half * 0, half, target)[2][:, 0])], ["key", *(f"n{k}" for k in range(KINDS))])
+
+    counts = stored(rows.mapInArrow(words, f"key long, {COUNTS}").groupBy("key").agg(*_sums()))
+    distinct = counts.filter("key is not null").withColumn("level", F.floor(F.log2(F.expr("n1 + n3")) * 16))
+    levels = distinct.groupBy("level").agg(F.count(F.lit(1)).alias("words"), *_sums()).orderBy(F.col("level").desc()).collect()
+    total = np.array([sum(r[f"n{k}"] for r in levels) for k in range(KINDS)])
+    # a level is a step of frequency, and there are never more than a thousand
+    room = np.cumsum([r.words for r in levels]) <= vocabulary
+    least = levels[room.sum() - 1].level if room.any() else 1 << 20
+    edge = counts.filter("key is null").drop("key").first() or [0] * KINDS
+    top = distinct.filter(F.col("level") >= least).toArrow()
+    top = top.append_column("n", pc.add(top["n1"], top["n3"])).sort_by([("n", "descending"), ("key", "ascending")])
+    known = np.array([top[f"n{k}"].to_numpy() for k in range(KINDS)])
+    every = np.concatenate([np.array(edge)[:, None], (total - known.sum(axis=1))[:, None], known], axis=1)
+    hashes = top["key"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    model = Model(hashes[order], order + 2, every, np.zeros((KINDS, side * side), np.int32), side)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
-                words = Words(rows.column("text"))
-                word, before, pair = _tokens(words)
-                half = np.repeat(rows.column("half").to_numpy(), words.counts)
-                target = np.repeat(rows.column("target").to_numpy(zero_copy_only=False), words.counts)
-                for h in (0, 1):
-                    for kind, chosen in enumerate((target & (half == h), half == h)):
-                        at = np.concatenate([word[chosen], before[chosen] + (1 << WORD_BITS), pair[chosen] + (2 << WORD_BITS)])
-                        counts[h, kind] += np.bincount(at, minlength=size).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([p.tobytes() for p in counts.reshape(PARTS, length)], pa.binary())], ["part", "counts"])
-
-    def summed(parts: pa.Table) -> pa.Table:
-        total = np.zeros(length, np.int64)
-        for p in parts["counts"]:
-            total += np.frombuffer(p.as_buffer(), np.int32)
-        return pa.table({"part": parts["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    rows = docs.select(F.col(text_col).alias("text"), F.coalesce(target_col, F.lit(False)).alias("target"), _half(F.col(id_col)).alias("half"))
-    sums = rows.mapInArrow(counted, "part int, counts binary").groupBy("part").applyInArrow(summed, "part int, counts binary").collect()
-    counts = np.zeros((PARTS, length), np.int64)
-    for r in sums:  # as many rows as PARTS, whatever the corpus
-        counts[r["part"]] = np.frombuffer(r["counts"], np.int64)
-    return [(BigramModel(target), BigramModel(background)) for target, background in counts.reshape(2, 2, size)]
-
-
-def score(docs: DataFrame, models: list[tuple[BigramModel, BigramModel]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``id_col``, ``n_tokens``, ``target_loss``, ``background_loss`` (nats per token) and ``score``, the
-    first less the second. A null or blank text has no tokens and null losses. Other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batch, "text"):
+                first, second, doc = shared.value.bigrams(Words(part.column("text")))
+                near = shared.value.near(first, second)
+                distinct, _, counts = _counted((first * side + second)[near], *(x[doc[near]] for x in _flags(part)))
+                yield _batch(distinct, counts)
+
+    # at most side * side rows, whatever the corpus
+    common = rows.mapInArrow(pairs, f"key long, {COUNTS}").groupBy("key").agg(*_sums()).toArrow()
+    for k in range(KINDS):
+        model.common[k, common["key"].to_numpy()] = common[f"n{k}"].to_numpy()
+    return model, int(total[1] + total[3])
+
+
+def score(docs: DataFrame, target_col: str | Column, id_col: str = "doc_id", text_col: str = "text",
+          vocabulary: int = VOCABULARY, common: int = COMMON, task_bigrams: int = TASK_BIGRAMS) -> DataFrame:
+    """Per document: ``id_col``, ``n_tokens``, ``target_loss``, ``background_loss`` (nats per token) and ``score``, the first less the second.
+
+    Target texts are the rows where ``target_col`` is true; the end of a document counts as a token too. A null or blank
+    text has no tokens and null losses. Rows without an id or with the same id each get their own score. The
+    vocabulary has ``vocabulary`` words at most (up to a million); equally frequent words are all in it or none is. Other columns are ignored.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(target_col, F.lit(False)).alias("target"),
+                       F.pmod(F.xxhash64(id_col), F.lit(2)).cast("int").alias("half"))
+    model, size = train(rows, vocabulary, common)
+    shared, tasks, width = rows.sparkSession.sparkContext.broadcast(model), 1 + size // task_bigrams, model.words.shape[1]
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"lot long, slice long, ids array<{kind}>, tokens binary, docs binary, low binary, high binary, losses binary"
+    names = ["lot", "slice", "ids", "tokens", "docs", "low", "high", "losses"]
+
+    def packed(*values) -> pa.RecordBatch:
+        types = [pa.int64(), pa.int64(), None, *[pa.binary()] * 5]
+        return pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array([v.tobytes() if isinstance(v, np.ndarray) else v], t) for v, t in zip(values, types)], names)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, number = shared.value, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows in slices(batch, "text"):
-                words = Words(rows.column("text"))
-                tokens = _tokens(words)
-                doc = np.repeat(np.arange(rows.num_rows), words.counts)
-                n = np.maximum(words.counts, 1)
-                half = np.repeat(rows.column("half").to_numpy(), words.counts)
-                losses = np.zeros((2, len(doc)))
-                for h in (0, 1):
-                    own = half == h
-                    losses[:, own] = [m.losses(*(t[own] for t in tokens)) for m in shared.value[1 - h]]
-                target, background = (np.bincount(doc, x, rows.num_rows) / n for x in losses)
-                none = words.counts == 0
-                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(words.counts, pa.int64()), pa.array(target, mask=none), pa.array(background, mask=none), pa.array(target - background, mask=none)],
-                                                 [id_col, "n_tokens", "target_loss", "background_loss", "score"])
-
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _half(F.col(id_col)).alias("half"))
-    return docs.mapInArrow(scored, f"{id_col} {docs.schema['id'].dataType.simpleString()}, n_tokens long, target_loss double, background_loss double, score double")
+            nothing = pa.nulls(1, pa.list_(batch.column("id").type))
+            for part in slices(batch, "text"):
+                number += 1
+                first, second, doc = model.bigrams(Words(part.column("text")))
+                half, target = _flags(part)
+                near = model.near(first, second)
+                known = model.common[:, (first * model.side + second)[near]]
+                losses = [np.bincount(doc[near], x, part.num_rows) for x in model.losses(first[near], second[near], half[doc[near]], known)]
+                ids = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("id"))
+                yield packed(number % tasks, number, ids, np.bincount(doc, minlength=part.num_rows), None, None, None, np.array(losses))
+                code = (first * width + second)[~near]
+                lot = (mix(code.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(tasks)).astype(np.int64)
+                order = np.argsort(lot, kind="stable")
+                doc = (doc << 2 | half[doc] << 1 | target[doc])[~near][order].astype(np.uint32)
+                code, lot = code[order], lot[order]
+                begin = np.flatnonzero(np.diff(lot, prepend=-1))
+                for a, b in zip(begin, np.append(begin[1:], len(order))):
+                    yield packed(lot[a].item(), number, nothing, None, doc[a:b], (code[a:b] & 0xFFFFFFFF).astype(np.uint32), (code[a:b] >> 32).astype(np.uint8), None)
+
+    def judged(table: pa.Table) -> pa.Table:
+        model, own = shared.value, pc.is_valid(table["tokens"])
+        sent = table.filter(pc.invert(own))
+        out = [table.filter(own)]
+        if len(sent):
+            docs, low, high = (np.frombuffer(b"".join(sent[c].to_pylist()), t).astype(np.int64) for c, t in (("docs", np.uint32), ("low", np.uint32), ("high", np.uint8)))
+            code, half = high << 32 | low, docs >> 1 & 1
+            _, at, counts = _counted(code, half, (docs & 1).astype(bool))
+            losses = model.losses(code // width, code % width, half, counts[:, at])
+            ends = np.cumsum([len(d) // 4 for d in sent["docs"].to_pylist()])
+            for number, nothing, a, b in zip(sent["slice"].to_pylist(), sent["ids"], [0, *ends], ends):
+                doc, place = np.unique(docs[a:b] >> 2, return_inverse=True)
+                sums = np.array([np.bincount(place, x[a:b]) for x in losses], np.float32)
+                out.append(pa.Table.from_batches([packed(0, number, pa.nulls(1, sent["ids"].type), None, doc.astype(np.uint32), None, None, sums)]))
+        return pa.concat_tables([t.cast(table.schema) for t in out])
+
+    def added(table: pa.Table) -> pa.Table:
+        own = table.filter(pc.is_valid(table["tokens"]))
+        n, losses = np.frombuffer(own["tokens"][0].as_py(), np.int64), np.frombuffer(own["losses"][0].as_py()).reshape(2, -1).copy()
+        for doc, sums in zip(table["docs"].to_pylist(), table["losses"].to_pylist()):
+            if doc is not None:
+                losses[:, np.frombuffer(doc, np.uint32)] += np.frombuffer(sums, np.float32).reshape(2, -1)
+        none = n == 0
+        target, background = losses / np.maximum(n, 1)
+        return pa.table({id_col: pc.list_flatten(own["ids"]), "n_tokens": n, **{c: pa.array(x, mask=none) for c, x in (("target_loss", target), ("background_loss", background), ("score", target - background))}})
+
+    sums = rows.mapInArrow(dealt, schema).groupBy("lot").applyInArrow(judged, schema)
+    return sums.groupBy("slice").applyInArrow(added, f"`{id_col}` {kind}, n_tokens long, target_loss double, background_loss double, score double")
