@@ -36,6 +36,12 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert [r.rejected for r in odd] == [True, True, True, False, True]
 
 
+def test_letters_of_every_plane(spark):
+    texts = ["\U00020000\U00020001 \U0002a6d6", "\U0001e900\U0001e922", "\U0001d400\U0001d41a", "\U0001f600 \U0001f4a9", "abc"]
+    docs = _docs(spark, texts).withColumn("lang", F.lit("xx"))
+    assert [r.lang_pred for r in language.identify(docs, language.train(docs)).orderBy("doc_id").collect()] == ["xx", "xx", "xx", "und", "xx"]
+
+
 def test_language_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
     grams = np.unique(rng.integers(97, 103, (150, language.ORDER)).astype(np.uint32), axis=0)
@@ -262,3 +268,16 @@ def test_stages_act_on_rows_without_id_and_on_repeated_rows(spark, tmp_path):
     assert len(rows(corpus_pipeline.drop_near_duplicates)) == 4
     assert len(rows(corpus_pipeline.drop_benchmark_leaks)) == 5
     assert not [t for _, t in rows(corpus_pipeline.redact_secrets) if key in t]
+
+
+def test_pipeline_keeps_a_corpus_without_labels(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [" ".join(f"{k}word{i}" for i in range(30)) for k in "abcde"] + [None, "12 34"]
+    docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, "what colour is the sky")], "item_id long, text string").write.parquet(f"{tmp_path}/some/benchmark.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/none/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/some/documents.parquet")
+    docs.filter("false").write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/some").collect()} == set(range(5))
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0

@@ -8,6 +8,7 @@ on the labelled texts, tells when not even the best model fits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,16 @@ from trimwise.llm.words import mix, slices
 
 ORDER, DISCOUNT, UNKNOWN = 4, 0.75, "und"
 FIT_DOCUMENTS = 2000
+SLICE_BYTES = 500_000  # of text judged at once; each takes some 300 bytes of memory
 
 
+@lru_cache(1)
 def _letters() -> np.ndarray:
-    """Lower-case form of each character below 65,536; whatever is no letter becomes a space."""
-    table = np.full(1 << 16, 32, np.uint32)
-    for c in range(1 << 16):
-        if chr(c).isalpha():
-            table[c] = min(ord(chr(c).lower()[0]), (1 << 16) - 1)
-    return table
+    """Lower-case form of each character, in 16 bits; whatever is no letter becomes a space.
 
-
-_LETTERS = _letters()
+    Letters above U+FFFF share the 6,400 codes that are kept for private use and so belong to no letter."""
+    fold = lambda c: c if c < 1 << 16 else 0xE000 + c % 6400
+    return np.array([fold(ord(chr(c).lower()[0])) if chr(c).isalpha() else 32 for c in range(0x110000)], np.uint32)
 
 
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +37,7 @@ def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = [np.frombuffer(f" {t or ''}".encode("utf-32-le", "replace"), np.uint32) for t in texts.to_pylist()]
     bounds = np.concatenate([[0], np.cumsum([len(j) for j in joined])])
     codes = np.concatenate(joined) if joined else np.zeros(0, np.uint32)
-    codes = _LETTERS[np.minimum(codes, (1 << 16) - 1)]
+    codes = _letters()[codes]
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
     keep[bounds[:-1]] = True
@@ -141,7 +140,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", k
     rows = rows.filter(F.col("draw") < share[F.col("lang")] * (1 << 20)) if max(sizes.values()) > documents else rows
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for batch in batches for rows in slices(batch, "text", 8 * SLICE_BYTES)):
             for lang in batch.column("lang").unique().to_pylist():
                 part = batch.filter(pc.equal(batch.column("lang"), lang))
                 codes, _ = characters(part.column("text"))
@@ -163,8 +162,8 @@ def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", t
     """Per document: ``id_col``, ``lang_pred``, ``score``, ``nats`` (per character), ``letters`` and ``rejected``.
 
     ``score`` is the probability of the language among those learned, judged as if at most 50 characters had been
-    seen. ``rejected`` marks texts that fit no model, by the limits found in training. A text that is null or has no
-    letter gets ``und`` and score 0 and is rejected too. Other columns are ignored.
+    seen. Ties go to the language that sorts first. ``rejected`` marks texts that fit no model, by the limits found in training. A text that is null or has no
+    letter gets ``und`` and score 0 and is rejected too. Without any model, every text is ``und``, and only those without letters are rejected. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -173,10 +172,12 @@ def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", t
         names, limits = np.array(models.languages), getattr(models, "limits", {})
         limit = np.array([limits.get(x, np.inf) for x in models.languages])
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 if not models.languages:
+                    codes, first = characters(rows.column("text"))
+                    letters = np.diff(np.concatenate([[0], np.cumsum(codes != 32)])[first])
                     nothing = np.zeros(rows.num_rows)
-                    yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([UNKNOWN] * rows.num_rows), pa.array(nothing), pa.array(nothing), pa.array(nothing.astype(int)), pa.array(nothing == 0)],
+                    yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([UNKNOWN] * rows.num_rows), pa.array(nothing), pa.array(nothing), pa.array(letters), pa.array(letters == 0)],
                                                      [id_col, "lang_pred", "score", "nats", "letters", "rejected"])
                     continue
                 nats, letters = models.cross_entropy(rows.column("text"))

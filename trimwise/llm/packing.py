@@ -26,23 +26,25 @@ from trimwise.llm.graph import stored
 class WordEncoder:
     """Token ids of words, 32 bits each, little-endian, for vocabularies whose tokens never span white space.
 
-    Each word is encoded once and remembered, until ``limit`` words are known and it starts afresh.
+    Each word is encoded once and remembered, until the known ones take about ``limit`` bytes and it starts afresh.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 800_000):
+    def __init__(self, vocabulary: str, limit: int = 120_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_str(vocabulary), limit
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > self.limit:
-            self.known = {}
+        if self.size > self.limit:
+            self.known, self.size = {}, 0
         new = list(set().union(*split).difference(self.known))
         codes = [c.ids for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         flat, at = np.fromiter(chain.from_iterable(codes), "<u4").tobytes(), 0
+        self.size += len(flat) + sum(map(len, new)) + 180 * len(new)
         for word, code in zip(new, codes):
             self.known[word] = flat[at: at + 4 * len(code)]
             at += 4 * len(code)
