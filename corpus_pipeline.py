@@ -1,4 +1,8 @@
-"""From raw documents to training sequences: the stages, in order, and a function that runs them."""
+"""From raw documents to training sequences: the stages, in order, and a function that runs them.
+
+Rows with a null or repeated ``doc_id`` are judged one by one like all others, a null text counts as empty, further
+columns pass through, and an empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
@@ -23,7 +27,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those that fit none of the languages in the corpus."""
+    """Drops documents without letters and those that fit none of the languages in the corpus; without labels, only the former."""
     models = language.train(docs.filter(~language.held_out(F.col("doc_id"))))
     rows = keyed(docs)
     rejected = language.identify(rows, models, id_col=ROW).filter("rejected").select(ROW)
@@ -52,6 +56,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     rows = keyed(docs)
     found = secret_scan.find_secrets(rows, secret_scan.train(secret_scan.example_findings(spark)), id_col=ROW)
     cleaned = secret_scan.redact(rows, stored(found.filter("is_secret")), id_col=ROW).select(docs.columns)
+    if "n_chars" not in cleaned.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType))
 
 
