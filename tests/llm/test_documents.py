@@ -58,7 +58,7 @@ def test_domain_scores_prefer_the_target(spark):
     kinds = [[f"{k}{i}" for i in range(40)] for k in "xy"]
     texts = [" ".join(rng.choices(kinds[i % 2], k=60)) for i in range(200)] + [None, "  "]
     docs = _docs(spark, texts).withColumn("good", F.when(F.col("doc_id") < 100, F.col("doc_id") % 2 == 0))
-    rows = domain_scores.score(docs, "good").orderBy("doc_id").collect()
+    rows = domain_scores.score(docs, docs.filter("good")).orderBy("doc_id").collect()
     assert max(r.score for r in rows[:200:2]) < min(r.score for r in rows[1:200:2])
     assert [(r.n_tokens, r.score) for r in rows[200:]] == [(0, None)] * 2
 
@@ -69,6 +69,7 @@ def test_domain_scores_equal_plain_models(spark, vocabulary, common, lot):
     texts = [" ".join(f"w{int(rng.expovariate(0.05))}" for _ in range(rng.randint(0, 80))) for _ in range(120)] + [None, " \n", "w1 " * 5000, "w1", "w1"]
     docs = _docs(spark, texts).withColumn("good", F.when(F.col("doc_id") % 5 > 0, F.col("doc_id") % 3 == 0)).unionByName(_docs(spark, ["again"]).withColumn("good", F.lit(True)))
     rows = docs.select("doc_id", "text", "good", (F.pmod(F.xxhash64("doc_id"), F.lit(2))).alias("half")).collect()
+    good = {r.doc_id for r in rows if r.good}
     words = [(r.text or "").split() for r in rows]
     n = Counter(w for ws in words for w in ws)
     levels = sorted({math.floor(16 * math.log2(c)) for c in n.values()}, reverse=True)
@@ -82,7 +83,7 @@ def test_domain_scores_equal_plain_models(spark, vocabulary, common, lot):
     single, pair = {}, {}
     for half in (0, 1):
         for model in ("target", "background"):
-            chosen = [t for t, r in zip(tokens, rows) if r.half == half and (r.good or model == "background")]
+            chosen = [t for t, r in zip(tokens, rows) if r.half == half and (r.doc_id in good or model == "background")]
             single[half, model] = Counter(w for t in chosen for w in t[1:])
             pair[half, model] = Counter(x for t in chosen for x in zip(t, t[1:]))
     expected = []
@@ -93,7 +94,7 @@ def test_domain_scores_equal_plain_models(spark, vocabulary, common, lot):
             p = {w: (one[w] + 1) / (one.total() + len(known) + 2) for w in t}
             losses.append(sum(-math.log((two[a, b] + 50 * p[b]) / (one[a] + 50)) for a, b in zip(t, t[1:])) / max(1, len(t) - 1))
         expected.append((r.doc_id, max(0, len(t) - 1), *([*losses, losses[0] - losses[1]] if t else [None] * 3)))
-    got = domain_scores.score(docs, "good", vocabulary=vocabulary, common=common, task_bigrams=lot).collect()
+    got = domain_scores.score(docs, docs.filter("good"), vocabulary=vocabulary, common=common, task_bigrams=lot).collect()
     key = lambda r: (r[0], r[1])
     for a, b in zip(sorted(got, key=key), sorted(expected, key=key), strict=True):
         assert tuple(a)[:2] == b[:2] and (b[2] is None and a[2:] == (None,) * 3 or np.allclose(a[2:], b[2:], atol=1e-5))
@@ -239,7 +240,7 @@ def test_empty_tables(spark, data_dir):
     assert pack(tokenized_pieces(docs, path)).count() == 0
     assert find_licenses(docs).count() == 0
     assert benchmark_matches(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
-    assert domain_scores.score(docs, F.lit(True)).count() == 0
+    assert domain_scores.score(docs, docs).count() == 0
     models = language.train(docs.withColumn("lang", F.lit("en")))
     assert [r.lang_pred for r in language.identify(_docs(spark, ["abc"]), models).collect()] == ["und"]
 

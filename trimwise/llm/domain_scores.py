@@ -28,16 +28,15 @@ from trimwise.llm.words import Words, mix, slices
 VOCABULARY, COMMON, PRIOR = 1 << 17, 1024, 50.0
 EDGE, OTHER = 0, 1  # numbers of the border of a document and of words outside the vocabulary
 TASK_BIGRAMS = 3_000_000
+SLICE_BYTES = 3_000_000  # of word numbers, a million words
 KINDS = 4  # counts of the target and of all texts in the first half, then those in the second
 COUNTS = ", ".join(f"n{k} long" for k in range(KINDS))
 
 
 @dataclass
 class Model:
-    """``hashes`` of the vocabulary in order and their word numbers; counts of words, and of bigrams of common words, by kind."""
+    """Counts of words, and of bigrams of common words, by kind."""
 
-    hashes: np.ndarray
-    numbers: np.ndarray
     words: np.ndarray
     common: np.ndarray
     side: int  # words with smaller numbers are common ones
@@ -45,14 +44,6 @@ class Model:
     def near(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return (first < self.side) & (second < self.side)
 
-    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of the first and second word of each bigram, and its document. A document begins and ends with EDGE."""
-        at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-        number = np.where(self.hashes[at] == words.hashes, self.numbers[at], OTHER) if len(self.hashes) else np.full(len(words.hashes), OTHER)
-        used = words.counts > 0
-        second = np.insert(number, words.first[1:][used], EDGE)
-        return np.roll(second, 1), second, np.repeat(np.arange(len(used)), np.where(used, words.counts + 1, 0))
-
     def losses(self, first: np.ndarray, second: np.ndarray, half: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """Losses in nats by the target and by the background model; ``pairs`` counts each bigram by kind."""
         out, size = [], self.words.shape[1]
@@ -75,71 +66,92 @@ def _counted(keys: np.ndarray, half: np.ndarray, target: np.ndarray) -> tuple[np
     return distinct, at, np.array(kinds).astype(np.int64)
 
 
-def _batch(key: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(key), *map(pa.array, counts)], ["key", *(f"n{k}" for k in range(KINDS))])
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Rows of stored word numbers, and of each bigram in them the first and second word and the document."""
+    for batch in batches:
+        for part in slices(batch, "numbers", SLICE_BYTES):
+            texts = part.column("numbers").to_pylist()
+            low = np.frombuffer(b"".join(t[: len(t) // 3 * 2] for t in texts), np.uint16).astype(np.int64)
+            second = low | np.frombuffer(b"".join(t[len(t) // 3 * 2:] for t in texts), np.uint8).astype(np.int64) << 16
+            yield part, (np.roll(second, 1), second, np.repeat(np.arange(len(texts)), [len(t) // 3 for t in texts]))
 
 
 def _flags(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return rows.column("half").to_numpy(), rows.column("target").to_numpy(zero_copy_only=False)
 
 
-def train(rows: DataFrame, vocabulary: int, side: int) -> tuple[Model, int]:
-    """Word counts and counts of common bigrams of ``rows`` (``text``, ``half``, ``target``), and the number of words."""
+def numbered(rows: DataFrame, vocabulary: int) -> tuple[DataFrame, int, int]:
+    """``rows`` with word ``numbers`` in place of ``text``, three bytes each, EDGE after the last word; how many numbers there are, and all words.
+
+    Numbers follow the frequency of words, so that common words have the smallest ones.
+    """
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = Words(part.column("text"))
-                distinct, _, counts = _counted(found.hashes.view(np.int64), *(np.repeat(x, found.counts) for x in _flags(part)))
-                yield _batch(distinct, counts)
-                half, target = (x[found.counts > 0] for x in _flags(part))
-                if len(half):
-                    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), *(pa.array([int(c)]) for c in _counted(half * 0, half, target)[2][:, 0])], ["key", *(f"n{k}" for k in range(KINDS))])
-
-    counts = stored(rows.mapInArrow(words, f"key long, {COUNTS}").groupBy("key").agg(*_sums()))
-    distinct = counts.filter("key is not null").withColumn("level", F.floor(F.log2(F.expr("n1 + n3")) * 16))
-    levels = distinct.groupBy("level").agg(F.count(F.lit(1)).alias("words"), *_sums()).orderBy(F.col("level").desc()).collect()
-    total = np.array([sum(r[f"n{k}"] for r in levels) for k in range(KINDS)])
+                distinct, n = np.unique(Words(part.column("text")).hashes.view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n)], ["key", "n"])
+
+    counts = stored(rows.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    counts = counts.withColumn("level", F.floor(F.log2("n") * 16))
     # a level is a step of frequency, and there are never more than a thousand
-    room = np.cumsum([r.words for r in levels]) <= vocabulary
-    least = levels[room.sum() - 1].level if room.any() else 1 << 20
-    edge = counts.filter("key is null").drop("key").first() or [0] * KINDS
-    top = distinct.filter(F.col("level") >= least).toArrow()
-    top = top.append_column("n", pc.add(top["n1"], top["n3"])).sort_by([("n", "descending"), ("key", "ascending")])
-    known = np.array([top[f"n{k}"].to_numpy() for k in range(KINDS)])
-    every = np.concatenate([np.array(edge)[:, None], (total - known.sum(axis=1))[:, None], known], axis=1)
+    levels = counts.groupBy("level").agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).orderBy(F.col("level").desc()).collect()
+    room = int((np.cumsum([r.words for r in levels]) <= vocabulary).sum())
+    top = counts.filter(F.col("level") >= (levels[room - 1].level if room else 1 << 20)).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
     hashes = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    model = Model(hashes[order], order + 2, every, np.zeros((KINDS, side * side), np.int32), side)
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast((hashes[order], order + 2))
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, numbers = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
-                first, second, doc = shared.value.bigrams(Words(part.column("text")))
-                near = shared.value.near(first, second)
-                distinct, _, counts = _counted((first * side + second)[near], *(x[doc[near]] for x in _flags(part)))
-                yield _batch(distinct, counts)
+                found = Words(part.column("text"))
+                at = np.minimum(np.searchsorted(known, found.hashes), max(len(known) - 1, 0))
+                number = np.where(known[at] == found.hashes, numbers[at], OTHER) if len(known) else np.full(len(at), OTHER)
+                used = found.counts > 0
+                number = np.insert(number, found.first[1:][used], EDGE)
+                low, high = number.astype(np.uint16).tobytes(), (number >> 16).astype(np.uint8).tobytes()
+                ends = np.cumsum(np.where(used, found.counts + 1, 0)).tolist()
+                packed = [low[2 * a: 2 * b] + high[a:b] for a, b in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("half"), pa.array(packed, pa.binary())], ["id", "half", "numbers"])
 
-    # at most side * side rows, whatever the corpus
-    common = rows.mapInArrow(pairs, f"key long, {COUNTS}").groupBy("key").agg(*_sums()).toArrow()
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(coded, f"id {kind}, half int, numbers binary"), len(hashes) + 2, sum(r.n for r in levels)
+
+
+def train(rows: DataFrame, size: int, side: int) -> Model:
+    """Counts of the ``size`` words and of bigrams of the first ``side`` of them in ``rows`` (``numbers``, ``half``, ``target``)."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, (first, second, doc) in _numbers(batches):
+            near = (first < side) & (second < side)
+            key = np.concatenate([second, size + (first * side + second)[near]])
+            distinct, _, counts = _counted(key, *(np.concatenate([x[doc], x[doc[near]]]) for x in _flags(part)))
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), *map(pa.array, counts)], ["key", *(f"n{k}" for k in range(KINDS))])
+
+    # at most size + side * side rows, whatever the corpus
+    found = rows.mapInArrow(counted, f"key long, {COUNTS}").groupBy("key").agg(*_sums()).toArrow()
+    counts = np.zeros((KINDS, size + side * side), np.int64)
     for k in range(KINDS):
-        model.common[k, common["key"].to_numpy()] = common[f"n{k}"].to_numpy()
-    return model, int(total[1] + total[3])
+        counts[k, found["key"].to_numpy()] = found[f"n{k}"].to_numpy()
+    return Model(counts[:, :size], counts[:, size:], side)
 
 
-def score(docs: DataFrame, target_col: str | Column, id_col: str = "doc_id", text_col: str = "text",
+def score(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           vocabulary: int = VOCABULARY, common: int = COMMON, task_bigrams: int = TASK_BIGRAMS) -> DataFrame:
     """Per document: ``id_col``, ``n_tokens``, ``target_loss``, ``background_loss`` (nats per token) and ``score``, the first less the second.
 
-    Target texts are the rows where ``target_col`` is true; the end of a document counts as a token too. A null or blank
+    Target texts are those whose id is in the column ``id_col`` of ``targets``; the end of a document counts as a token too. A null or blank
     text has no tokens and null losses. Rows without an id or with the same id each get their own score. The
     vocabulary has ``vocabulary`` words at most (up to a million); equally frequent words are all in it or none is. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(target_col, F.lit(False)).alias("target"),
-                       F.pmod(F.xxhash64(id_col), F.lit(2)).cast("int").alias("half"))
-    model, size = train(rows, vocabulary, common)
-    shared, tasks, width = rows.sparkSession.sparkContext.broadcast(model), 1 + size // task_bigrams, model.words.shape[1]
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(id_col), F.lit(2)).cast("int").alias("half"))
+    rows, width, words = numbered(rows, vocabulary)
+    targets = targets.select(F.col(id_col).alias("id"), F.lit(True).alias("target")).distinct()
+    # word numbers take far less room in a shuffle than texts
+    rows = stored(rows.join(targets, "id", "left").select("id", "half", F.coalesce("target", F.lit(False)).alias("target"), "numbers"))
+    shared, tasks = rows.sparkSession.sparkContext.broadcast(train(rows, width, common)), 1 + words // task_bigrams
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"lot long, slice long, ids array<{kind}>, tokens binary, docs binary, low binary, high binary, losses binary"
     names = ["lot", "slice", "ids", "tokens", "docs", "low", "high", "losses"]
@@ -150,25 +162,22 @@ def score(docs: DataFrame, target_col: str | Column, id_col: str = "doc_id", tex
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, number = shared.value, TaskContext.get().partitionId() << 32
-        for batch in batches:
-            nothing = pa.nulls(1, pa.list_(batch.column("id").type))
-            for part in slices(batch, "text"):
-                number += 1
-                first, second, doc = model.bigrams(Words(part.column("text")))
-                half, target = _flags(part)
-                near = model.near(first, second)
-                known = model.common[:, (first * model.side + second)[near]]
-                losses = [np.bincount(doc[near], x, part.num_rows) for x in model.losses(first[near], second[near], half[doc[near]], known)]
-                ids = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("id"))
-                yield packed(number % tasks, number, ids, np.bincount(doc, minlength=part.num_rows), None, None, None, np.array(losses))
-                code = (first * width + second)[~near]
-                lot = (mix(code.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(tasks)).astype(np.int64)
-                order = np.argsort(lot, kind="stable")
-                doc = (doc << 2 | half[doc] << 1 | target[doc])[~near][order].astype(np.uint32)
-                code, lot = code[order], lot[order]
-                begin = np.flatnonzero(np.diff(lot, prepend=-1))
-                for a, b in zip(begin, np.append(begin[1:], len(order))):
-                    yield packed(lot[a].item(), number, nothing, None, doc[a:b], (code[a:b] & 0xFFFFFFFF).astype(np.uint32), (code[a:b] >> 32).astype(np.uint8), None)
+        for part, (first, second, doc) in _numbers(batches):
+            number += 1
+            half, target = _flags(part)
+            near = model.near(first, second)
+            known = model.common[:, (first * model.side + second)[near]]
+            losses = [np.bincount(doc[near], x, part.num_rows) for x in model.losses(first[near], second[near], half[doc[near]], known)]
+            ids = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("id"))
+            yield packed(number % tasks, number, ids, np.bincount(doc, minlength=part.num_rows), None, None, None, np.array(losses))
+            code = (first * width + second)[~near]
+            lot = (mix(code.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(tasks)).astype(np.int64)
+            order = np.argsort(lot, kind="stable")
+            doc = (doc << 2 | half[doc] << 1 | target[doc])[~near][order].astype(np.uint32)
+            code, lot = code[order], lot[order]
+            begin = np.flatnonzero(np.diff(lot, prepend=-1))
+            for a, b in zip(begin, np.append(begin[1:], len(order))):
+                yield packed(lot[a].item(), number, pa.nulls(1, ids.type), None, doc[a:b], (code[a:b] & 0xFFFFFFFF).astype(np.uint32), (code[a:b] >> 32).astype(np.uint8), None)
 
     def judged(table: pa.Table) -> pa.Table:
         model, own = shared.value, pc.is_valid(table["tokens"])

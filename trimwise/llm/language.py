@@ -7,6 +7,7 @@ on the labelled texts, tells when not even the best model fits.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimwise.llm.words import mix, slices
+from trimwise.llm.worker import kept
 
 ORDER, DISCOUNT, UNKNOWN = 4, 0.75, "und"
 FIT_DOCUMENTS = 2000
@@ -165,10 +167,10 @@ def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", t
     seen. Ties go to the language that sorts first. ``rejected`` marks texts that fit no model, by the limits found in training. A text that is null or has no
     letter gets ``und`` and score 0 and is rejected too. Without any model, every text is ``und``, and only those without letters are rejected. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared, key = docs.sparkSession.sparkContext.broadcast(models), uuid.uuid4().hex
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
+        models = kept(key, lambda: shared.value)
         names, limits = np.array(models.languages), getattr(models, "limits", {})
         limit = np.array([limits.get(x, np.inf) for x in models.languages])
         for batch in batches:

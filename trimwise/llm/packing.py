@@ -8,10 +8,10 @@ its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from trimwise.llm.graph import stored
+from trimwise.llm.worker import kept
 
 class WordEncoder:
     """Token ids of words, 32 bits each, little-endian, for vocabularies whose tokens never span white space.
@@ -51,12 +52,6 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, t)) for t in split]
 
 
-@lru_cache(1)
-def _encoder(vocabulary: str) -> WordEncoder:
-    """One encoder per worker process, kept from task to task."""
-    return WordEncoder(vocabulary)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per piece of a document: ``id_col``, ``piece``, ``start``, ``length`` and ``ids`` (32-bit little-endian).
@@ -65,19 +60,20 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     ``end_id``; a null text counts as empty. Only documents of over ``capacity`` tokens are cut.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
+        text = f.read()
+    vocabulary, key = docs.sparkSession.sparkContext.broadcast(text), hashlib.sha256(text.encode()).hexdigest()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(vocabulary.value), np.uint32(end_id).tobytes()
+        encoder, end = kept(key, lambda: WordEncoder(vocabulary.value)), np.uint32(end_id).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows, out = batch.slice(at, 500), []
                 texts = encoder.encode([t or "" for t in rows.column("text").to_pylist()])
-                for key, ids in zip(rows.column("id").to_pylist(), texts):
+                for name, ids in zip(rows.column("id").to_pylist(), texts):
                     ids += end
                     for piece, begin in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[begin: begin + 4 * capacity]
-                        out.append((key, piece, begin // 4, len(part) // 4, part))
+                        out.append((name, piece, begin // 4, len(part) // 4, part))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (rows.column("id").type, pa.int32(), pa.int64(), pa.int64(), pa.binary()))], [id_col, "piece", "start", "length", "ids"])
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -65,8 +65,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """How much each document resembles those labelled as good, compared with all documents."""
     docs = _table(spark, base, "documents")
-    good = _table(spark, base, "labels").filter("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good"))
-    return domain_scores.score(docs.select("doc_id", "text").join(good, "doc_id", "left"), "good")
+    return domain_scores.score(docs, _table(spark, base, "labels").filter("quality = 1 and toxic = 0"))
 
 
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:
