@@ -150,7 +150,7 @@ def score(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col:
     rows, width, words = numbered(rows, vocabulary)
     targets = targets.select(F.col(id_col).alias("id"), F.lit(True).alias("target")).distinct()
     # word numbers take far less room in a shuffle than texts
-    rows = stored(rows.join(targets, "id", "left").select("id", "half", F.coalesce("target", F.lit(False)).alias("target"), "numbers"))
+    rows = stored(rows.join(targets.hint("merge"), "id", "left").select("id", "half", F.coalesce("target", F.lit(False)).alias("target"), "numbers"))
     shared, tasks = rows.sparkSession.sparkContext.broadcast(train(rows, width, common)), 1 + words // task_bigrams
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"lot long, slice long, ids array<{kind}>, tokens binary, docs binary, low binary, high binary, losses binary"

@@ -30,7 +30,7 @@ class WordEncoder:
     Each word is encoded once and remembered, until the known ones take about ``limit`` bytes and it starts afresh.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 120_000_000):
+    def __init__(self, vocabulary: str, limit: int = 100_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -66,8 +66,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = kept(key, lambda: WordEncoder(vocabulary.value)), np.uint32(end_id).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows, out = batch.slice(at, 500), []
+            for at in range(0, batch.num_rows, 100):
+                rows, out = batch.slice(at, 100), []
                 texts = encoder.encode([t or "" for t in rows.column("text").to_pylist()])
                 for name, ids in zip(rows.column("id").to_pylist(), texts):
                     ids += end
