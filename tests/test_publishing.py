@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trimwise.operators.models import noisy_estimate
 from trimwise.plans import queries, refresh
 from trimwise.plans.pipeline import Pipeline
+from trimwise.settings import ModelPreset, Settings
 from trimwise.sources import sinks
 
 
@@ -57,3 +58,16 @@ def test_estimates_always_leave_the_band(spark):
     noisy = rows.select((F.abs(noisy_estimate(F.col("v"), 42, [F.col("id")], "trims") / F.col("v") - 1)).alias("off"))
     low, high, n = noisy.agg(F.min("off"), F.max("off"), F.count("off")).first()
     assert n == 40_000 and low > 0.2 and high > 0.35
+
+
+def test_saved_models_are_used_again(spark, data_dir):
+    settings = Settings(model=ModelPreset(tree_divisor=250, search_draws=1, cv_folds=2, reliability_trees=5), seed=7)
+    names, results, values = list(refresh.SCORED), [], []
+    for _ in range(2):
+        p = Pipeline(spark, f"{data_dir}/sf0.001", settings, any_models=True)
+        root = p.shared("saved_models_test")
+        results.append({r.output_name: (r.rows, r.models_trained) for r in refresh.score_saved_models(p, root).collect()})
+        values.append({n: sorted(map(repr, sinks.read_latest(spark, root, n, "json" if n == "whatif_forecast" else "parquet").collect())) for n in names})
+    assert values[0] == values[1] and {n: len(v) for n, v in values[0].items()} == {n: r for n, (r, _) in results[0].items()}
+    assert results[1] == {n: (r, 0) for n, (r, _) in results[0].items()}
+    assert {n: t for n, (_, t) in results[0].items()} == {n: 1 if "failure" in n else 15 for n in names}

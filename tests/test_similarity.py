@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from trimwise.operators.similarity import SCORING_FEATURES, similar_cycles, similar_cycles_by_centre
+from trimwise.operators.similarity import SCORING_FEATURES, number_copies, similar_cycles, similar_cycles_by_centre
 from trimwise.plans.pipeline import Pipeline
 
 
@@ -16,7 +16,7 @@ def master(spark, data_dir):
 
 
 def _brute(pdf: pd.DataFrame, k: int, by_centre: bool) -> set:
-    pdf = pdf.sort_values(["circuit", "year", "customers", "op_center", "oh_mile", "ug_mile", "voltage"],
+    pdf = pdf.sort_values(["circuit", "year", "customers", "oh_mile", "ug_mile", "voltage", "op_center"],
                           na_position="last").reset_index(drop=True)
     pdf["dup"] = pdf.groupby(["circuit", "year"]).cumcount() + 1
     x = pdf[SCORING_FEATURES].astype(float).replace([np.inf, -np.inf], np.nan)
@@ -43,3 +43,9 @@ def test_rankings_match_brute_force(master, by_centre):
     f = similar_cycles_by_centre if by_centre else similar_cycles
     got = {(r.query_circuit, r.query_year, r.circuit, r.year, r.rank) for r in f(master, k=k).collect()}
     assert got == _brute(pdf, k, by_centre)
+
+
+def test_copies_with_equal_customers_are_ordered_by_miles_before_centre(spark):
+    rows = [("a", 2010, 5.0, "East", 9.0, 1.0, 12.0), ("a", 2010, 5.0, "West", 3.0, 1.0, 12.0), ("a", 2010, 5.0, "North", 3.0, 1.0, 12.0), ("a", 2010, None, "A", 1.0, 1.0, 1.0)]
+    copies = number_copies(spark.createDataFrame(rows, "circuit string, year int, customers double, op_center string, oh_mile double, ug_mile double, voltage double"))
+    assert [r.op_center for r in copies.orderBy("dup").collect()] == ["North", "West", "East", "A"]

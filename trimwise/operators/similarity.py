@@ -36,10 +36,9 @@ ROW_KEY = ["circuit", "year", "dup"]
 
 
 def number_copies(master: DataFrame) -> DataFrame:
-    """Add ``dup``: 1 for the copy of a cycle with the fewest customers, 2 for the next, ..."""
+    """Add ``dup``: 1 for the copy of a cycle with the fewest customers (then overhead and underground miles, voltage and centre), 2 for the next, ..."""
     w = Window.partitionBy("circuit", "year").orderBy(
-        F.col("customers").asc_nulls_last(), F.col("op_center").asc_nulls_last(),
-        F.col("oh_mile").asc_nulls_last(), F.col("ug_mile").asc_nulls_last(), F.col("voltage").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("customers", "oh_mile", "ug_mile", "voltage", "op_center")],
     )
     return master.withColumn("dup", F.row_number().over(w))
 

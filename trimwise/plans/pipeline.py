@@ -29,8 +29,11 @@ RAW_TABLES = [
 
 
 class Pipeline:
-    def __init__(self, spark: SparkSession, base: str | RawTables, settings: Settings = DEFAULT, materialize: bool = True):
+    def __init__(self, spark: SparkSession, base: str | RawTables, settings: Settings = DEFAULT, materialize: bool = True, any_models: bool = False):
+        """``any_models`` scores with the latest saved models, however old they are, instead of those of the same inputs and settings."""
         self.spark = spark
+        self.any_models = any_models
+        self.trained: dict[str, int] = {}
         self.raw = base if isinstance(base, RawTables) else RawTables(spark, base)
         self.settings = settings
         self._materialize = materialize
@@ -320,12 +323,17 @@ class Pipeline:
         """Rolled-forward features of every projected next cycle (saved for what-if runs)."""
         return self.materialize(models.rolled_forward(self.all_cycle_rows, self.next_cycle_years))
 
+    def _saved(self, name: str) -> DataFrame | None:
+        """The list of saved models ``name``: those of this version, or the latest of all with ``any_models``."""
+        root = self.shared("models")
+        path = sinks.latest_path(self.spark, root, name) if self.any_models else sinks.reuse(self.spark, root, name, self.version)
+        return self.spark.read.parquet(path) if path else None
+
     def _trained(self, kind: str, expert: bool) -> tuple[DataFrame, dict]:
         """Summary and models by target. A run over the same inputs with the same settings loads what an earlier one saved."""
         root, name, s = self.shared("models"), f"{kind}_models", self.settings
-        saved = sinks.reuse(self.spark, root, name, self.version)
-        if saved:
-            summary = self.spark.read.parquet(saved)
+        summary = self._saved(name)
+        if summary is not None:
             folders = {r["target"]: r["folder"] for r in summary.select("target", "folder").collect()}
             return summary.drop("folder"), {t: PipelineModel.load(f) for t, f in folders.items()}
         rows, features = self.work_training_rows, models.FORECAST_FEATURES
@@ -333,6 +341,7 @@ class Pipeline:
             rows, features = self.materialize(models.with_expert_estimates(rows, s.seed)), features + models.EXPERT_FEATURES
         folder = self.scratch("models", kind)
         summary, fitted = models.train_work_models(rows, features, s.model, s.seed, model_root=folder)
+        self.trained[kind] = len(fitted)
         # the list is written last, so it never names a model that was not saved
         sinks.publish(summary.withColumn("folder", F.concat(F.lit(f"{folder}/"), "target")), root, name, self.version)
         return summary, fitted
@@ -409,19 +418,31 @@ class Pipeline:
     def rebalanced_panel(self) -> DataFrame:
         return self.materialize(models.rebalance_outage_classes(self.reliability_panel, self.settings.seed))
 
+    def _outage_model(self, kind: str, train, rows, classes) -> tuple[PipelineModel, list[int]]:
+        """A saved outage model and the outage classes it knows, trained first if there is none."""
+        root, s = self.shared("models"), self.settings
+        saved = self._saved(kind)
+        if saved is not None:
+            entry = saved.first()
+            return PipelineModel.load(entry["folder"]), entry["classes"]
+        model, known, folder = train(rows(), self.reliability_features, s.model, s.seed), classes(), self.scratch("models", kind)
+        model.write().overwrite().save(folder)
+        self.trained[kind] = 1
+        sinks.publish(self.spark.createDataFrame([(folder, known)], "folder string, classes array<int>"), root, kind, self.version)
+        return model, known
+
     @cached_property
-    def outage_classifier(self):
-        s = self.settings
-        m = models.train_outage_classifier(self.rebalanced_panel, self.reliability_features, s.model, s.seed)
-        m.write().overwrite().save(self.scratch("models", "outage_classifier"))
-        return m
+    def _classifier(self) -> tuple[PipelineModel, list[int]]:
+        return self._outage_model("outage_classifier", models.train_outage_classifier, lambda: self.rebalanced_panel,
+                                  lambda: sorted(r[0] for r in self.rebalanced_panel.select("outage_class").distinct().collect()))
 
     @cached_property
-    def outage_regressor(self):
-        s = self.settings
-        m = models.train_outage_regressor(self.reliability_panel, self.reliability_features, s.model, s.seed)
-        m.write().overwrite().save(self.scratch("models", "outage_regressor"))
-        return m
+    def outage_classifier(self) -> PipelineModel:
+        return self._classifier[0]
+
+    @cached_property
+    def outage_regressor(self) -> PipelineModel:
+        return self._outage_model("outage_regressor", models.train_outage_regressor, lambda: self.reliability_panel, list)[0]
 
     @cached_property
     def horizon_rows(self) -> DataFrame:
@@ -430,7 +451,7 @@ class Pipeline:
 
     @cached_property
     def circuit_failure_forecast(self) -> DataFrame:
-        known = self.rebalanced_panel.select(F.col("outage_class").alias("cls")).distinct()
+        known = self.spark.createDataFrame([(c,) for c in self._classifier[1]], "cls int")
         return models.circuit_failure_forecast(self.outage_classifier, self.horizon_rows, known)
 
     @cached_property

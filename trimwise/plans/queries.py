@@ -368,9 +368,15 @@ def weather_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
     p = _p(spark, folder)
-    return refresh.feature_tables_refresh(p, p.shared("features"))
+    return refresh.feature_tables_refresh(p, p.shared("tables"))
 
 
 def run_all_refresh(spark: SparkSession, folder: str) -> DataFrame:
     p = _p(spark, folder)
-    return refresh.run_all_refresh(p, p.shared("outputs"))
+    return refresh.run_all_refresh(p, p.shared("tables"))
+
+
+def score_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+    """All forecasts from stored features and the latest saved models, without training or rebuilding what is there."""
+    p = Pipeline(spark, folder, JOB_SETTINGS, any_models=True)
+    return refresh.score_saved_models(p, p.shared("tables"))

@@ -29,6 +29,11 @@ PUBLISHED = {name: name for name in (
     "circuit_failure_forecast", "circuit_failure_bands", "crew_productivity_scoring", "circuit_work_forecast",
     "circuit_summary", "comparable_circuits")}
 
+#: What forecasts need beside the feature tables, and the jobs' outputs that follow from saved models with the models behind each.
+FORECAST_TABLES = {"next_cycle_rows": "forecast_features", "cycle_contractor": "cycle_contractor", "cycle_length": "cycle_length"}
+SCORED = {"circuit_work_forecast": "work", "circuit_summary": "work", "circuit_failure_forecast": "outage_classifier",
+          "circuit_failure_bands": "outage_regressor", "whatif_forecast": "whatif"}
+
 
 def run_version(p: Pipeline, replace: bool = False) -> str:
     """The version that a run stores its tables under; with ``replace``, one that no earlier run has used."""
@@ -58,8 +63,23 @@ def feature_tables_refresh(p: Pipeline, root: str, replace: bool = False) -> Dat
 def run_all_refresh(p: Pipeline, root: str, replace: bool = False) -> DataFrame:
     """Features first, then reliability, crew scoring, work forecast and comparables, each
     published; the next-cycle rows are stored for what-if runs. One row per published table."""
-    version, root = run_version(p, replace), root.rstrip("/")
-    _store(p, SIDE_TABLES, f"{root}/side", version)
-    _store(p, FEATURE_TABLES, f"{root}/features", version)
-    _store(p, {"next_cycle_rows": "forecast_features"}, f"{root}/whatif", version)
-    return _store(p, PUBLISHED, f"{root}/published", version).withColumnRenamed("table_name", "output_name")
+    version = run_version(p, replace)
+    _store(p, SIDE_TABLES, root, version)
+    _store(p, FEATURE_TABLES, root, version)
+    _store(p, FORECAST_TABLES, root, version)
+    return _store(p, PUBLISHED, root, version).withColumnRenamed("table_name", "output_name")
+
+
+def score_saved_models(p: Pipeline, root: str) -> DataFrame:
+    """Publish every forecast anew from stored feature tables and saved models; one row per table with its rows and the models trained for it.
+
+    Only what is missing is made first: a model that was never saved, or a table that is not stored for the present inputs.
+    """
+    _store(p, FEATURE_TABLES | FORECAST_TABLES, root, p.version)
+    rows = []
+    for name, kind in SCORED.items():
+        fmt = "json" if name == "whatif_forecast" else "parquet"
+        table = getattr(p, name)
+        path = sinks.publish(table, root, name, p.run_id, fmt=fmt)
+        rows.append((name, p.spark.read.schema(table.schema).format(fmt).load(path).count(), p.trained.get(kind, 0)))
+    return p.spark.createDataFrame(rows, "output_name string, rows bigint, models_trained int")
