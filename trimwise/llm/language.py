@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimwise.llm.words import mix, slices
-from trimwise.llm.worker import kept
+from trimwise.llm.worker import kept, tidy
 
 ORDER, DISCOUNT, UNKNOWN = 4, 0.75, "und"
 FIT_DOCUMENTS = 2000
@@ -151,7 +151,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", k
                 grams, n = np.unique(packed, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
-    counts = rows.select("lang", "text").mapInArrow(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").cast("double").alias("n")).toPandas()
+    counts = rows.select("lang", "text").mapInArrow(tidy(counted), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").cast("double").alias("n")).toPandas()
     unpacked = {lang: (np.stack([(part["gram"].to_numpy().view(np.uint64) >> np.uint64(16 * k)) & np.uint64(0xFFFF) for k in range(ORDER)], axis=1).astype(np.uint32), part["n"].to_numpy()) for lang, part in counts.groupby("lang")}
     models = CharacterModels(unpacked)
     fits = identify(rows.withColumn("id", F.lit(0)), models, "id").filter("letters >= 20").groupBy("lang_pred")
@@ -192,7 +192,7 @@ def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", t
                     pa.array(least), pa.array(letters), pa.array(none | (letters >= 20) & (least > limit[best]))], [id_col, "lang_pred", "score", "nats", "letters", "rejected"])
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(identified, f"{id_col} {docs.schema['id'].dataType.simpleString()}, lang_pred string, score double, nats double, letters long, rejected boolean")
+    return docs.mapInArrow(tidy(identified), f"{id_col} {docs.schema['id'].dataType.simpleString()}, lang_pred string, score double, nats double, letters long, rejected boolean")
 
 
 def held_out(key: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trimwise.llm.graph import compare_groups, components, paired_blocks, smallest_linked, stored
 from trimwise.llm.words import Words, mix, slices
+from trimwise.llm.worker import tidy
 
 TREES, DEPTH = 16, 8
 LOT = 2000
@@ -156,7 +157,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal texts are compared once. Large groups are compared as pairs of blocks of ``block`` texts.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = stored(docs.mapInArrow(_signatures(n), "id long, content long, sketch binary"))
+    signed = stored(docs.mapInArrow(tidy(_signatures(n)), "id long, content long, sketch binary"))
     texts = stored(signed.filter("content IS NOT NULL AND id IS NOT NULL").groupBy("content").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")))
     lots = 1 + texts.count() // LOT
 

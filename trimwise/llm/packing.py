@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from trimwise.llm.graph import stored
-from trimwise.llm.worker import kept
+from trimwise.llm.worker import kept, tidy
 
 class WordEncoder:
     """Token ids of words, 32 bits each, little-endian, for vocabularies whose tokens never span white space.
@@ -77,7 +77,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (rows.column("id").type, pa.int32(), pa.int64(), pa.int64(), pa.binary()))], [id_col, "piece", "start", "length", "ids"])
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(pieces, f"{id_col} {docs.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids binary")
+    return docs.mapInArrow(tidy(pieces), f"{id_col} {docs.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids binary")
 
 
 class OpenSequences:
@@ -157,7 +157,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     spark = pieces.sparkSession
     schema = StructType([*pieces.schema.fields, StructField("__task", LongType()), StructField("__nth", LongType())])
-    pieces = stored(pieces.mapInArrow(numbered, schema))
+    pieces = stored(pieces.mapInArrow(tidy(numbered), schema))
     counts = stored(pieces.groupBy("length", "__task").agg(F.count(F.lit(1)).alias("__n")))
     plan = packing_plan({r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("__n")).collect()}, capacity)
     places = spark.createDataFrame(plan, "length long, __from long, __to long, __each long, __first long, __used long")
