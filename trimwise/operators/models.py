@@ -236,6 +236,35 @@ def predict_targets(rows: DataFrame, models: dict) -> DataFrame:
     return out
 
 
+def forecast_backtest(train: DataFrame, test: DataFrame, preset: ModelPreset, seed: int) -> DataFrame:
+    """Work models trained on ``train`` alone, held against the work done in ``test``: one row per target.
+
+    Both are :func:`work_training_rows`; missing and infinite target values count as 0. Without test rows the totals are
+    0 and the errors null; without training rows nothing is predicted, and all but the counts and actual total is null.
+    """
+    targets = list(TARGETS)
+    train, test = zeroed(train, targets), zeroed(test, targets)
+    n_train = train.count()
+    rows = test.select(*FORECAST_FEATURES, *[F.col(t).alias(f"actual_{t}") for t in targets])
+    if n_train:
+        rows = predict_targets(rows, train_work_models(train, FORECAST_FEATURES, preset, seed)[1])
+    else:
+        rows = rows.withColumns({t: F.lit(None).cast("double") for t in targets})
+
+    def measures(t: str) -> F.Column:
+        actual, predicted = F.col(f"actual_{t}"), F.col(t)
+        n, error = F.count(F.lit(1)), predicted - actual
+        spread = F.when(F.min(actual) < F.max(actual), F.var_pop(actual) * n)
+        nothing = F.lit(0.0) if n_train else F.lit(None).cast("double")
+        return F.struct(
+            F.lit(t).alias("target"), F.lit(n_train).cast("long").alias("n_train"), n.alias("n_test"),
+            F.coalesce(F.sum(actual), F.lit(0.0)).alias("actual_total"),
+            F.coalesce(F.sum(predicted), nothing).alias("predicted_total"),
+            F.avg(F.abs(error)).alias("mean_abs_error"), (1 - F.sum(error * error) / spread).alias("r2"))
+
+    return rows.agg(F.array(*[measures(t) for t in targets]).alias("r")).select(F.inline("r"))
+
+
 def publish_work(df: DataFrame, scale: F.Column, week_suffix: str = "AVG", brush_in_total: bool = True) -> list:
     """Published work columns from target columns: unit counts scaled by ``scale``, crew hours
     split by the crew cost shares, crews per week, cost."""

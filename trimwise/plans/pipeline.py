@@ -354,6 +354,13 @@ class Pipeline:
     def train_work_models(self) -> DataFrame:
         return self._work_models[0]
 
+    @cached_property
+    def forecast_backtest(self) -> DataFrame:
+        s = self.settings
+        complete = self.materialize(models.work_training_rows(self.master_rows, max(s.as_of_year, s.holdout_year + 1)))
+        train = complete.filter((F.col("year") < s.holdout_year) & (F.col("year") < s.as_of_year))
+        return models.forecast_backtest(train, complete.filter(F.col("year") == s.holdout_year), s.model, s.seed)
+
     @cached_property
     def forecast_predicted(self) -> DataFrame:
         return self.materialize(models.predict_targets(self.forecast_features, self._work_models[1]))

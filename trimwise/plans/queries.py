@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trimwise.operators import crews, keys_report, scoring, weather
+from trimwise.operators import crews, keys_report, program, scoring, weather
 from trimwise.plans import refresh
 from trimwise.plans.pipeline import Pipeline
 from trimwise.settings import QUICK, Settings
@@ -340,6 +340,50 @@ def approx_comparable_circuits(spark: SparkSession, folder: str) -> DataFrame:
     return _p(spark, folder).approx_comparable_circuits
 
 
+# reports on the program
+def timesheet_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each contractor export repeats lines that were sent before."""
+    return program.timesheet_resends(_p(spark, folder).raw.timesheets)
+
+
+def schedule_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned maintenance years against the cycles done."""
+    p = _p(spark, folder)
+    return program.schedule_compliance(p.cycle_schedule, p.cycle_history, p.settings.as_of_year)
+
+
+def trim_outage_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Outage days in the year before and the year after each trim."""
+    p = _p(spark, folder)
+    return program.trim_outage_effect(p.cycle_history, p.extended_outages)
+
+
+def circuit_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources know each circuit, and its next trim or why it has none."""
+    p = _p(spark, folder)
+    sources = {"in_work": p.history_rows, "in_crew": p.crew_records, "in_schedule": p.cycle_schedule,
+               "in_outages": p.outages_by_year, "in_canopy": p.gis_features, "in_register": p.circuit_register}
+    return program.circuit_coverage(sources, p.cycle_history, p.next_cycle_years, p.nearest_station)
+
+
+def program_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost of past and forecast trimming per operating centre and year."""
+    p = _p(spark, folder)
+    return program.program_budget(p.applied_history, p.select_cycles, p.circuit_register, p.next_cycle_years,
+                                  p.circuit_work_forecast)
+
+
+def reliability_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages and outage minutes per customer, with and without major event days."""
+    p = _p(spark, folder)
+    return program.reliability_indices(p.raw.outages, p.circuit_register)
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The work forecasts tested on the held-out year."""
+    return _p(spark, folder).forecast_backtest
+
+
 # streaming ingest and whole-program runs
 def _stream_folder(p: Pipeline, source: str) -> str:
     """Where the stream over ``source`` keeps its progress and results, so that the next call goes on from there.
