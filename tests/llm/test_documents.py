@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 import random
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -15,7 +18,7 @@ from trimwise.llm import domain_scores, language, secret_scan
 from trimwise.llm.contamination import benchmark_matches
 from trimwise.llm.licenses import GUARANTEE, find_licenses, known_notices
 from trimwise.llm.packing import pack, packing_plan, tokenized_pieces
-from trimwise.llm.web_archive import derivatives, digest, plain_text, record_bytes
+from trimwise.llm.web_archive import derivatives, digest, plain_text, record_bytes, title_of
 
 DOCS = "doc_id long, text string, word int, length string, hash string"
 
@@ -122,6 +125,13 @@ def test_short_and_edited_benchmark_questions(spark):
     assert found == {*((k, 0) for k in range(4)), *((k, 1) for k in range(4, 8)), (8, 2), (9, 3), (10, 3), (11, 3)}
 
 
+def test_questions_made_of_values_are_found_as_they_are(spark):
+    items = ["Compute 12 34 56 78", "Mary Ann Smith met John Paul Jones in New York City"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["please " + items[0] + " now", "it is said that " + items[1], items[1], "Compute 1 2 3 4", "Rose Lee Brown saw Ed Max Stone in Old Cairo Town"]
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(_docs(spark, texts), benchmark).collect()} == {(0, 0), (1, 1), (2, 1)}
+
+
 def test_licences_in_any_spelling(spark):
     assert GUARANTEE > 0.99
     texts = ["RELEASED under the   mit-license", "x " * 5000 + "Licensed under the Apache License, Version 2.0. " + "y " * 50, "a license to print money",
@@ -198,6 +208,36 @@ def test_archive_records_link_to_their_response(spark):
     assert head.startswith(b"WARC/1.1\r\n") and rest == bytes(conversion.block) + b"\r\n\r\n" and length == len(rest) - 4
 
 
+def _response(body: bytes, *headers: str) -> bytes:
+    return "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + body
+
+
+def test_packed_web_pages_are_unpacked(spark):
+    page = "<html><head><meta charset='latin-1'><title>caf\xe9</title></head><body>d\xe9j\xe0 vu</body></html>".encode("latin-1")
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x;x=1\r\n%s\r\n" % (len(c), c) for c in (packed[:20], packed[20:])) + b"0\r\n\r\n"
+    messages = [_response(page), _response(packed, "Content-Encoding: gzip"), _response(chunks, "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
+                _response(page, "Transfer-Encoding: chunked", "Content-Encoding: gzip"), _response(zlib.compress(page), "Content-Encoding: deflate"),
+                _response(b"\x01\x02", "Content-Encoding: br"), _response("\ufeffd\xe9j\xe0 vu".encode("utf-16-le"))]
+    rows = [(str(i), None, None, m) for i, m in enumerate(messages)]
+    out = derivatives(spark.createDataFrame(rows, "record_id string, target_uri string, warc_date string, http binary"))
+    texts = {r.refers_to: bytes(r.block).decode() for r in out.filter("warc_type = 'conversion'").collect()}
+    assert texts == {str(i): "" if i == 5 else "d\xe9j\xe0 vu" for i in range(7)}
+    assert "title: caf\xe9" in bytes(out.filter("warc_type = 'metadata' AND refers_to = '2'").first().block).decode()
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<script ", "<script>", "<title>", "<a", "<p ", "</script", "&lt "])
+def test_pages_of_unclosed_tags_take_little_time(piece):
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    plain_text(page), title_of(page)
+    assert time.process_time() - start < 2
+
+
+def test_unclosed_parts_keep_the_rest_of_the_page():
+    assert plain_text("<head><p>one<!-- x --> two<script>no</script><p>three 1 < 2") == "one two\nthree 1 < 2"
+
+
 def _best_fit(lengths: list[int], capacity: int) -> int:
     room: list[int] = []
     for n in sorted(lengths, reverse=True):

@@ -37,16 +37,27 @@ def template_words(text: Column) -> Column:
     return F.split(F.lower(text), " ")
 
 
-def _windows(words: Column, length: int) -> Column:
-    """(at, hash) of the windows of ``length`` words."""
-    at = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length))
-    return F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, length)).alias("hash")))
-
-
 def _is_value(word: Column) -> Column:
     return word.isin(NUMBER, NAME, UNIT)
 
 
+def _windows(text: Column, length: int) -> Column:
+    """(at, hash) of the windows of ``length`` words: of their template, or of the words themselves where the template is mostly
+    placeholders, as many texts share those."""
+    def hashed(t: Column) -> Column:  # bound here, so that the words are split once and not for each window
+        def key(i: Column) -> Column:
+            plain = F.slice(t["words"], i + 1, length)
+            for value in (NUMBER, NAME, UNIT):
+                plain = F.array_remove(plain, value)
+            return F.xxhash64(F.slice(F.when(F.size(plain) * 2 < length, t["raw"]).otherwise(t["words"]), i + 1, length))
+
+        at = F.when(F.size(t["words"]) >= length, F.sequence(F.lit(0), F.size(t["words"]) - length))
+        return F.transform(at, lambda i: F.struct(i.alias("at"), key(i).alias("hash")))
+
+    both = F.struct(template_words(text).alias("words"), raw_words(F.lower(text)).alias("raw"))
+    return F.get(F.transform(F.array(both), hashed), 0)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text: str = "text", coverage: float = 0.8) -> DataFrame:
     """One row per document and question found in it: ids, ``word`` (where the question would start), ``coverage``
@@ -54,29 +65,27 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     A question counts as found if at least ``coverage`` of its template words stand in the document in their order, 8 of them
     in a row somewhere, and each of its values maps to one value of the document. A question of fewer than 8 words must
-    be there as a whole. Windows that are mostly placeholders find nothing on their own. Null or
+    be there as a whole. Passages that are mostly numbers, names and units have to be copied as they are to be looked at. Null or
     empty texts match nothing. Repeated questions each give rows of their own. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     # each question also as it reads in capitals, where its names are plain words
     items = benchmark.filter(F.col(item_text).rlike(r"\S")).select(F.col(item_col).alias("item"), F.explode(F.array_distinct(F.array(item_text, F.upper(item_text)))).alias("text"))
-    items = stored(items.select(F.monotonically_increasing_id().alias("question"), "item", raw_words(F.lower("text")).alias("item_raw"), template_words(F.col("text")).alias("item_words")))
+    items = stored(items.select(F.monotonically_increasing_id().alias("question"), "item", "text", raw_words(F.lower("text")).alias("item_raw"), template_words(F.col("text")).alias("item_words")))
     length = F.least(F.size("item_words"), F.lit(WINDOW))
     lengths = sorted(r[0] for r in items.select(length).distinct().collect())  # 8 at most
-    window = F.coalesce(*[F.when(length == n, _windows(F.col("item_words"), n)) for n in lengths]) if lengths else F.lit(None).cast("array<struct<at:int,hash:bigint>>")
-    keys = items.select("question", "item_words", length.alias("length"), F.explode(window).alias("window"))
-    plain = F.filter(F.slice("item_words", F.col("window.at") + 1, F.col("length")), lambda w: ~_is_value(w))
-    keys = stored(keys.filter(F.size(plain) * 2 >= F.col("length")).select("question", F.col("window.hash").alias("hash"), F.col("window.at").alias("item_at")))
+    window = F.coalesce(*[F.when(length == n, _windows(F.col("text"), n)) for n in lengths]) if lengths else F.lit(None).cast("array<struct<at:int,hash:bigint>>")
+    keys = items.select("question", F.explode(window).alias("window"))
+    keys = stored(keys.select("question", F.col("window.hash").alias("hash"), F.col("window.at").alias("item_at")))
     small = keys.count() <= BROADCAST_WINDOWS
     near = (lambda df: F.broadcast(df)) if small else (lambda df: df)
 
-    looked_up = docs.select("doc", template_words(F.col("text")).alias("words"))
-    looked_up = looked_up.select("doc", F.explode(F.concat(*[F.coalesce(_windows(F.col("words"), n), F.array()) for n in lengths]) if lengths else window).alias("window"))
+    looked_up = docs.select("doc", F.explode(F.concat(*[F.coalesce(_windows(F.col("text"), n), F.array()) for n in lengths]) if lengths else window).alias("window"))
     met = looked_up.select("doc", F.col("window.hash").alias("hash"), F.col("window.at").alias("at")).join(near(keys), "hash")
     met = stored(met.select("doc", "question", (F.col("at") - F.col("item_at")).alias("word")).distinct())
 
     texts = docs.join(met.select("doc").distinct(), "doc").select("doc", raw_words(F.lower("text")).alias("raw"), template_words(F.col("text")).alias("words"))
-    laid = texts.join(met, "doc").join(near(items), "question")
+    laid = texts.join(met, "doc").join(near(items.drop("text")), "question")
     size = F.size("item_words")
     run = F.least(size, F.lit(RUN))
     same = lambda s, at: F.when(s + at >= 0, F.slice("item_words", s + 1, run) == F.slice("words", F.greatest(s + at, F.lit(0)) + 1, run)).otherwise(False)
