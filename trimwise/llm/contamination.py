@@ -9,6 +9,8 @@ one value of the document throughout.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,11 @@ def _windows(text: Column, length: int) -> Column:
             plain = F.slice(t["words"], i + 1, length)
             for value in (NUMBER, NAME, UNIT):
                 plain = F.array_remove(plain, value)
-            return F.xxhash64(F.slice(F.when(F.size(plain) * 2 < length, t["raw"]).otherwise(t["words"]), i + 1, length))
+            mostly_values = F.size(plain) * 2 < length
+            if length % 2 == 0:  # then one of the pairs of words is all values, which is quicker to rule out
+                value_at = lambda k: _is_value(F.get(t["words"], i + k))
+                mostly_values = reduce(Column.__or__, [value_at(k) & value_at(k + 1) for k in range(0, length, 2)]) & mostly_values
+            return F.xxhash64(F.slice(F.when(mostly_values, t["raw"]).otherwise(t["words"]), i + 1, length))
 
         at = F.when(F.size(t["words"]) >= length, F.sequence(F.lit(0), F.size(t["words"]) - length))
         return F.transform(at, lambda i: F.struct(i.alias("at"), key(i).alias("hash")))
