@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from trimwise.llm.graph import stored
 from trimwise.llm.worker import kept, tidy
 
+
 class WordEncoder:
     """Token ids of words, 32 bits each, little-endian, for vocabularies whose tokens never span white space.
 
@@ -155,7 +156,8 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             seen += np.bincount(length, minlength=capacity + 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), task)), pa.array(nth)], [*batch.schema.names, "__task", "__nth"])
 
-    spark = pieces.sparkSession
+    # stored first: if Python code makes the pieces, numbering them in the same tasks would double the worker processes
+    spark, pieces = pieces.sparkSession, stored(pieces)
     schema = StructType([*pieces.schema.fields, StructField("__task", LongType()), StructField("__nth", LongType())])
     pieces = stored(pieces.mapInArrow(tidy(numbered), schema))
     counts = stored(pieces.groupBy("length", "__task").agg(F.count(F.lit(1)).alias("__n")))
