@@ -33,10 +33,10 @@ BROADCAST_GROUPS = 100
 SMALL_GROUP_FACTOR = 4
 
 
-def euclidean(a: Column, b: Column) -> Column:
-    """Euclidean distance between two equal-length arrays of doubles."""
-    sq = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
+def euclidean(a: Column, b: Column, size: int) -> Column:
+    """Euclidean distance between two arrays of ``size`` doubles, written out per place so that it compiles to plain arithmetic."""
+    apart = [F.get(a, F.lit(i)) - F.get(b, F.lit(i)) for i in range(size)]
+    return F.sqrt(sum((x * x for x in apart), F.lit(0.0)))
 
 
 def distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -96,7 +96,7 @@ def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[s
     """The ``k`` nearest candidates of every query.
 
     ``queries`` has columns ``qkey`` + ``group`` + ``v``; ``candidates`` has ``ckey`` + ``group`` +
-    ``v`` (key names must differ between the sides). ``order`` adds tie-breakers after the rounded
+    ``v`` (key names must differ between the sides, and all vectors have one length). ``order`` adds tie-breakers after the rounded
     distance (expressions over both sides' keys); the candidate key breaks any remaining tie.
     With an ``error`` above 0 the search is approximate and meets fewer cells: the distance at each rank is then at most
     1 + ``error`` times the exact one. Returns ``qkey`` + ``ckey`` + ``distance`` + ``rank`` (0-based) for the best ``k`` of each query
@@ -112,10 +112,10 @@ def knn(queries: DataFrame, candidates: DataFrame, qkey: list[str], ckey: list[s
         return scored.withColumn("__rn", F.row_number().over(w_rank)).filter(F.col("__rn") <= k).select(*qkey, *ckey, "distance", (F.col("__rn") - 1).alias("rank"))
 
     def compared(pairs: DataFrame) -> DataFrame:
-        return best(pairs.select(*qkey, *ckey, F.round(euclidean(F.col("__qv"), F.col("__cv")), ROUND).alias("distance")))
+        return best(pairs.select(*qkey, *ckey, F.round(euclidean(F.col("__qv"), F.col("__cv"), width), ROUND).alias("distance")))
 
-    sizes = c.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n"), F.sum("n"), F.count(F.lit(1))).first()
-    largest, total, groups = (x or 0 for x in sizes)
+    sizes = c.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.max(F.size("__cv")).alias("width"))
+    largest, total, groups, width = (x or 0 for x in sizes.agg(F.max("n"), F.sum("n"), F.count(F.lit(1)), F.max("width")).first())
     if largest <= SMALL_GROUP_FACTOR * k:
         # Small groups are compared in full: each query meets at most a few times k candidates.
         if group:

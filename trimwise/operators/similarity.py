@@ -43,33 +43,37 @@ def number_copies(master: DataFrame) -> DataFrame:
     return master.withColumn("dup", F.row_number().over(w))
 
 
-def standardized(master: DataFrame, features: list[str], extra: list[str] | None = None) -> DataFrame:
-    """``ROW_KEY`` + ``extra`` + ``v``: median-imputed, population-z-scored feature vector.
+def standard_scores(master: DataFrame, features: list[str]) -> dict[str, Column]:
+    """Each feature as an expression over ``master``: median-imputed and population-z-scored.
 
     One aggregate gives each feature's median and the count, mean and population variance of its
     known values; the mean and variance after imputation follow by combining the known values with
     a block of median values (the pairwise variance formula, which is exact and stable).
     """
-    clean = master.select(*ROW_KEY, *(extra or []), *[null_if_infinite(F.col(f).cast("double")).alias(f) for f in features])
+    known = {f: null_if_infinite(F.col(f).cast("double")) for f in features}
     aggs = [F.count(F.lit(1)).alias("__n")]
-    for f in features:
-        aggs += [F.median(f).alias("md_" + f), F.count(f).alias("k_" + f), F.avg(f).alias("m_" + f),
-                 F.var_pop(f).alias("v_" + f)]
-    row = clean.agg(*aggs).first()
+    for f, x in known.items():
+        aggs += [F.median(x).alias("md_" + f), F.count(x).alias("k_" + f), F.avg(x).alias("m_" + f), F.var_pop(x).alias("v_" + f)]
+    row = master.agg(*aggs).first()
     n = row["__n"]
-    comps = []
-    for f in features:
+    scores = {}
+    for f, x in known.items():
         med, k, mk, vk = row["md_" + f], row["k_" + f], row["m_" + f], row["v_" + f]
         if not n or med is None:
-            comps.append(F.lit(0.0))
+            scores[f] = F.lit(0.0)
             continue
         filled = n - k
         mean = (k * mk + filled * med) / n
         m2 = k * vk + k * filled / n * (mk - med) ** 2
         sd = (m2 / n) ** 0.5
-        x = F.coalesce(F.col(f), F.lit(med))
-        comps.append(F.lit(0.0) if sd == 0 else (x - F.lit(mean)) / F.lit(sd))
-    return clean.select(*ROW_KEY, *(extra or []), F.array(*comps).alias("v"))
+        scores[f] = F.lit(0.0) if sd == 0 else (F.coalesce(x, F.lit(med)) - F.lit(mean)) / F.lit(sd)
+    return scores
+
+
+def standardized(master: DataFrame, features: list[str], extra: list[str] | None = None, scores: dict[str, Column] | None = None) -> DataFrame:
+    """``ROW_KEY`` + ``extra`` + ``v``, the vector of the features' :func:`standard_scores` (computed here unless given)."""
+    scores = scores or standard_scores(master, features)
+    return master.select(*ROW_KEY, *(extra or []), F.array(*[scores[f] for f in features]).alias("v"))
 
 
 def _sides(vec: DataFrame, extra: list[str]):
@@ -159,9 +163,10 @@ def comparable_circuits(master: DataFrame, latest: DataFrame, k: int = 100, erro
     """
     m = number_copies(master)
     lists = {"Trim": TRIM_FEATURES, "Removal": REMOVAL_FEATURES, "Brush": BRUSH_FEATURES}
+    scores = standard_scores(m, SCORING_FEATURES)  # holds the features of all three lists
     out = None
     for name, feats in lists.items():
-        vec = standardized(m, feats, ["op_center"])
+        vec = standardized(m, feats, ["op_center"], scores)
         r = ranked_by_centre(vec, latest, k + 1, error).filter(~_is_self())
         w = Window.partitionBy(*QKEY).orderBy("rank")
         r = r.withColumn("Compare_Order", F.row_number().over(w)).filter(F.col("Compare_Order") <= k).select(
