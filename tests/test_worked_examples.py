@@ -110,6 +110,29 @@ def test_weather_rules(spark):
     assert r.drought_recent == 2 and r.freeze_runs == 0
 
 
+def test_spells_in_overlapping_intervals(spark):
+    # a dry run over New Year counts in each interval by its days within that interval's years
+    first = D(2014, 12, 20)
+    dry = [first + dt.timedelta(days=i) for i in range(30)]  # 12 days of 2014 and 18 of 2015
+    rows = [("s", d, d.year, *[50.0] * 8, 0.0) for d in dry] + [("s", D(2015, 2, 1), 2015, *[50.0] * 8, 2.0)]
+    w = spark.createDataFrame(rows, f"weather_stn string, obs_date date, year int, {', '.join(f'{m} double' for m in weather.MEASURES)}")
+    intervals = spark.createDataFrame([("s", y) for y in range(2012, 2021)], "station string, year int")
+    spells = weather.weather_spells(intervals, w)
+    got = {r.year: (r.drought_recent, r.drought_prior) for r in spells.collect()}
+    assert got == {2012: (0, 0), 2013: (0, 0), 2014: (0, 0), 2015: (1, 0), 2016: (1, 0), 2017: (1, 1), 2018: (0, 1), 2019: (0, 1), 2020: (0, 0)}
+    # runs are numbered over the observations themselves, not over a copy of them for every interval
+    plan = spells._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[plan.index("Window"):]
+
+
+def test_interval_statistics_are_dealt_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(weather, "TASK_ROWS", 10)
+    rows = [("s", D(2015, 1, 1) + dt.timedelta(days=i), 2015, *[float(i)] * 9) for i in range(45)]
+    w = spark.createDataFrame(rows, f"weather_stn string, obs_date date, year int, {', '.join(f'{m} double' for m in weather.MEASURES)}")
+    stats = weather.weather_interval_stats(spark.createDataFrame([("s", 2016)], "station string, year int"), w)
+    assert "RepartitionByExpression" in (plan := stats._jdf.queryExecution().analyzed().toString()) and "], 5" in plan
+    assert stats.first().humidity_p50 == 22.0
+
 def test_crews_per_week_example(spark):
     rows = [("A", 2016, 2016, "20160104", 2.0, "bucket")] * 5 + [("A", 2016, 2016, "20160105", 3.0, "climbing")] * 3
     df = spark.createDataFrame(rows, "circuit string, year int, date_year int, date string, unit double, crew_type string")
