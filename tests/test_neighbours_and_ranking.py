@@ -52,6 +52,17 @@ def test_knn_matches_brute_force(spark, monkeypatch, part_rows):
     assert _run(spark, pts, 4, False) == _brute(pts, 4, False)
 
 
+def test_search_drops_what_is_too_far_before_sorting(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 50)
+    pts = _points(300, 3, 5)
+    assert _run(spark, pts, 4, False) == _brute(pts, 4, False)
+    df = spark.createDataFrame(pts, "id long, g string, v array<double>")
+    found = knn(df.select(F.col("id").alias("qid"), "v"), df.select(F.col("id").alias("cid"), "v"), ["qid"], ["cid"], 4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join" in line and "<= (__most" in line for line in plan.splitlines())
+    assert "RepartitionByExpression" in plan and ", 7\n" in plan
+
+
 def _correlated(n, seed):
     """Points with 17 features that follow five underlying factors, as cycle features do."""
     rng = np.random.default_rng(seed)
